@@ -20,13 +20,28 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def to_number_sql(expr: str) -> str:
+    """SQL text of :func:`to_number` applied to the SQL expression ``expr``."""
+    t = f"trim({expr})"
+    return (f"(CASE WHEN {t} RLIKE {sql_text(DECIMAL_TEXT)} AND "
+            f"abs(try_cast({t} AS DOUBLE)) < CAST('Infinity' AS DOUBLE) "
+            f"THEN try_cast({t} AS DOUBLE) END)")
+
+
 def to_number(c) -> Column:
     """Read number text as a double; junk, empty, NaN and infinite values give null.
 
     Surrounding spaces are ignored.  Only plain decimal text is accepted, so the
     result does not depend on the JVM's more permissive float parser.
     """
-    text = F.trim(_col(c))
+    if isinstance(c, str):
+        return F.expr(to_number_sql(f"`{c}`"))
+    text = F.trim(c)
     value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 

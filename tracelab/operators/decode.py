@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.scalars import recode, to_number
+from tracelab.functions.scalars import recode, sql_text, to_number, to_number_sql
 from tracelab.runtime import bounded_rows
 
 # Slot order inside the packed state, and the fields each slot keeps.
@@ -40,16 +40,23 @@ def slot_columns(layout: Mapping[str, Sequence[str]] = SLOT_LAYOUT) -> list[str]
     return [f"s_{slot}_{field}" for slot, fields in layout.items() for field in fields]
 
 
-def facility_map(codes: DataFrame, max_entries: int = 10_000) -> Column:
-    """A literal map from code text to facility name, from the fixed code dictionary."""
+def facility_names(codes: DataFrame, max_entries: int = 10_000) -> dict[str, str]:
+    """Code text to facility name, from the fixed code dictionary (size-checked)."""
     rows = bounded_rows(codes.select("code", "name"), max_entries, "facility_codes")
-    pairs = []
-    for r in sorted(rows, key=lambda r: r["code"]):
-        if r["code"] is not None:
-            pairs += [F.lit(str(r["code"])), F.lit(r["name"])]
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*pairs)
+    return {str(r["code"]): r["name"] for r in sorted(rows, key=lambda r: r["code"])
+            if r["code"] is not None}
+
+
+def facility_map(codes: DataFrame, max_entries: int = 10_000) -> Column:
+    """A literal map column from code text to facility name."""
+    names = facility_names(codes, max_entries)
+    return F.expr(_map_sql(names))
+
+
+def _map_sql(names: Mapping[str, str]) -> str:
+    if not names:
+        return "CAST(map() AS MAP<STRING,STRING>)"
+    return "map(" + ", ".join(f"{sql_text(k)}, {sql_text(v)}" for k, v in names.items()) + ")"
 
 
 def envelope(value: Column) -> tuple[Column, Column, Column]:
@@ -63,42 +70,50 @@ def phase_label(raw: Column) -> Column:
     return recode(raw, PHASE_LABELS)
 
 
-def decode_slot(token: Column, fields: Sequence[str], codes: Column) -> dict[str, Column]:
-    """The fields of one slot token.
+def decode_state_columns(df: DataFrame, state: str, codes: Mapping[str, str],
+                         layout: Mapping[str, Sequence[str]] = SLOT_LAYOUT) -> DataFrame:
+    """Add the decoded phase, slot and news columns of the packed state in ``state``.
 
-    Without ``!`` the token is the install and every other field is null.  Otherwise
-    the install is the text before the first ``!`` (a listed code becomes its name),
-    the variant is the third ``!`` piece (empty text when absent), and the energies
-    are the first three ``*`` pieces of the second ``!`` piece, null when it has no
-    ``*`` or a piece is not a number.
+    Decoding runs in three projections, so each split is computed once per row:
+    pieces of the state, pieces of every slot token, then the typed fields.  Without
+    ``!`` a token is the install and every other field is null.  Otherwise the install
+    is the text before the first ``!`` (a listed code becomes its name), the variant
+    is the third ``!`` piece (empty text when absent) and the energies are the first
+    three ``*`` pieces of the second ``!`` piece, null when it has no ``*`` or a piece
+    is not a number.  Missing tokens give nulls; extra tokens are ignored.
+    ``codes`` maps code text to facility name.
     """
-    has_bang = F.instr(token, "!") > 0
-    pieces = F.split(token, "!")
-    code = F.get(pieces, 0)
-    energy = F.get(pieces, 1)
-    has_star = F.instr(energy, "*") > 0
-    amounts = F.split(energy, r"\*")
-    out = {}
-    for field in fields:
-        if field == "install":
-            out[field] = F.when(has_bang, recode(code, codes)).otherwise(token)
-        elif field == "variant":
-            out[field] = F.when(has_bang, F.coalesce(F.get(pieces, 2), F.lit("")))
-        else:
-            out[field] = F.when(has_bang & has_star,
-                                to_number(F.get(amounts, ENERGY_INDEX[field])))
-    return out
-
-
-def decode_slots(slots: Column, codes: Column,
-                 layout: Mapping[str, Sequence[str]] = SLOT_LAYOUT) -> list[Column]:
-    """All slot columns of a slot list; missing tokens give nulls, extra ones are ignored."""
-    tokens = F.split(slots, ";")
-    cols = []
-    for i, (slot, fields) in enumerate(layout.items()):
-        decoded = decode_slot(F.get(tokens, i), fields, codes)
-        cols += [decoded[f].alias(f"s_{slot}_{f}") for f in fields]
-    return cols
+    base = [f"`{c}`" for c in df.columns]
+    n = len(layout)
+    stage1 = df.selectExpr(
+        "*", f"get(split(`{state}`, '#'), 0) AS __dec_phase",
+        f"get(split(get(split(`{state}`, '#'), 2), '[*]'), 0) AS news_visualized",
+        f"get(split(get(split(`{state}`, '#'), 2), '[*]'), 1) AS news_appeared",
+        f"split(get(split(`{state}`, '#'), 1), ';') AS __toks")
+    stage2 = stage1.selectExpr(
+        "*", *[f"get(__toks, {i}) AS __tok{i}" for i in range(n)],
+        *[f"split(get(__toks, {i}), '!') AS __pc{i}" for i in range(n)])
+    stage3 = stage2.selectExpr(
+        "*", *[f"split(get(__pc{i}, 1), '[*]') AS __am{i}" for i in range(n)])
+    code_map = _map_sql(codes)
+    phase_sql = ("CASE WHEN __dec_phase = '0' THEN 'I' WHEN __dec_phase = '1' THEN 'II' "
+                 "ELSE __dec_phase END AS phase")
+    fields = []
+    for i, (slot, names) in enumerate(layout.items()):
+        bang = f"instr(__tok{i}, '!') > 0"
+        star = f"instr(get(__pc{i}, 1), '*') > 0"
+        for field in names:
+            if field == "install":
+                code = f"get(__pc{i}, 0)"
+                sql = (f"CASE WHEN {bang} THEN coalesce(try_element_at({code_map}, {code}), {code}) "
+                       f"ELSE __tok{i} END")
+            elif field == "variant":
+                sql = f"CASE WHEN {bang} THEN coalesce(get(__pc{i}, 2), '') END"
+            else:
+                amount = to_number_sql(f"get(__am{i}, {ENERGY_INDEX[field]})")
+                sql = f"CASE WHEN {bang} AND {star} THEN {amount} END"
+            fields.append(f"{sql} AS s_{slot}_{field}")
+    return stage3.selectExpr(*base, phase_sql, *fields, "news_visualized", "news_appeared")
 
 
 def split_news(news: Column) -> tuple[Column, Column]:
@@ -107,20 +122,11 @@ def split_news(news: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
-def decode_states(df: DataFrame, codes: Column, value: str = "value",
+def decode_states(df: DataFrame, codes: Mapping[str, str], value: str = "value",
                   keep: Sequence[str] = ("seq", "session_id"),
                   layout: Mapping[str, Sequence[str]] = SLOT_LAYOUT) -> DataFrame:
     """Decode ``value`` into phase, the slot columns and the two news lists."""
-    phase, slots, news = envelope(F.col(value))
-    staged = df.select(*keep, phase.alias("__phase"), slots.alias("__slots"), news.alias("__news"))
-    visualized, appeared = split_news(F.col("__news"))
-    return staged.select(
-        *keep,
-        phase_label(F.col("__phase")).alias("phase"),
-        *decode_slots(F.col("__slots"), codes, layout),
-        visualized.alias("news_visualized"),
-        appeared.alias("news_appeared"),
-    )
+    return decode_state_columns(df.select(*keep, value), value, codes, layout).drop(value)
 
 
 # Reasons a state record does not decode cleanly.

@@ -37,16 +37,15 @@ def carry_fill(
     """
     heads = dict(heads or {})
     bucket = "__fill_bucket"
-    key_cols = []
-    staged = df
+    key_cols, extra = [], []
     for i, k in enumerate(keys):
-        staged = staged.withColumn(f"__fk_null{i}", F.col(k).isNull()).withColumn(
-            f"__fk_val{i}", F.coalesce(F.col(k).cast("string"), F.lit("")))
+        extra += [F.col(k).isNull().alias(f"__fk_null{i}"),
+                  F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__fk_val{i}")]
         key_cols += [f"__fk_null{i}", f"__fk_val{i}"]
-    staged = staged.withColumn(bucket, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
-    for name, (cond, value) in heads.items():
-        staged = staged.withColumn(
-            f"__fh_{name}", F.when(cond, F.struct(F.col(order).alias("o"), value.alias("v"))))
+    extra.append(F.floor(F.col(order) / F.lit(bucket_width)).cast("long").alias(bucket))
+    extra += [F.when(cond, F.struct(F.col(order).alias("o"), value.alias("v"))).alias(f"__fh_{name}")
+              for name, (cond, value) in heads.items()]
+    staged = df.select("*", *extra)
 
     part = key_cols + [bucket]
     in_range = (Window.partitionBy(*part).orderBy(order)
@@ -88,3 +87,63 @@ def carry_fill(
             out.append(F.col(c))
     out += [F.col(f"__fw_{name}")["v"].alias(name) for name in heads]
     return joined.select(*out)
+
+
+def previous_row(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    columns: Sequence[str],
+    prefix: str = "prev_",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Add ``<prefix><col>``: the value of each column on the previous row of the key.
+
+    The previous row is taken in ``order`` within ``keys``; the key's first row gets
+    nulls.  Like :func:`carry_fill`, rows are cut into order ranges so that no task
+    holds a whole key: the last row of every range is carried into the next one.
+    """
+    bucket = "__prev_bucket"
+    key_cols, extra = [], []
+    for i, k in enumerate(keys):
+        extra += [F.col(k).isNull().alias(f"__pk_null{i}"),
+                  F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"__pk_val{i}")]
+        key_cols += [f"__pk_null{i}", f"__pk_val{i}"]
+    extra += [F.floor(F.col(order) / F.lit(bucket_width)).cast("long").alias(bucket),
+              F.struct(*[F.col(c).alias(f"v{i}") for i, c in enumerate(columns)]).alias("__prev_row")]
+    staged = df.select("*", *extra)
+    part = key_cols + [bucket]
+    in_range = Window.partitionBy(*part).orderBy(order)
+    local = staged.select("*", F.lag("__prev_row").over(in_range).alias("__prev_local"))
+    tails = staged.groupBy(*part).agg(F.max_by("__prev_row", order).alias("__prev_tail"))
+    across = Window.partitionBy(*key_cols).orderBy(bucket) if key_cols else Window.orderBy(bucket)
+    carry = tails.select(*[F.col(c).alias(f"__pr{c}") for c in part],
+                         F.lag("__prev_tail").over(across).alias("__prev_in"))
+    joined = local.join(carry, [local[c] == carry[f"__pr{c}"] for c in part], "inner")
+    prev = F.coalesce(F.col("__prev_local"), F.col("__prev_in"))
+    return joined.select(*[F.col(c) for c in df.columns],
+                         *[prev[f"v{i}"].alias(f"{prefix}{c}") for i, c in enumerate(columns)])
+
+
+def first_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    n: int,
+    from_end: bool = False,
+    out: str = "position",
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+) -> DataFrame:
+    """Keep the first ``n`` rows of each key in ``order`` (the last ``n`` when
+    ``from_end``), numbered 1.. from that end in column ``out``.
+
+    Each order range keeps at most ``n`` candidates, so the final per-key ranking
+    sees at most ``n`` rows per range instead of the whole key.
+    """
+    o = F.col(order).desc() if from_end else F.col(order).asc()
+    bucket = F.floor(F.col(order) / F.lit(bucket_width))
+    local = Window.partitionBy(*keys, bucket).orderBy(o)
+    candidates = df.withColumn("__fr_local", F.row_number().over(local)).where(
+        F.col("__fr_local") <= n).drop("__fr_local")
+    ranked = candidates.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(o)))
+    return ranked.where(F.col(out) <= n).withColumn(out, F.col(out).cast("long"))

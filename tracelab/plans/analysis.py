@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import round_even
@@ -92,20 +92,10 @@ def session_timelines(clean: DataFrame) -> DataFrame:
 
 
 def session_numbers(df: DataFrame, key: str = "session_id", out: str = "ordinal") -> DataFrame:
-    """Number the distinct ``key`` values 1.. in ascending byte order.
+    """Number the distinct ``key`` values 1.. in ascending byte order."""
+    from tracelab.plans.sessions import ordered_positions
 
-    Distinct keys are ranged into partitions, numbered within each partition, and
-    offset by the sizes of earlier partitions, a small table; no single task sees
-    all keys.
-    """
-    keys = df.select(key).distinct().repartitionByRange(key).sortWithinPartitions(key)
-    local = keys.select(key, F.spark_partition_id().alias("__p"))
-    local = local.withColumn("__i", F.row_number().over(Window.partitionBy("__p").orderBy(key)))
-    sizes = local.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select("__p", F.coalesce(F.sum("__n").over(
-        Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__o"))
-    numbered = local.join(F.broadcast(offsets), "__p")
-    return numbered.select(key, (F.col("__o") + F.col("__i")).cast("long").alias(out))
+    return ordered_positions(df.select(key).distinct(), [F.col(key).asc()], out)
 
 
 __all__ = [

@@ -28,12 +28,11 @@ from tracelab.functions.scalars import (
     to_number,
 )
 from tracelab.operators.decode import (
-    decode_slots,
+    decode_state_columns,
     envelope,
-    facility_map,
+    facility_names,
     phase_label,
     slot_columns,
-    split_news,
 )
 from tracelab.operators.fills import DEFAULT_BUCKET_WIDTH, carry_fill
 from tracelab.runtime import join_small
@@ -119,18 +118,28 @@ def widen_and_fill(log: DataFrame, scope: str = "session",
     raise ValueError(f"unknown fill scope {scope!r}")
 
 
+def energy_maxima(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
+    """Table-wide maxima of the given columns (nulls ignored), from one aggregate."""
+    row = df.agg(*[F.max(c).cast("double").alias(out) for out, c in columns.items()]).first()
+    return {out: row[out] for out in columns}
+
+
+def scaled(col: F.Column, top: float | None, digits: int = 2) -> F.Column:
+    """``round_even(col / top, digits)``; null when the maximum is zero or null."""
+    if top is None or top == 0:
+        return F.lit(None).cast("double")
+    return round_even(col.cast("double") / F.lit(float(top)), digits)
+
+
 def scale_by_max(df: DataFrame, columns: dict[str, str], digits: int = 2) -> DataFrame:
     """Add ``out = round_even(col / max(col), digits)`` with the table-wide maximum.
 
     Nulls are ignored in the maximum; a zero or null maximum gives null.  The maxima
-    come from one scalar subquery, so the table is not joined or collected.
+    are one partially aggregated pass that returns a single row, used as literals.
     """
-    maxima = df.select(F.struct(*[F.max(c).cast("double").alias(out)
-                                  for out, c in columns.items()])).scalar()
-    return df.select("*", *[
-        round_even(F.try_divide(F.col(c).cast("double"),
-                                F.when(maxima[out] != 0, maxima[out])), digits).alias(out)
-        for out, c in columns.items()])
+    tops = energy_maxima(df, columns)
+    return df.select("*", *[scaled(F.col(c), tops[out], digits).alias(out)
+                            for out, c in columns.items()])
 
 
 def clean_trace(tables: TraceTables, scope: str = "session",
@@ -140,23 +149,23 @@ def clean_trace(tables: TraceTables, scope: str = "session",
     log = repair_sessions(tables.trace_log, tables.session_repairs)
     filled = widen_and_fill(log, scope, bucket_width)
     actions = exclude_sessions(filled.where(F.col("__action")), tables.session_exclusions)
-    codes = facility_map(tables.facility_codes)
+    tops = energy_maxima(actions.select(*[to_number(v).alias(v) for v in ENERGIES.values()]),
+                         {m: v for m, v in ENERGIES.items()})
     game_state = F.when(F.col("variable") == F.lit(STATE_VARIABLE), F.col("value"))
-    _, slots, news = envelope(F.col("game_state"))
-    visualized, appeared = split_news(news)
-    elapsed = (F.col("__epoch") - F.col("__origin")).alias("elapsed_s")
+    elapsed = F.col("__epoch") - F.col("__origin")
     typed = actions.select(
         "seq", "device", "session_id", short_id("session_id").alias("session_label"),
-        combine_date_time("date", "time").alias("ts"), elapsed,
+        combine_date_time("date", "time").alias("ts"), elapsed.alias("elapsed_s"),
+        round_even(elapsed / 60.0, 2).alias("elapsed_min"),
         "type", "verb", "source", "type_name", game_state.alias("game_state"),
         phase_label(F.col("__phase")).alias("phase"),
         *[to_number(v).alias(v) for v in VARIABLES],
+        *[scaled(to_number(v), tops[m]).alias(f"prop_{m}") for m, v in ENERGIES.items()],
     )
-    typed = typed.select("*", round_even(F.col("elapsed_s") / 60.0, 2).alias("elapsed_min"),
-                         *decode_slots(slots, codes), visualized.alias("news_visualized"),
-                         appeared.alias("news_appeared"))
-    scaled = scale_by_max(typed, {f"prop_{m}": v for m, v in ENERGIES.items()})
-    return scaled.select(*CLEAN_COLUMNS)
+    decoded = decode_state_columns(typed.withColumnRenamed("phase", "__carried_phase"),
+                                   "game_state", facility_names(tables.facility_codes))
+    return decoded.drop("phase").withColumnRenamed("__carried_phase", "phase").select(
+        *CLEAN_COLUMNS)
 
 
 def state_rows(clean: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Job entry points: each reads the trace tables below ``base_dir`` and returns a DataFrame.
 
-These are the named queries of the library.  Each one is a thin binding of table
-paths to the operators in :mod:`tracelab.operators` and the plans beside this module.
+These are the named queries of the library.  Each one binds table paths to the
+operators in :mod:`tracelab.operators` and the plans beside this module.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.plans import analysis, cleaning
+from tracelab.plans import analysis, cleaning, quality, reconcile, sessions
 from tracelab.sources.tables import TraceTables
 
 
@@ -17,9 +17,15 @@ def _tables(spark: SparkSession, base_dir: str) -> TraceTables:
     return TraceTables.load(spark, base_dir)
 
 
+def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaning.clean_trace(_tables(spark, base_dir))
+
+
+# Cleaning --------------------------------------------------------------------------
+
 def clean_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean action table, variables carried within each session."""
-    return cleaning.clean_trace(_tables(spark, base_dir))
+    return _clean(spark, base_dir)
 
 
 def clean_trace_global_fill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -29,16 +35,196 @@ def clean_trace_global_fill(spark: SparkSession, base_dir: str) -> DataFrame:
                         "prop_human", "prop_green", "prop_fossil")
 
 
+def repair_merged_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw row with its repaired and original session id."""
+    t = _tables(spark, base_dir)
+    return cleaning.repair_sessions(t.trace_log, t.session_repairs).select(
+        "seq", "session_id", "original_session_id")
+
+
+def spread_variables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows widened to the latest value of every variable within the session."""
+    return cleaning.spread_variables(_tables(spark, base_dir).trace_log)
+
+
+def scale_energy_proportions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy shares of the table-wide maximum on every clean row."""
+    return _clean(spark, base_dir).select("seq", "prop_human", "prop_green", "prop_fossil")
+
+
+def reconcile_trace_stages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six cross-checks of the cleaning stages."""
+    return reconcile.reconcile_stages(_tables(spark, base_dir))
+
+
+# Raw-log quality ------------------------------------------------------------------
+
+def session_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per raw session id."""
+    return quality.session_sizes(_tables(spark, base_dir).trace_log)
+
+
+def start_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start records per raw session id."""
+    return quality.start_counts(_tables(spark, base_dir).trace_log)
+
+
+def duplicate_state_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State records repeated within a session and second."""
+    return quality.duplicate_state_counts(_tables(spark, base_dir).trace_log)
+
+
+def dedupe_trace_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First row of each group of repeated records."""
+    return quality.dedupe_events(_tables(spark, base_dir).trace_log)
+
+
+def elapsed_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds and minutes since each raw session's first row."""
+    return quality.elapsed_time(_tables(spark, base_dir).trace_log)
+
+
+def idle_gaps(spark: SparkSession, base_dir: str, threshold_s: int = 1800) -> DataFrame:
+    """Pauses longer than ``threshold_s`` between consecutive rows of a session."""
+    return quality.idle_gaps(_tables(spark, base_dir).trace_log, threshold_s)
+
+
+def profile_trace_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Value frequencies of the raw text columns."""
+    return quality.profile_columns(_tables(spark, base_dir).trace_log)
+
+
+def value_parse_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Variable updates whose value is not a number."""
+    return quality.value_parse_rejects(_tables(spark, base_dir).trace_log)
+
+
+def export_file_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and repeated records per export file."""
+    return quality.export_file_overlap(_tables(spark, base_dir).trace_log)
+
+
+def select_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows of the sessions listed for exclusion, with their reasons."""
+    t = _tables(spark, base_dir)
+    return quality.select_sessions(t.trace_log, t.session_exclusions)
+
+
+def decode_game_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every packed state decoded."""
+    t = _tables(spark, base_dir)
+    return quality.decode_game_states(t.trace_log, t.facility_codes)
+
+
+def malformed_state_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State records that do not decode cleanly, with the reasons."""
+    t = _tables(spark, base_dir)
+    return quality.malformed_states(t.trace_log, t.facility_codes)
+
+
+def trace_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Health metrics of the raw log."""
+    t = _tables(spark, base_dir)
+    return quality.quality_report(t.trace_log, t.session_exclusions, t.facility_codes)
+
+
+# Sessions ---------------------------------------------------------------------------
+
+def session_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duration and row count of each clean session."""
+    return sessions.session_durations(_clean(spark, base_dir))
+
+
+def duration_by_device(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session durations per tablet."""
+    return sessions.duration_by_device(_clean(spark, base_dir))
+
+
+def long_sessions(spark: SparkSession, base_dir: str, threshold_s: int = 4000) -> DataFrame:
+    """Sessions longer than ``threshold_s`` seconds."""
+    return sessions.long_sessions(_clean(spark, base_dir), threshold_s)
+
+
+def mean_session_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean session duration."""
+    return sessions.mean_duration(_clean(spark, base_dir))
+
+
+def rank_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions from longest to shortest."""
+    return sessions.rank_sessions(_clean(spark, base_dir))
+
+
+def top_values(spark: SparkSession, base_dir: str, col: str = "elapsed_s", n: int = 6) -> DataFrame:
+    """The largest values of a clean column with counts and a session holding each."""
+    return sessions.top_values(_clean(spark, base_dir), col, n)
+
+
+def session_slice(spark: SparkSession, base_dir: str, n: int = 5, from_end: bool = False,
+                  between: tuple[int, int] | None = None) -> DataFrame:
+    """First or last rows of each session."""
+    return sessions.session_slice(_clean(spark, base_dir), n, from_end, between)
+
+
+def row_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of the energies and elapsed time from the previous row."""
+    return sessions.row_deltas(_clean(spark, base_dir))
+
+
+def phase_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Phase end and start times of each session's untrimmed state rows."""
+    states = cleaning.state_rows(_clean(spark, base_dir))
+    return analysis.phase_markers(states, "elapsed_min").select(
+        "session_id", "phase_i_end", "phase_ii_start", "phase_ii_end", "last_min")
+
+
+def phase_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct action times per session and phase."""
+    return sessions.phase_actions(cleaning.state_rows(_clean(spark, base_dir)))
+
+
+# Trends and timelines ------------------------------------------------------------
+
 def trend_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Six Spearman trends per session."""
-    return analysis.trend_features(cleaning.clean_trace(_tables(spark, base_dir)))
+    return analysis.trend_features(_clean(spark, base_dir))
 
 
 def grouped_spearman(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spearman trend per session, phase and energy share, in long form."""
-    return analysis.session_trends(cleaning.clean_trace(_tables(spark, base_dir)))
+    return analysis.session_trends(_clean(spark, base_dir))
 
 
 def average_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average rank of the fossil share within session and phase."""
-    return analysis.rank_states(cleaning.clean_trace(_tables(spark, base_dir)), "prop_fossil")
+    return analysis.rank_states(_clean(spark, base_dir), "prop_fossil")
+
+
+def trend_direction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rising, falling, flat and undefined trends per phase and measure."""
+    return sessions.direction_counts(analysis.trend_features(_clean(spark, base_dir)))
+
+
+def trim_to_first_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State rows from the first activity on."""
+    trimmed = analysis.trim_to_first_activity(cleaning.state_rows(_clean(spark, base_dir)))
+    return trimmed.select("seq", "session_id", "elapsed_s", "t_min")
+
+
+def session_timelines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trimmed energy-share series with phase markers."""
+    return analysis.session_timelines(_clean(spark, base_dir))
+
+
+def nest_session_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each session's timeline as one ordered list."""
+    return sessions.nest_series(analysis.session_timelines(_clean(spark, base_dir)))
+
+
+def session_by_ordinal(spark: SparkSession, base_dir: str,
+                       ordinals: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Timelines of the n-th sessions in id order."""
+    timelines = analysis.session_timelines(_clean(spark, base_dir))
+    numbers = analysis.session_numbers(timelines).where(F.col("ordinal").isin(list(ordinals)))
+    return timelines.join(F.broadcast(numbers), "session_id").select(
+        "ordinal", "session_id", "seq", "measure", "t_min", "value")

@@ -7,10 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Small side of a join is broadcast only when its row count is at most this.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -55,14 +51,13 @@ def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
     return rows
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its size is checked to fit.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a side table that is usually small to a big one.
 
-    Side tables such as repair rules and exclusion lists grow with the log.  Below the
-    row limit they are broadcast, so the big side is not shuffled; above it the join
-    falls back to a shuffle join, where adaptive execution splits skewed keys.
+    Side tables such as repair rules and exclusion lists grow with the log, so they
+    are not broadcast unconditionally.  Spark broadcasts them when their measured size
+    is below ``spark.sql.autoBroadcastJoinThreshold`` (from file statistics at
+    planning time, or from the actual shuffle size under adaptive execution) and
+    otherwise plans a shuffle join, where adaptive execution splits skewed keys.
     """
-    n = small.limit(max_rows + 1).count()
-    side = F.broadcast(small) if n <= max_rows else small
-    return big.join(side, on, how)
+    return big.join(small, on, how)
