@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.plans import analysis, cleaning, quality, reconcile, sessions
+from tracelab.operators import gap, validation
+from tracelab.plans import analysis, cleaning, quality, reconcile, sessions, strategies
 from tracelab.sources.tables import TraceTables
 
 
@@ -228,3 +229,160 @@ def session_by_ordinal(spark: SparkSession, base_dir: str,
     numbers = analysis.session_numbers(timelines).where(F.col("ordinal").isin(list(ordinals)))
     return timelines.join(F.broadcast(numbers), "session_id").select(
         "ordinal", "session_id", "seq", "measure", "t_min", "value")
+
+
+# Strategies ---------------------------------------------------------------------------
+
+def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+    from tracelab.runtime import materialize
+
+    return materialize(analysis.trend_features(_clean(spark, base_dir)))
+
+
+def kmeans_sessions(spark: SparkSession, base_dir: str, k: int = 4, starts: int = 25) -> DataFrame:
+    """k-means clusters of sessions on zero-filled trends, with the total sum of squares."""
+    return strategies.kmeans_sessions(strategies.fit_kmeans(_features(spark, base_dir), k, starts))
+
+
+def cluster_means(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Mean trends of each k-means cluster."""
+    return strategies.cluster_means(strategies.fit_kmeans(_features(spark, base_dir), k))
+
+
+def cluster_sizes(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Sessions per k-means cluster."""
+    model = strategies.fit_kmeans(_features(spark, base_dir), k)
+    return strategies.cluster_sizes(model.assignments, k)
+
+
+def cluster_signatures(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Sign pattern and strategy name of each k-means centre."""
+    model = strategies.fit_kmeans(_features(spark, base_dir), k)
+    return strategies.name_signatures(strategies.cluster_means(model),
+                                      _tables(spark, base_dir).strategy_names)
+
+
+def kmeans_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Each session's k-means strategy with its size, sign pattern and name."""
+    model = strategies.fit_kmeans(_features(spark, base_dir), k)
+    return strategies.kmeans_strategies(model, _tables(spark, base_dir).strategy_names, k)
+
+
+def strategy_by_device(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """k-means strategies per tablet."""
+    clean = _clean(spark, base_dir)
+    model = strategies.fit_kmeans(analysis.trend_features(clean), k)
+    return strategies.by_device(model.assignments, clean)
+
+
+def kmedoids_sessions(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """PAM clusters of complete-trend sessions."""
+    return strategies.kmedoids_sessions(strategies.fit_kmedoids(_features(spark, base_dir), k))
+
+
+def sampled_kmedoids(spark: SparkSession, base_dir: str, k: int = 4,
+                     candidates: int = 2000) -> DataFrame:
+    """PAM with medoids drawn from a sample of candidates, costed on all sessions."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k, candidate_cap=candidates)
+    return strategies.kmedoids_sessions(model).drop("distance")
+
+
+def medoids(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Each PAM cluster's medoid session and its trends."""
+    return strategies.medoids(strategies.fit_kmedoids(_features(spark, base_dir), k))
+
+
+def kmedoids_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Each complete session's PAM strategy with silhouette, sign pattern and name."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k)
+    return strategies.kmedoids_strategies(model, _tables(spark, base_dir).strategy_names, k).sessions
+
+
+def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distance between every pair of complete-trend sessions."""
+    points = strategies.complete(_features(spark, base_dir))
+    return validation.pairwise_distances(points, analysis.FEATURES)
+
+
+def silhouette(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Silhouette width and neighbour cluster of each PAM-clustered session."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k)
+    return validation.silhouette(model.points, analysis.FEATURES, model.assignments).drop("sampled")
+
+
+def silhouette_summary(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Size and mean silhouette per PAM cluster and overall."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k)
+    widths = validation.silhouette(model.points, analysis.FEATURES, model.assignments)
+    return validation.silhouette_summary(widths)
+
+
+def sampled_silhouette(spark: SparkSession, base_dir: str, k: int = 4,
+                       per_cluster: int = 1000) -> DataFrame:
+    """Silhouette widths against per-cluster samples."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k)
+    return validation.sampled_silhouette(model.points, analysis.FEATURES, model.assignments,
+                                         per_cluster)
+
+
+def hopkins_statistic(spark: SparkSession, base_dir: str, n: int = 40) -> DataFrame:
+    """Clustering tendency of the complete-trend sessions."""
+    points = strategies.complete(_features(spark, base_dir))
+    return validation.hopkins(points, analysis.FEATURES, n)
+
+
+def gap_kmeans(spark: SparkSession, base_dir: str, refs: int = 100) -> DataFrame:
+    """Gap curve of k-means for k = 1..10."""
+    return strategies.gap_curve(_features(spark, base_dir), "kmeans", refs=refs)
+
+
+def gap_kmedoids(spark: SparkSession, base_dir: str, refs: int = 100) -> DataFrame:
+    """Gap curve of k-medoids for k = 1..10."""
+    return strategies.gap_curve(_features(spark, base_dir), "kmedoids", refs=refs)
+
+
+def choose_k(spark: SparkSession, base_dir: str, refs: int = 100) -> DataFrame:
+    """Number of strategies chosen from the k-means gap curve."""
+    return gap.choose_k(strategies.gap_curve(_features(spark, base_dir), "kmeans", refs=refs))
+
+
+def ordered_dissimilarity(spark: SparkSession, base_dir: str, k: int = 4, bins: int = 20) -> DataFrame:
+    """Mean distance per tile of the cluster-ordered distance matrix."""
+    model = strategies.fit_kmedoids(_features(spark, base_dir), k)
+    return validation.ordered_dissimilarity(model.points, analysis.FEATURES, model.assignments, bins)
+
+
+def cluster_projection(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Principal-component view of the k-means clustered sessions."""
+    model = strategies.fit_kmeans(_features(spark, base_dir), k)
+    projected = validation.projection(model.points, analysis.FEATURES)
+    return projected.join(model.assignments, "session_id").select(
+        "session_id", "cluster", "pc1", "pc2", "var1", "var2")
+
+
+def cluster_hulls(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Convex outline of each k-means cluster in the projection."""
+    return validation.cluster_hulls(cluster_projection(spark, base_dir, k))
+
+
+def cluster_exemplars(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """The session nearest each k-means centre, with its timeline."""
+    clean = _clean(spark, base_dir)
+    model = strategies.fit_kmeans(analysis.trend_features(clean), k)
+    return strategies.exemplars(model, analysis.session_timelines(clean))
+
+
+def kmeans_kmedoids_agreement(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Cross-table of k-means and PAM strategies over sessions both cluster."""
+    features = _features(spark, base_dir)
+    a = strategies.fit_kmeans(features, k)
+    b = strategies.fit_kmedoids(features, k)
+    return strategies.agreement(a.assignments, b.assignments)
+
+
+def assign_sessions_to_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Later sessions placed into strategies fitted on earlier ones."""
+    t = _tables(spark, base_dir)
+    clean = cleaning.clean_trace(t)
+    features = analysis.trend_features(clean)
+    return strategies.assign_later_sessions(features, clean, t.strategy_names, k)

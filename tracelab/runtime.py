@@ -33,14 +33,25 @@ def work_path(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Target rows per partition of a materialised table that iterative jobs re-read.
+ROWS_PER_PARTITION = 250_000
+
+
+def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Cut lineage with a reliable checkpoint, then keep the result cached.
 
     Iterative jobs read the returned frame many times; the checkpoint files survive
-    the loss of an executor, and the cache only speeds up the re-reads.
+    the loss of an executor, and the cache only speeds up the re-reads.  The table is
+    cut into partitions of about ``rows_per_partition`` rows, so small tables do not
+    pay for many near-empty tasks on every pass and large ones stay parallel.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True).persist()
+    saved = df.checkpoint(eager=True)
+    n = saved.count()
+    parts = max(1, -(-n // rows_per_partition))
+    if parts != saved.rdd.getNumPartitions():
+        saved = saved.repartition(parts).checkpoint(eager=True)
+    return saved.persist()
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
