@@ -142,15 +142,17 @@ def scale_by_max(df: DataFrame, columns: dict[str, str], digits: int = 2) -> Dat
                             for out, c in columns.items()])
 
 
-def clean_trace(tables: TraceTables, scope: str = "session",
-                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """The clean action table: one row per kept action, with every variable's
-    latest value, elapsed time, energy shares and the decoded state."""
+SCALED = {f"prop_{m}": v for m, v in ENERGIES.items()}
+
+
+def clean_unscaled(tables: TraceTables, scope: str = "session",
+                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The clean action table without the energy shares (which need the table-wide
+    maxima): one row per kept action with every variable's latest value, elapsed
+    time and the decoded state."""
     log = repair_sessions(tables.trace_log, tables.session_repairs)
     filled = widen_and_fill(log, scope, bucket_width)
     actions = exclude_sessions(filled.where(F.col("__action")), tables.session_exclusions)
-    tops = energy_maxima(actions.select(*[to_number(v).alias(v) for v in ENERGIES.values()]),
-                         {m: v for m, v in ENERGIES.items()})
     game_state = F.when(F.col("variable") == F.lit(STATE_VARIABLE), F.col("value"))
     elapsed = F.col("__epoch") - F.col("__origin")
     typed = actions.select(
@@ -160,12 +162,28 @@ def clean_trace(tables: TraceTables, scope: str = "session",
         "type", "verb", "source", "type_name", game_state.alias("game_state"),
         phase_label(F.col("__phase")).alias("phase"),
         *[to_number(v).alias(v) for v in VARIABLES],
-        *[scaled(to_number(v), tops[m]).alias(f"prop_{m}") for m, v in ENERGIES.items()],
     )
     decoded = decode_state_columns(typed.withColumnRenamed("phase", "__carried_phase"),
                                    "game_state", facility_names(tables.facility_codes))
-    return decoded.drop("phase").withColumnRenamed("__carried_phase", "phase").select(
-        *CLEAN_COLUMNS)
+    return decoded.drop("phase").withColumnRenamed("__carried_phase", "phase")
+
+
+def apply_scale(unscaled: DataFrame, tops: dict[str, float | None]) -> DataFrame:
+    """Add the energy shares for the given maxima and order the clean columns."""
+    return unscaled.select("*", *[scaled(F.col(v), tops[out]).alias(out)
+                                  for out, v in SCALED.items()]).select(*CLEAN_COLUMNS)
+
+
+def clean_trace(tables: TraceTables, scope: str = "session",
+                bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """The clean action table: one row per kept action, with every variable's
+    latest value, elapsed time, energy shares and the decoded state.
+
+    The three maxima for the shares come from one aggregate over the narrow
+    energy columns; the table itself is then one pass."""
+    unscaled = clean_unscaled(tables, scope, bucket_width)
+    tops = energy_maxima(unscaled.select(*SCALED.values()), SCALED)
+    return apply_scale(unscaled, tops)
 
 
 def state_rows(clean: DataFrame) -> DataFrame:

@@ -386,3 +386,127 @@ def assign_sessions_to_strategies(spark: SparkSession, base_dir: str, k: int = 4
     clean = cleaning.clean_trace(t)
     features = analysis.trend_features(clean)
     return strategies.assign_later_sessions(features, clean, t.strategy_names, k)
+
+
+# Sources, sinks and streams ------------------------------------------------------------
+
+_CLEAN_OUT = ("seq", "session_id", "phase", "elapsed_s", "prop_human", "prop_green", "prop_fossil")
+
+
+def _table_pattern(base_dir: str, name: str) -> str:
+    """A path pattern matching one table below ``base_dir``, whether it is a single
+    parquet file or a folder of parts; file streams need a pattern or a folder."""
+    return f"{base_dir.rstrip('/')}/{name}[.]parquet"
+
+
+def _run_stamp(t: TraceTables, run_date: str | None) -> str:
+    """The snapshot stamp: the given run date, else the last logged date."""
+    if run_date is not None:
+        return run_date.replace("-", "")
+    last = t.trace_log.agg(F.max("date")).first()[0]
+    return last.strftime("%Y%m%d")
+
+
+def ingest_trace_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed raw log landed by date, re-exported copies dropped, junk quarantined."""
+    from tracelab.runtime import work_path
+    from tracelab.sources.exports import ingest_exports
+
+    out = out_dir or work_path(spark, "ingest")
+    raw, _ = ingest_exports(_tables(spark, base_dir).trace_log, out)
+    return raw
+
+
+def write_trace_snapshot(spark: SparkSession, base_dir: str, run_date: str | None = None,
+                         table_dir: str | None = None) -> DataFrame:
+    """Store the clean table under a dated stamp when every reconciliation check passes."""
+    from tracelab.runtime import work_path
+    from tracelab.sources.exports import read_snapshot, write_snapshot
+
+    t = _tables(spark, base_dir)
+    clean = cleaning.clean_trace(t)
+    stamp = _run_stamp(t, run_date)
+    target = table_dir or work_path(spark, "snapshots")
+    written = write_snapshot(clean, reconcile.reconcile_stages(t, clean), target, stamp)
+    out = read_snapshot(spark, target, stamp, clean.schema)
+    if not written:
+        out = out.limit(0)
+    return out.select("snapshot", *_CLEAN_OUT)
+
+
+def read_trace_snapshot(spark: SparkSession, base_dir: str, stamp: str | None = None,
+                        table_dir: str | None = None) -> DataFrame:
+    """One dated snapshot of the clean table (written first when ``table_dir`` is not given)."""
+    from tracelab.runtime import work_path
+    from tracelab.sources.exports import read_snapshot, write_snapshot
+
+    t = _tables(spark, base_dir)
+    clean = cleaning.clean_trace(t)
+    stamp = stamp or _run_stamp(t, None)
+    if table_dir is None:
+        table_dir = work_path(spark, "snapshots")
+        write_snapshot(clean, reconcile.reconcile_stages(t, clean), table_dir, stamp)
+    return read_snapshot(spark, table_dir, stamp, clean.schema).select(*_CLEAN_OUT)
+
+
+def export_trace_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decoded state rows written as CSV with a header, read back typed."""
+    from tracelab.runtime import work_path
+    from tracelab.sources.exports import export_csv, read_csv
+
+    t = _tables(spark, base_dir)
+    decoded = quality.decode_game_states(t.trace_log, t.facility_codes)
+    out = out_dir or work_path(spark, "csv")
+    export_csv(decoded, out)
+    return read_csv(spark, out, decoded.schema).select(
+        "seq", "session_id", "phase", "s_r1_install", "s_r1_human", "news_appeared")
+
+
+def incremental_clean_trace(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                            files_per_run: int = 8) -> DataFrame:
+    """The clean table kept up to date file by file, fed here in runs of export files."""
+    from tracelab.runtime import work_path
+    from tracelab.streaming import incremental
+
+    t = _tables(spark, base_dir)
+    state = state_dir or work_path(spark, "incremental")
+    raw = t.trace_log.withColumn(incremental.UNIT, F.col("export_file"))
+    files = [r[0] for r in raw.select(incremental.UNIT).distinct().orderBy(incremental.UNIT).collect()]
+    for i in range(0, len(files), files_per_run):
+        incremental.update(t, raw, state, files[i:i + files_per_run])
+    table = incremental.current_table(spark, state, incremental.cleaning_schema(t))
+    return table.select(*_CLEAN_OUT[:4], "EnergyHuman", "EnergyGreen", "EnergyFossil",
+                        *_CLEAN_OUT[4:])
+
+
+def stream_clean_trace(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The clean table built from the raw log read as a stream."""
+    from tracelab.runtime import work_path
+    from tracelab.streaming import streams
+
+    t = _tables(spark, base_dir)
+    stream = streams.read_log_stream(spark, _table_pattern(base_dir, "trace_log"))
+    table = streams.stream_clean_trace(stream, t, work_dir or work_path(spark, "stream-clean"))
+    return table.select(*_CLEAN_OUT)
+
+
+def stream_decode_states(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """State records decoded as they stream in."""
+    from tracelab.runtime import work_path
+    from tracelab.streaming import streams
+
+    work = work_dir or work_path(spark, "stream-decode")
+    stream = streams.read_log_stream(spark, _table_pattern(base_dir, "trace_log"))
+    decoded = streams.stream_decode_states(stream, _tables(spark, base_dir).facility_codes,
+                                           f"{work}/out", f"{work}/checkpoint")
+    return decoded.select("seq", "session_id", "phase", "s_r1_install", "s_r1_human", "news_appeared")
+
+
+def stream_session_stats(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-session counts and time range maintained over the streamed raw log."""
+    from tracelab.runtime import work_path
+    from tracelab.streaming import streams
+
+    work = work_dir or work_path(spark, "stream-stats")
+    stream = streams.read_log_stream(spark, _table_pattern(base_dir, "trace_log"))
+    return streams.stream_session_stats(stream, f"{work}/out", f"{work}/checkpoint")
