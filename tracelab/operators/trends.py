@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,8 @@ def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str
     long = long.unpivot(ids=keys + ["__x"], values=list(ys), variableColumnName="measure",
                         valueColumnName="__y")
     group = keys + ["measure"]
+    # The long table feeds the group list, both rank tables and the pair join.
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
     pairs = long.where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
 
     def centred(col: str, out: str) -> DataFrame:

@@ -16,6 +16,7 @@ Steps 2, 3 and the session origin of step 5 share one skew-safe fill
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -181,7 +182,9 @@ def clean_trace(tables: TraceTables, scope: str = "session",
 
     The three maxima for the shares come from one aggregate over the narrow
     energy columns; the table itself is then one pass."""
-    unscaled = clean_unscaled(tables, scope, bucket_width)
+    # The maxima pass and the table share the unscaled rows; keeping them (memory,
+    # spilling to disk) saves a second run of the fills.  Lost blocks are recomputed.
+    unscaled = clean_unscaled(tables, scope, bucket_width).persist(StorageLevel.MEMORY_AND_DISK)
     tops = energy_maxima(unscaled.select(*SCALED.values()), SCALED)
     return apply_scale(unscaled, tops)
 
