@@ -174,3 +174,49 @@ __all__ = [
     "idle_gaps", "malformed_states", "profile_columns", "quality_report", "select_sessions",
     "session_sizes", "start_counts", "value_parse_rejects",
 ]
+
+
+# Reference SQL for the raw-log checks, over the tables registered under their own
+# names.  Tests compare each job with its statement.
+SESSION_SIZES_SQL = """
+SELECT session_id, count(*) AS rows FROM trace_log GROUP BY session_id
+"""
+
+START_COUNTS_SQL = """
+SELECT session_id,
+       count(*) FILTER (WHERE verb = 'Start') AS starts,
+       count(*) FILTER (WHERE verb = 'Start') > 1 AS merged
+FROM trace_log WHERE session_id IS NOT NULL GROUP BY session_id
+"""
+
+DUPLICATE_STATE_COUNTS_SQL = """
+SELECT session_id, time_stamp, count(*) AS n, count(DISTINCT value) AS distinct_values
+FROM trace_log WHERE type_name = 'String'
+GROUP BY session_id, time_stamp HAVING count(*) >= 2
+"""
+
+DEDUPE_EVENTS_SQL = """
+SELECT min(seq) AS seq, session_id, time_stamp, type, verb, source, type_name, variable, value
+FROM trace_log
+GROUP BY session_id, time_stamp, type, verb, source, type_name, variable, value
+"""
+
+EXPORT_FILE_OVERLAP_SQL = """
+WITH files_per_record AS (
+  SELECT statement_id, count(DISTINCT export_file) AS files FROM trace_log GROUP BY statement_id
+)
+SELECT t.export_file, count(*) AS rows,
+       count(*) FILTER (WHERE f.files > 1) AS repeated,
+       min(t.seq) AS first_seq, max(t.seq) AS last_seq,
+       count(DISTINCT t.session_id) AS sessions
+FROM trace_log t JOIN files_per_record f USING (statement_id)
+GROUP BY t.export_file
+"""
+
+SELECT_SESSIONS_SQL = """
+SELECT t.seq, t.session_id, t.verb, t.type_name, r.reasons
+FROM trace_log t
+JOIN (SELECT session_id, list_sort(list(DISTINCT reason)) AS reasons
+      FROM session_exclusions GROUP BY session_id) r
+  ON t.session_id = r.session_id
+"""
