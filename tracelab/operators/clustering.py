@@ -107,7 +107,7 @@ def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
         active = [s for s in range(starts) if not done[s]]
         if not active:
             break
-        sums = lloyd_pass(pts, cols, np.stack([centres[s] for s in active])).collect()
+        sums = lloyd_sums(pts, cols, np.stack([centres[s] for s in active]))
         per = {}
         for r in sums:
             per.setdefault(r["__run"], []).append(r)
@@ -170,6 +170,30 @@ def lloyd_pass(points: DataFrame, cols: Sequence[str], centres: np.ndarray) -> D
         F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(c).alias(c) for c in cols])
 
 
+# Up to this many partitions the per-partition Lloyd sums are collected directly
+# (at most partitions x runs x k small rows); beyond it they are combined by a shuffle.
+DIRECT_PARTIAL_LIMIT = 256
+
+
+def lloyd_sums(points: DataFrame, cols: Sequence[str], centres: np.ndarray) -> list[dict]:
+    """Per (run, cluster) member count, squared-distance sum and coordinate sums."""
+    if points.rdd.getNumPartitions() > DIRECT_PARTIAL_LIMIT:
+        return [r.asDict() for r in lloyd_pass(points, cols, centres).collect()]
+    schema = ", ".join(["__run int", "__c int", "n long", "sse double",
+                        *[f"`{c}` double" for c in cols]])
+    partial = points.select(*cols).mapInPandas(_partial_sums(cols, centres), schema).collect()
+    merged: dict[tuple[int, int], dict] = {}
+    for r in partial:
+        key = (r["__run"], r["__c"])
+        acc = merged.setdefault(key, {"__run": key[0], "__c": key[1], "n": 0, "sse": 0.0,
+                                      **{c: 0.0 for c in cols}})
+        acc["n"] += r["n"]
+        acc["sse"] += r["sse"]
+        for c in cols:
+            acc[c] += r[c]
+    return list(merged.values())
+
+
 def assign_nearest(points: DataFrame, cols: Sequence[str], centres: np.ndarray,
                    id_col: str = "session_id") -> DataFrame:
     """Each point's nearest centre (1-based, ties to the lower number) and distance."""
@@ -207,10 +231,28 @@ def prefixed(df: DataFrame, prefix: str, cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in cols])
 
 
-def _near_two_sql(cols: Sequence[str], medoids: np.ndarray) -> str:
-    parts = [f"named_struct('d', {distance_sql(cols, m, prefix='a_')}, 'c', {j})"
-             for j, m in enumerate(medoids)]
-    return f"array_sort(array({', '.join(parts)}))"
+def _nearest_two(cols: Sequence[str], medoids: np.ndarray, id_col: str):
+    """Per point: index and distance of the nearest medoid and the second-nearest
+    distance (infinite with one medoid)."""
+    def step(batches):
+        for batch in batches:
+            x = batch[list(cols)].to_numpy(dtype=float)
+            d = np.sqrt(((x[:, None, :] - medoids[None, :, :]) ** 2).sum(axis=2))
+            order = np.argsort(d, axis=1, kind="stable")
+            rows = np.arange(len(x))
+            second = d[rows, order[:, 1]] if d.shape[1] > 1 else np.full(len(x), np.inf)
+            yield pd.DataFrame({id_col: batch[id_col], "nm": order[:, 0].astype("int32"),
+                                "nd": d[rows, order[:, 0]], "sd": second})
+    return step
+
+
+def nearest_two(points: DataFrame, cols: Sequence[str], medoids: np.ndarray,
+                id_col: str = "session_id") -> DataFrame:
+    """``(id, nm, nd, sd)`` for every point: a per-partition numpy step over the
+    points, so the pair plans that use it carry no medoid literals and their
+    generated code is reused from one pass to the next."""
+    schema = f"`{id_col}` string, nm int, nd double, sd double"
+    return points.select(id_col, *cols).mapInPandas(_nearest_two(cols, medoids, id_col), schema)
 
 
 def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
@@ -230,12 +272,17 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     n, m = pts.count(), cands.count()
     if m < k:
         raise ValueError(f"k-medoids needs at least k={k} candidates, got {m}")
-    a_side = prefixed(pts, "a_", [id_col, *cols])
     b_side = prefixed(cands, "b_", [id_col, *cols])
-    pairs = block_pairs(a_side, b_side, f"a_{id_col}", f"b_{id_col}", n, m, block_rows)
-    # Pairs are recomputed by each pass from the checkpointed points; they are never stored.
-    pairs = pairs.selectExpr(f"`a_{id_col}`", f"`b_{id_col}`", *[_q("a_" + c) for c in cols],
-                             f"{pair_distance_sql(cols)} AS d")
+
+    def priced_pairs(near: DataFrame | None) -> DataFrame:
+        # Pairs are recomputed by each pass from the checkpointed points; never stored.
+        a_side = prefixed(pts, "a_", [id_col, *cols])
+        if near is not None:
+            a_side = a_side.join(near.withColumnRenamed(id_col, f"a_{id_col}"), f"a_{id_col}")
+        pairs = block_pairs(a_side, b_side, f"a_{id_col}", f"b_{id_col}", n, m, block_rows)
+        extra = ["nm", "nd", "sd"] if near is not None else []
+        return pairs.selectExpr(f"`b_{id_col}` AS cand", *extra, f"{pair_distance_sql(cols)} AS d")
+
     coords = {}
 
     def coord(ident: str) -> np.ndarray:
@@ -248,37 +295,32 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     medoids: list[str] = []
     for _ in range(k):
         if medoids:
-            near = f"{_near_two_sql(cols, np.array([coord(x) for x in medoids]))}[0].d"
-            cost = f"least(d, {near})"
+            near = nearest_two(pts, cols, np.array([coord(x) for x in medoids]), id_col)
+            priced, cost = priced_pairs(near), "least(d, nd)"
         else:
-            cost = "d"
-        taken = F.col(f"b_{id_col}").isin(medoids) if medoids else F.lit(False)
-        best = (pairs.where(~taken).groupBy(f"b_{id_col}").agg(F.expr(f"sum({cost})").alias("cost"))
-                .orderBy("cost", f"b_{id_col}").first())
-        medoids.append(best[f"b_{id_col}"])
+            priced, cost = priced_pairs(None), "d"
+        taken = F.col("cand").isin(medoids) if medoids else F.lit(False)
+        best = (priced.where(~taken).groupBy("cand").agg(F.expr(f"sum({cost})").alias("cost"))
+                .orderBy("cost", "cand").first())
+        medoids.append(best["cand"])
 
     # SWAP: apply the best exchange while it lowers the total distance.
     for _ in range(max_swaps):
-        mc = np.array([coord(x) for x in medoids])
-        two = _near_two_sql(cols, mc)
-        priced = pairs.selectExpr(f"`b_{id_col}` AS cand", "d", f"{two} AS __two")
-        priced = priced.selectExpr(
-            "cand", "__two[0].c AS nm", "__two[0].d AS nd",
-            f"{'__two[1].d' if k > 1 else 'CAST(NULL AS DOUBLE)'} AS sd", "d")
+        near = nearest_two(pts, cols, np.array([coord(x) for x in medoids]), id_col)
+        priced = priced_pairs(near)
         # Change of a point's cost when medoid m is replaced by the candidate:
         # own medoid removed -> min(d, second) - nearest; otherwise min(d - nearest, 0).
         t = "least(d - nd, 0D)"
-        u = f"coalesce(least(d, sd), d) - nd - {t}"
-        gains = priced.groupBy("cand", "nm").agg(F.expr(f"sum({u})").alias("u"),
-                                                 F.expr(f"sum({t})").alias("t"))
-        per_cand = gains.groupBy("cand").agg(F.sum("t").alias("t_all"),
-                                             F.collect_list(F.struct("nm", "u")).alias("us"))
-        # Every medoid slot gets its own delta; slots that own no point get only t_all.
-        slots = F.array(*[F.lit(j) for j in range(k)])
-        deltas = per_cand.select("cand", F.explode(slots).alias("slot"), "t_all", "us").select(
-            "cand", "slot", (F.col("t_all") + F.coalesce(F.aggregate(
-                F.filter("us", lambda s: s["nm"] == F.col("slot")), F.lit(0.0),
-                lambda acc, s: acc + s["u"]), F.lit(0.0))).alias("delta"))
+        u = f"least(d, sd) - nd - {t}"
+        per_cand = priced.groupBy("cand").agg(
+            F.expr(f"sum({t})").alias("t_all"),
+            *[F.expr(f"sum(CASE WHEN nm = {j} THEN {u} ELSE 0D END)").alias(f"u{j}")
+              for j in range(k)])
+        # Replacing slot j by the candidate changes the total by t_all + u_j.
+        options = F.array(*[F.struct((F.col("t_all") + F.col(f"u{j}")).alias("delta"),
+                                     F.lit(j).alias("slot")) for j in range(k)])
+        deltas = per_cand.select("cand", F.array_min(options).alias("best")).select(
+            "cand", F.col("best.delta").alias("delta"), F.col("best.slot").alias("slot"))
         deltas = deltas.where(~F.col("cand").isin(medoids))
         best = deltas.orderBy("delta", "cand", "slot").first()
         if best is None or best["delta"] >= -tolerance:
