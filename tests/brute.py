@@ -63,7 +63,8 @@ def clean_trace(log: pd.DataFrame, repairs: pd.DataFrame, exclusions: pd.DataFra
     log["__phase"] = [v.split("#")[0] if (var == "GameState" and v is not None) else None
                       for var, v in zip(log.variable, log.value)]
     for v in VARIABLES:
-        log[v] = [val if var == v else None for var, val in zip(log.variable, log.value)]
+        log[v] = [val if (var == v and kind == "Single") else None
+                  for var, val, kind in zip(log.variable, log.value, log.type_name)]
     key = log.session_id.map(lambda s: ("null",) if s is None else ("id", s))
     log["__key"] = key
     if scope == "global":

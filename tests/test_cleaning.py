@@ -133,3 +133,16 @@ def test_raw_log_counts_match_pandas(spark, sf001):
     singles = pdf[pdf.type_name == "Single"]
     n_bad = sum(brute.number(v) is None for v in singles.value)
     assert sum(r["n"] for r in rejects) == n_bad
+
+
+def test_clean_trace_matches_brute_force_on_odd_tables(spark, data_dir):
+    base = f"{data_dir}/odd"
+    got = cleaning.clean_trace(TraceTables.load(spark, base)).toPandas()
+    expected = brute.clean_trace(pd.read_parquet(f"{base}/trace_log.parquet"),
+                                 pd.read_parquet(f"{base}/session_repairs.parquet"),
+                                 pd.read_parquet(f"{base}/session_exclusions.parquet"))
+    assert len(got) == len(expected)
+    m = expected.merge(got, on="seq", suffixes=("_e", "_g"))
+    for c in ["session_id", "phase", "elapsed_s", "prop_fossil", "EnergyHuman", "Health"]:
+        bad = [s for s, x, y in zip(m.seq, m[c + "_e"], m[c + "_g"]) if not _same(x, y)]
+        assert not bad, (c, bad[:5])

@@ -92,7 +92,9 @@ def _staged(log: DataFrame) -> DataFrame:
         "seq", "session_id", "device", "date", "time", "type", "verb", "source",
         "type_name", "variable", "value",
         F.when(is_state, phase_raw).alias("__phase"),
-        *[F.when(F.col("variable") == F.lit(v), F.col("value")).alias(v) for v in VARIABLES],
+        # Only variable updates feed the carried values.
+        *[F.when((F.col("variable") == F.lit(v)) & (F.col("type_name") == F.lit(UPDATE_KIND)),
+                 F.col("value")).alias(v) for v in VARIABLES],
         (F.coalesce(F.col("type_name") == F.lit(STATE_KIND), F.lit(False))
          | F.col("type_name").isNull()).alias("__action"),
         epoch_seconds("date", "time").alias("__epoch"),
