@@ -82,13 +82,31 @@ def plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarra
     return np.array(centres, dtype=float)
 
 
+def refine_on_sample(sample: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Lloyd iterations on a bounded sample held on the driver (ties to the lower
+    index, empty clusters keep their centre)."""
+    c = centres.copy()
+    for _ in range(max_iter):
+        labels = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+        new = c.copy()
+        for j in range(len(c)):
+            members = sample[labels == j]
+            if len(members):
+                new[j] = members.mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return c
+
+
 def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
            max_iter: int = 100, seed: int = 42, id_col: str = "session_id",
            sample_rows: int = 10_000) -> tuple[DataFrame, np.ndarray, float]:
     """Multi-start Lloyd k-means.
 
-    Each start is seeded by k-means++ on a bounded hash sample of the points, then
-    iterated on all points until its centres stop moving.  Centres are kept in
+    Each start is seeded by k-means++ on a bounded hash sample of the points and
+    refined by Lloyd steps on that sample, then iterated on all points until its
+    centres stop moving.  Centres are kept in
     ascending order (by first feature, then the next), and a point equally near two
     centres joins the lower-numbered one; an empty cluster keeps its centre.  Returns
     the assignments ``(id, cluster 1..k)`` of the start with the lowest within-cluster
@@ -100,7 +118,9 @@ def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
     if len(sample) == 0:
         raise ValueError("k-means needs at least one point")
     rng = np.random.default_rng(seed)
-    centres = [lexsorted(plus_plus(sample, k, rng)) for _ in range(starts)]
+    # Seeds are refined on the bounded sample first; the passes over all points then
+    # only finish the convergence.
+    centres = [lexsorted(refine_on_sample(sample, plus_plus(sample, k, rng))) for _ in range(starts)]
     sse = [math.inf] * starts
     done = [False] * starts
     for iteration in range(max_iter):

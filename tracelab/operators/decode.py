@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.scalars import recode, sql_text, to_number, to_number_sql
+from tracelab.functions.scalars import recode, sql_text, to_number_sql
 from tracelab.runtime import bounded_rows
 
 # Slot order inside the packed state, and the fields each slot keeps.

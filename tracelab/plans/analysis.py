@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import round_even
-from tracelab.operators.trends import grouped_spearman, null_safe_join, pivot_features
+from tracelab.operators.trends import grouped_spearman, pivot_features
 from tracelab.plans.cleaning import state_rows
 
 MEASURES = ("fossil", "green", "human")
@@ -99,7 +99,7 @@ def session_numbers(df: DataFrame, key: str = "session_id", out: str = "ordinal"
 
 
 __all__ = [
-    "FEATURES", "MEASURES", "PHASES", "null_safe_join", "phase_markers", "rank_states",
+    "FEATURES", "MEASURES", "PHASES", "phase_markers", "rank_states",
     "session_numbers", "session_timelines", "session_trends", "trend_features",
     "trim_to_first_activity",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.operators import clustering, gap, validation
+from tracelab.operators.columns import drop_incomplete, fill_missing
 from tracelab.plans.analysis import FEATURES
 from tracelab.runtime import materialize
 
@@ -23,12 +24,12 @@ SIGN_THRESHOLD = 0.3
 
 def zero_filled(features: DataFrame) -> DataFrame:
     """All sessions, undefined trends replaced by 0."""
-    return features.na.fill(0.0, list(FEATURES))
+    return fill_missing(features, FEATURES, 0.0)
 
 
 def complete(features: DataFrame) -> DataFrame:
     """Sessions whose six trends are all defined."""
-    return features.na.drop("any", subset=list(FEATURES))
+    return drop_incomplete(features, FEATURES)
 
 
 def signature(cols=FEATURES, threshold: float = SIGN_THRESHOLD) -> F.Column:
