@@ -463,8 +463,9 @@ def export_trace_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
 
 
 def incremental_clean_trace(spark: SparkSession, base_dir: str, state_dir: str | None = None,
-                            files_per_run: int = 8) -> DataFrame:
-    """The clean table kept up to date file by file, fed here in runs of export files."""
+                            runs: int = 2) -> DataFrame:
+    """The clean table kept up to date as export files land, fed here in ``runs``
+    groups of files in name order."""
     from tracelab.runtime import work_path
     from tracelab.streaming import incremental
 
@@ -472,8 +473,9 @@ def incremental_clean_trace(spark: SparkSession, base_dir: str, state_dir: str |
     state = state_dir or work_path(spark, "incremental")
     raw = t.trace_log.withColumn(incremental.UNIT, F.col("export_file"))
     files = [r[0] for r in raw.select(incremental.UNIT).distinct().orderBy(incremental.UNIT).collect()]
-    for i in range(0, len(files), files_per_run):
-        incremental.update(t, raw, state, files[i:i + files_per_run])
+    step = max(1, -(-len(files) // runs))
+    for i in range(0, len(files), step):
+        incremental.update(t, raw, state, files[i:i + step])
     table = incremental.current_table(spark, state, incremental.cleaning_schema(t))
     return table.select(*_CLEAN_OUT[:4], "EnergyHuman", "EnergyGreen", "EnergyFossil",
                         *_CLEAN_OUT[4:])

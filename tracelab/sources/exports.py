@@ -27,10 +27,6 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
-def _dynamic(spark: SparkSession):
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Land exported rows as a typed raw log partitioned by date, plus a quarantine.
 
@@ -54,9 +50,10 @@ def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     good = marked.where(F.col("__reason").isNull()).select(*RAW_LOG_SCHEMA.fieldNames())
     bad = marked.where(F.col("__reason").isNotNull()).select(
         "statement_id", "seq", F.col("__reason").alias("reason"), "export_file")
-    _dynamic(spark)
-    good.write.mode("overwrite").partitionBy("date").parquet(f"{out_dir}/raw_log")
-    bad.write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/quarantine")
+    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(f"{out_dir}/raw_log"))
+    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("reason").parquet(f"{out_dir}/quarantine"))
     raw = spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{out_dir}/raw_log").select(
         *RAW_LOG_SCHEMA.fieldNames())
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine")
@@ -72,9 +69,8 @@ def write_snapshot(clean: DataFrame, checks: DataFrame, table_dir: str, stamp: s
     failed = checks.where(~F.coalesce(F.col("passed"), F.lit(False))).limit(1).count()
     if failed:
         return False
-    _dynamic(clean.sparkSession)
     (clean.withColumn("snapshot", F.lit(stamp)).write.mode("overwrite")
-     .partitionBy("snapshot").parquet(table_dir))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(table_dir))
     return True
 
 
