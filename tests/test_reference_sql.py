@@ -12,6 +12,10 @@ CASES = [
     ("dedupe_trace_events", quality.DEDUPE_EVENTS_SQL),
     ("export_file_overlap", quality.EXPORT_FILE_OVERLAP_SQL),
     ("select_sessions", quality.SELECT_SESSIONS_SQL),
+    ("profile_trace_columns", quality.PROFILE_COLUMNS_SQL),
+    ("elapsed_time", quality.ELAPSED_TIME_SQL),
+    ("idle_gaps", quality.IDLE_GAPS_SQL),
+    ("stream_session_stats", quality.SESSION_STATS_SQL),
 ]
 
 

@@ -220,3 +220,40 @@ JOIN (SELECT session_id, list_sort(list(DISTINCT reason)) AS reasons
       FROM session_exclusions GROUP BY session_id) r
   ON t.session_id = r.session_id
 """
+
+# One grouped count per profiled column; GROUP BY keeps null as its own value.
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n "
+    f"FROM trace_log GROUP BY {c}" for c in PROFILE_COLUMNS)
+
+ELAPSED_TIME_SQL = """
+WITH t AS (
+  SELECT seq, session_id,
+         epoch(try_strptime(time_stamp, '%Y%m%dT%H:%M:%S'))::BIGINT AS secs
+  FROM trace_log WHERE session_id IS NOT NULL
+), o AS (
+  SELECT seq, session_id, secs - first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS elapsed_s
+  FROM t
+)
+SELECT seq, session_id, elapsed_s, round_even(elapsed_s / 60.0, 2) AS elapsed_min FROM o
+"""
+
+IDLE_GAPS_SQL = """
+WITH t AS (
+  SELECT seq, session_id,
+         epoch(try_strptime(time_stamp, '%Y%m%dT%H:%M:%S'))::BIGINT AS secs
+  FROM trace_log WHERE session_id IS NOT NULL
+), g AS (
+  SELECT seq, session_id, lag(seq) OVER w AS prev_seq, secs - lag(secs) OVER w AS gap_s
+  FROM t WINDOW w AS (PARTITION BY session_id ORDER BY seq)
+)
+SELECT seq, session_id, prev_seq, gap_s FROM g WHERE gap_s > 1800
+"""
+
+SESSION_STATS_SQL = """
+SELECT session_id, count(*) AS rows, count(*) FILTER (WHERE verb = 'Start') AS starts,
+       min(try_strptime(time_stamp, '%Y%m%dT%H:%M:%S')) AS first_ts,
+       max(try_strptime(time_stamp, '%Y%m%dT%H:%M:%S')) AS last_ts,
+       min(seq) AS first_seq
+FROM trace_log WHERE session_id IS NOT NULL GROUP BY session_id
+"""
