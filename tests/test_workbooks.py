@@ -1,0 +1,74 @@
+import datetime
+import os
+import zipfile
+
+from tracelab.sources import workbooks
+
+MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+
+def _cell(ref, value, shared):
+    if value is None:
+        return ""
+    if isinstance(value, (int, float)):
+        return f'<c r="{ref}"><v>{value}</v></c>'
+    if value.startswith("inline:"):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{value[7:]}</t></is></c>'
+    if value not in shared:
+        shared.append(value)
+    return f'<c r="{ref}" t="s"><v>{shared.index(value)}</v></c>'
+
+
+def write_workbook(path, rows):
+    """A minimal workbook: one sheet, shared strings, inline strings and numbers."""
+    shared = []
+    body = []
+    for i, row in enumerate(rows, start=1):
+        cells = "".join(_cell(f"{chr(65 + j)}{i}", v, shared) for j, v in enumerate(row))
+        body.append(f'<row r="{i}">{cells}</row>')
+    sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(body)}</sheetData></worksheet>'
+    strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                                      f'<sheet name="log" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}">'
+                   f'<Relationship Id="rId7" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{MAIN}">{strings}</sst>')
+
+
+HEADER = ["session_ID", "timeStamp", "DATE", "TIME", "typeName", "variable", "value", "statementId"]
+
+
+def test_column_names_follow_the_raw_log():
+    assert [workbooks.column_name(h) for h in HEADER] == [
+        "session_id", "time_stamp", "date", "time", "type_name", "variable", "value", "statement_id"]
+
+
+def test_workbooks_read_as_one_raw_log(spark, scratch):
+    # Made-up records for the test; blank cells, a blank row, a day-number date and
+    # a clock stored as a fraction of a day are the cases a real export holds.
+    write_workbook(os.path.join(scratch, "week2.xlsx"), [
+        HEADER,
+        ["s1", "20230710T10:00:05", "2023-07-10", "10:00:05", "Single", "EnergyHuman", "12", "st-3"],
+    ])
+    write_workbook(os.path.join(scratch, "week1.xlsx"), [
+        HEADER,
+        ["s1", "20230710T10:00:00", 45117, 0.4166666666666667, "String", "GameState", "inline:0#1;2#", "st-1"],
+        [None, None, None, None, None, None, None, None],
+        ["s2", "20230710T11:00:00", "2023-07-10", "11:00:00", None, None, None, "st-2"],
+    ])
+    with open(os.path.join(scratch, "notes.txt"), "w") as f:
+        f.write("not a workbook")
+    rows = {r["statement_id"]: r for r in workbooks.read_workbooks(spark, scratch).collect()}
+    assert sorted(rows) == ["st-1", "st-2", "st-3"]
+    assert [rows[s]["seq"] for s in ("st-1", "st-2", "st-3")] == [1, 2, 3]
+    assert [rows[s]["row_in_file"] for s in ("st-1", "st-2", "st-3")] == [1, 2, 1]
+    first = rows["st-1"]
+    assert first["export_file"] == "week1.xlsx"
+    assert first["date"] == datetime.date(2023, 7, 10) and first["time"] == "10:00:00"
+    assert first["value"] == "0#1;2#" and first["type_name"] == "String"
+    assert rows["st-2"]["type_name"] is None and rows["st-2"]["device"] is None
+    assert rows["st-3"]["value"] == "12"

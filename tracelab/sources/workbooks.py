@@ -1,0 +1,188 @@
+"""Landing of raw-log exports kept as spreadsheet workbooks (``.xlsx``).
+
+The app's exports were first kept as workbooks: the first sheet holds a header row
+and one record per row, blank cells meaning null.  :func:`read_workbooks` reads a
+folder of them as one raw log:
+
+* Spark lists the files and hands each workbook to a task (``binaryFile``), so a
+  folder of weekly exports is read in parallel, one file per task.
+* Inside the task the sheet is streamed out of the zip archive with
+  ``xml.etree.ElementTree.iterparse`` and emitted in batches, so a task holds one
+  compressed file and one batch of rows, never the whole sheet.
+* Header names are turned into the raw log's column names (``session_ID`` ->
+  ``session_id``, ``timeStamp`` -> ``time_stamp``, ``DATE`` -> ``date``), and the
+  text is cast to the declared schema by Spark.  Date cells stored as day numbers
+  and clock cells stored as fractions of a day are read as such.
+* ``seq`` numbers the rows of all files in (path, row) order: each row's place
+  in its file plus the row count of the files before it.  Only one row per file
+  meets in that small offset table.
+"""
+
+from __future__ import annotations
+
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree.ElementTree import iterparse
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tracelab.sources.tables import TRACE_LOG_SCHEMA
+
+# Rows per batch handed back to Spark from one workbook.
+BATCH_ROWS = 10_000
+
+_CELLS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("row_in_file", T.LongType()),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def column_name(header: str) -> str:
+    """``camelCase`` or ``UPPER`` header text as a lower-case, underscored name."""
+    text = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", header.strip())
+    return re.sub(r"[^0-9A-Za-z]+", "_", text).strip("_").lower()
+
+
+def _local(tag: str) -> str:
+    return tag.rsplit("}", 1)[-1]
+
+
+def _column_index(ref: str) -> int:
+    """0-based column of a cell reference such as ``AB12``."""
+    index = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        index = index * 26 + (ord(ch.upper()) - ord("A") + 1)
+    return index - 1
+
+
+def _first_sheet(archive: zipfile.ZipFile) -> str:
+    """Archive path of the workbook's first sheet."""
+    rel_id = None
+    with archive.open("xl/workbook.xml") as f:
+        for _, el in iterparse(f):
+            if _local(el.tag) == "sheet":
+                rel_id = next(v for k, v in el.attrib.items() if _local(k) == "id")
+                break
+    with archive.open("xl/_rels/workbook.xml.rels") as f:
+        for _, el in iterparse(f):
+            if _local(el.tag) == "Relationship" and el.get("Id") == rel_id:
+                target = el.get("Target")
+                return target.lstrip("/") if target.startswith("/") else posixpath.normpath(
+                    posixpath.join("xl", target))
+    raise ValueError("workbook has no sheet")
+
+
+def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in archive.namelist():
+        return []
+    out = []
+    with archive.open("xl/sharedStrings.xml") as f:
+        for _, el in iterparse(f):
+            if _local(el.tag) == "si":
+                out.append("".join(t.text or "" for t in el.iter() if _local(t.tag) == "t"))
+                el.clear()
+    return out
+
+
+def _cell_text(cell, shared: list[str]) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        return "".join(t.text or "" for t in cell.iter() if _local(t.tag) == "t")
+    value = next((c.text for c in cell if _local(c.tag) == "v"), None)
+    if value is None:
+        return None
+    if kind == "s":
+        return shared[int(value)]
+    if kind == "b":
+        return "TRUE" if value == "1" else "FALSE"
+    return value
+
+
+def sheet_rows(data: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as lists of cell texts (None for blank cells)."""
+    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+        shared = _shared_strings(archive)
+        with archive.open(_first_sheet(archive)) as f:
+            for _, el in iterparse(f):
+                if _local(el.tag) != "row":
+                    continue
+                row: list[str | None] = []
+                for position, cell in enumerate(c for c in el if _local(c.tag) == "c"):
+                    ref = cell.get("r")
+                    index = _column_index(ref) if ref else position
+                    row.extend([None] * (index + 1 - len(row)))
+                    text = _cell_text(cell, shared)
+                    row[index] = None if text == "" else text
+                el.clear()
+                yield row
+
+
+def _parse(batches):
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            header: list[str] | None = None
+            count = 0
+            numbers, cells = [], []
+            for row in sheet_rows(bytes(content)):
+                if header is None:
+                    header = [column_name(h) if h else "" for h in row]
+                    continue
+                if all(v is None for v in row):
+                    continue
+                count += 1
+                numbers.append(count)
+                cells.append({h: v for h, v in zip(header, row) if h and v is not None})
+                if len(numbers) == BATCH_ROWS:
+                    yield pd.DataFrame({"path": path, "row_in_file": numbers, "cells": cells})
+                    numbers, cells = [], []
+            if numbers:
+                yield pd.DataFrame({"path": path, "row_in_file": numbers, "cells": cells})
+
+
+def _typed(cells: F.Column, field: T.StructField) -> F.Column:
+    text = cells[field.name]
+    day_number = text.rlike(r"^[0-9]+(\.[0-9]+)?$")
+    if isinstance(field.dataType, T.DateType):
+        serial = F.date_add(F.lit("1899-12-30").cast("date"), F.floor(text.cast("double")).cast("int"))
+        return F.when(day_number, serial).otherwise(F.to_date(text))
+    if field.name == "time":
+        # A clock cell stored as a fraction of a day becomes HH:mm:ss text.
+        secs = F.round(text.cast("double") * 86400).cast("long")
+        clock = F.format_string("%02d:%02d:%02d", (secs / 3600).cast("long") % 24,
+                                (secs / 60).cast("long") % 60, secs % 60)
+        return F.when(day_number & (text.cast("double") < 1), clock).otherwise(text)
+    return text.try_cast(field.dataType)
+
+
+def read_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
+                   schema: T.StructType = TRACE_LOG_SCHEMA) -> DataFrame:
+    """Every workbook under ``folder`` matching ``pattern`` as one raw log.
+
+    Columns follow ``schema``; a column missing from a workbook is null, and header
+    names outside the schema are ignored.  ``export_file`` is the workbook's file
+    name, ``row_in_file`` the 1-based data row, and ``seq`` runs over all files in
+    (path, row) order.  Spark packs files into read partitions by size, so a task's
+    batch of workbooks stays near ``spark.sql.files.maxPartitionBytes``.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    rows = files.mapInPandas(_parse, _CELLS)
+    sizes = rows.groupBy("path").agg(F.max("row_in_file").alias("__rows"))
+    offsets = sizes.select("path", F.coalesce(F.sum("__rows").over(
+        Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("__offset"))
+    placed = rows.join(offsets, "path")
+    derived = {"seq": (F.col("__offset") + F.col("row_in_file")).cast("long"),
+               "export_file": F.regexp_extract("path", r"([^/]+)$", 1),
+               "row_in_file": F.col("row_in_file")}
+    return placed.select(*[derived.get(f.name, _typed(F.col("cells"), f)).alias(f.name)
+                           for f in schema.fields])
