@@ -172,6 +172,12 @@ def row_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.row_deltas(_clean(spark, base_dir))
 
 
+def session_phase_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Energy additions, removals and closing levels per session, phase and measure,
+    from the clean state rows."""
+    return sessions.phase_energy_changes(cleaning.state_rows(_clean(spark, base_dir)))
+
+
 def phase_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phase end and start times of each session's untrimmed state rows."""
     states = cleaning.state_rows(_clean(spark, base_dir))

@@ -91,6 +91,35 @@ def row_deltas(clean: DataFrame, columns: Sequence[str] = ("EnergyHuman", "Energ
         (F.col(c) - F.col(f"__prev_{c}")).alias(f"{c}_diff") for c in columns])
 
 
+def phase_energy_changes(states: DataFrame, energies: dict[str, str] | None = None,
+                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Energy additions, removals and closing level per session, phase and measure.
+
+    Consecutive state rows of a session are compared in ``seq`` order: a rise of an
+    energy counts as an addition and a fall as a removal, in the phase of the later
+    row (so the first change of phase II counts there).  A comparison with a null
+    on either side counts as neither.  ``closing`` is the energy on the phase's last
+    state row.  The previous row comes from the range-cut lookup, and the counts
+    are partial aggregates, so a very long session is not one task.
+    """
+    from tracelab.plans.cleaning import ENERGIES
+
+    energies = dict(energies or ENERGIES)
+    cols = list(energies.values())
+    rows = states.select("seq", "session_id", "phase", *cols)
+    prev = previous_row(rows, ["session_id"], "seq", cols, "__prev_", bucket_width)
+    per_measure = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(c).cast("double").alias("value"),
+                 (F.col(c) - F.col(f"__prev_{c}")).cast("double").alias("delta"))
+        for m, c in energies.items()])
+    long = prev.select("seq", "session_id", "phase", F.explode(per_measure).alias("__e")).select(
+        "seq", "session_id", "phase", "__e.*")
+    return long.groupBy("session_id", "phase", "measure").agg(
+        F.count_if(F.col("delta") > 0).alias("additions"),
+        F.count_if(F.col("delta") < 0).alias("removals"),
+        F.max_by("value", "seq").alias("closing"))
+
+
 def phase_actions(states: DataFrame) -> DataFrame:
     """Distinct elapsed seconds per session in phase I and phase II (0 if absent)."""
     return states.groupBy("session_id").agg(
