@@ -1,11 +1,15 @@
 """Landing, snapshots and CSV export of trace tables.
 
-Every writer targets a folder passed by the caller and is safe to run again: a
-rerun over the same input rewrites the same partitions instead of adding rows.
+Every writer targets a folder passed by the caller and is safe to run again
+without removing anything already there: landing appends only records it has not
+stored before, a snapshot stamp is written once, and CSV export needs a new folder.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,9 +37,9 @@ def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     A record is a ``statement_id``; where files overlap, the row with the smallest
     ``seq`` is kept (one grouped pass, no window over a whole file).  Records without
     session id or with an unreadable ``time_stamp`` go to the quarantine with a
-    reason.  Both tables are written with dynamic partition overwrite, so running the
-    job again over the same files replaces the same partitions and adds nothing.
-    Returns the two tables read back.
+    reason.  Records already landed in either table are left out and the rest is
+    appended, so running the job again over the same files adds nothing and never
+    rewrites what an earlier run stored.  Returns the two tables read back.
     """
     spark = log.sparkSession
     cols = log.columns
@@ -43,6 +47,12 @@ def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
              .agg(F.min(F.struct("seq", *[c for c in cols if c not in ("seq", "statement_id")]))
                   .alias("r"))
              .select("statement_id", "r.*"))
+    stored = [t.select("statement_id") for t in (
+        _existing(spark, f"{out_dir}/raw_log", RAW_LOG_SCHEMA),
+        _existing(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)) if t is not None]
+    if stored:
+        # Stored ids are as many as the records landed; Spark picks the join by size.
+        first = first.join(reduce(DataFrame.unionByName, stored), "statement_id", "left_anti")
     ts = stamp_to_timestamp(F.col("time_stamp"))
     reason = (F.when(F.col("session_id").isNull(), F.lit("null_session_id"))
               .when(ts.isNull(), F.lit("bad_time_stamp")))
@@ -50,27 +60,37 @@ def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     good = marked.where(F.col("__reason").isNull()).select(*RAW_LOG_SCHEMA.fieldNames())
     bad = marked.where(F.col("__reason").isNotNull()).select(
         "statement_id", "seq", F.col("__reason").alias("reason"), "export_file")
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(f"{out_dir}/raw_log"))
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reason").parquet(f"{out_dir}/quarantine"))
+    good.write.mode("append").partitionBy("date").parquet(f"{out_dir}/raw_log")
+    bad.write.mode("append").partitionBy("reason").parquet(f"{out_dir}/quarantine")
     raw = spark.read.schema(RAW_LOG_SCHEMA).parquet(f"{out_dir}/raw_log").select(
         *RAW_LOG_SCHEMA.fieldNames())
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{out_dir}/quarantine")
     return raw, quarantine
 
 
+def _existing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table stored at ``path``, or None when nothing is stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def write_snapshot(clean: DataFrame, checks: DataFrame, table_dir: str, stamp: str) -> bool:
     """Store ``clean`` under ``snapshot = stamp`` only if every check passed.
 
-    Other stamps are left untouched; writing the same stamp again replaces it, so the
-    table never holds two copies of a row.  Returns whether anything was written.
+    A stamp is written once: other stamps are left untouched, and a stamp already
+    stored is kept as it is, so the table never holds two copies of a row and a
+    rerun removes nothing.  Returns whether the stamp is stored.
     """
     failed = checks.where(~F.coalesce(F.col("passed"), F.lit(False))).limit(1).count()
     if failed:
         return False
-    (clean.withColumn("snapshot", F.lit(stamp)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(table_dir))
+    spark = clean.sparkSession
+    if _existing(spark, f"{table_dir}/snapshot={stamp}", clean.schema) is not None:
+        return True
+    (clean.withColumn("snapshot", F.lit(stamp)).write.mode("append")
+     .partitionBy("snapshot").parquet(table_dir))
     return True
 
 
@@ -96,12 +116,13 @@ def export_csv(df: DataFrame, out_dir: str) -> None:
     """Write ``df`` as comma-separated text with a header line per file.
 
     Numbers are written in their shortest decimal form, nulls as empty fields, and
-    fields holding commas, quotes or line breaks are quoted.
+    fields holding commas, quotes or line breaks are quoted.  ``out_dir`` must not
+    exist yet; nothing already on disk is replaced.
     """
     texts = df.select(*[number_text(f.name).alias(f.name)
                         if isinstance(f.dataType, (T.DoubleType, T.FloatType))
                         else F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
-    (texts.write.mode("overwrite").option("header", True).option("quoteAll", False)
+    (texts.write.mode("errorifexists").option("header", True).option("quoteAll", False)
      .option("escape", '"').option("emptyValue", '""').csv(out_dir))
 
 
