@@ -22,9 +22,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.runtime import materialize
+from tracelab.runtime import bounded_rows, materialize
 
 BLOCK_ROWS = 2048
+# Up to this many points (every one a candidate) PAM runs exactly in numpy on a
+# bounded collect; beyond it, in distributed passes.
+EXACT_ROWS = 4096
 
 
 def _q(c: str) -> str:
@@ -275,16 +278,54 @@ def nearest_two(points: DataFrame, cols: Sequence[str], medoids: np.ndarray,
     return points.select(id_col, *cols).mapInPandas(_nearest_two(cols, medoids, id_col), schema)
 
 
+def pam_medoids(d: np.ndarray, k: int, tolerance: float = 1e-10, max_swaps: int = 500) -> list[int]:
+    """PAM (BUILD, then best-improvement SWAP) medoid indices from a distance matrix."""
+    n = len(d)
+    medoids = [int(np.argmin(d.sum(axis=1)))]
+    near = d[:, medoids[0]].copy()
+    for _ in range(1, k):
+        cost = np.minimum(d, near[:, None]).sum(axis=0)
+        cost[medoids] = np.inf
+        c = int(np.argmin(cost))
+        medoids.append(c)
+        near = np.minimum(near, d[:, c])
+    rows = np.arange(n)
+    for _ in range(max_swaps):
+        dm = d[:, medoids]
+        order = np.argsort(dm, axis=1, kind="stable")
+        nearest = order[:, 0]
+        nd = dm[rows, nearest]
+        sd = dm[rows, order[:, 1]] if k > 1 else np.full(n, np.inf)
+        gain_all = np.minimum(d - nd[:, None], 0.0).sum(axis=0)
+        delta = np.repeat(gain_all[:, None], k, axis=1)
+        for m in range(k):
+            sel = nearest == m
+            if sel.any():
+                dp = d[sel]
+                ndp, sdp = nd[sel][:, None], sd[sel][:, None]
+                delta[:, m] += (np.minimum(dp, sdp) - ndp - np.minimum(dp - ndp, 0.0)).sum(axis=0)
+        delta[medoids, :] = np.inf
+        c, m = np.unravel_index(np.argmin(delta), delta.shape)
+        if delta[c, m] >= -tolerance:
+            break
+        medoids[m] = int(c)
+    return medoids
+
+
 def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
              candidates: DataFrame | None = None, max_swaps: int = 200,
              id_col: str = "session_id", block_rows: int = BLOCK_ROWS,
-             tolerance: float = 1e-10) -> tuple[DataFrame, list[str], float]:
+             tolerance: float = 1e-10, exact_rows: int = EXACT_ROWS
+             ) -> tuple[DataFrame, list[str], float]:
     """Partitioning around medoids (PAM), exact when every point is a candidate.
 
     ``candidates`` (a subset of ``points`` with the same columns) restricts the
     medoid choices; every swap is still costed over all points.  Returns the
     assignments ``(id, cluster, medoid_id, distance)`` with clusters numbered by
     ascending medoid id, the medoid ids in cluster order and the total distance.
+    Up to ``exact_rows`` points with no candidate list, the same BUILD and SWAP run
+    in numpy on the points collected in id order (ties go to the lower id, as in
+    the distributed passes); larger inputs never leave the cluster.
     """
     pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
     cands = pts if candidates is None else materialize(
@@ -292,6 +333,18 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     n, m = pts.count(), cands.count()
     if m < k:
         raise ValueError(f"k-medoids needs at least k={k} candidates, got {m}")
+    coords = {}
+    if candidates is None and n <= exact_rows:
+        rows = bounded_rows(pts.orderBy(id_col), exact_rows, "points for exact PAM")
+        ids = [r[id_col] for r in rows]
+        x = np.array([[r[c] for c in cols] for r in rows], dtype=float)
+        d2 = np.zeros((len(x), len(x)))
+        for j in range(x.shape[1]):
+            d2 += (x[:, j, None] - x[None, :, j]) ** 2
+        d = np.sqrt(d2)
+        medoids = [ids[i] for i in pam_medoids(d, k, tolerance)]
+        coords = {ids[i]: x[i] for i in range(len(ids)) if ids[i] in medoids}
+        return _assign_medoids(pts, cols, sorted(medoids), coords, id_col)
     b_side = prefixed(cands, "b_", [id_col, *cols])
 
     def priced_pairs(near: DataFrame | None) -> DataFrame:
@@ -303,8 +356,6 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
         extra = ["nm", "nd", "sd"] if near is not None else []
         return pairs.selectExpr(f"`b_{id_col}` AS cand", *extra, f"{pair_distance_sql(cols)} AS d")
 
-    coords = {}
-
     def coord(ident: str) -> np.ndarray:
         if ident not in coords:
             row = cands.where(F.col(id_col) == F.lit(ident)).select(*cols).first()
@@ -348,7 +399,15 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
         medoids[best["slot"]] = best["cand"]
 
     medoids = sorted(medoids)
-    mc = np.array([coord(x) for x in medoids])
+    for x in medoids:
+        coord(x)
+    return _assign_medoids(pts, cols, medoids, coords, id_col)
+
+
+def _assign_medoids(pts: DataFrame, cols: Sequence[str], medoids: list[str],
+                    coords: dict, id_col: str) -> tuple[DataFrame, list[str], float]:
+    """Assignments to the medoids (in id order), the medoids and the total distance."""
+    mc = np.array([coords[x] for x in medoids])
     assigned = assign_nearest(pts, cols, mc, id_col)
     ids = F.array(*[F.lit(x) for x in medoids])
     assigned = assigned.select(id_col, "cluster", F.get(ids, F.col("cluster") - 1).alias("medoid_id"),
