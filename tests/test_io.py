@@ -105,3 +105,34 @@ def test_stream_restart_gives_batch_result(spark, scratch):
                                          os.path.join(scratch, "stats"), os.path.join(scratch, "ck"))
     assert {r["session_id"]: (r["rows"], r["starts"]) for r in stats.collect()} == {
         "a": (10, 1), "b": (4, 1)}
+
+
+def test_incremental_rewrites_only_touched_months(spark, sf001, scratch):
+    t = TraceTables.load(spark, sf001)
+    raw = t.trace_log.withColumn(incremental.UNIT, F.col("export_file"))
+    files = sorted(r[0] for r in raw.select(incremental.UNIT).distinct().collect())
+    state = os.path.join(scratch, "inc-months")
+
+    def parts():
+        head = incremental._head(spark, state)
+        return {r[incremental.PART]: r["run"]
+                for r in incremental._manifest(spark, state, head).collect()}
+
+    incremental.update(t, raw, state, files[:-1])
+    before = parts()
+    incremental.update(t, raw, state, files[-1:])
+    after = parts()
+    last = raw.where(F.col(incremental.UNIT) == files[-1])
+    touched = {r[0] for r in cleaning.repair_sessions(last, t.session_repairs)
+               .select("session_id").distinct().collect()}
+    starts = (cleaning.repair_sessions(t.trace_log, t.session_repairs)
+              .where(F.col("session_id").isin(list(touched))).groupBy("session_id")
+              .agg(F.date_format(F.min("date"), "yyyy-MM").alias("m")))
+    months = {r["m"] for r in starts.collect()}
+    rewritten = {m for m, run in after.items() if before.get(m) != run}
+    assert rewritten and rewritten <= months
+    assert {m: before[m] for m in before if m not in months} == {
+        m: after[m] for m in after if m not in months}
+    expected = cleaning.clean_trace(t)
+    table = incremental.current_table(spark, state, expected.schema)
+    assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
