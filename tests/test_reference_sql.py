@@ -16,6 +16,7 @@ CASES = [
     ("elapsed_time", quality.ELAPSED_TIME_SQL),
     ("idle_gaps", quality.IDLE_GAPS_SQL),
     ("stream_session_stats", quality.SESSION_STATS_SQL),
+    ("value_parse_rejects", quality.VALUE_PARSE_REJECTS_SQL),
 ]
 
 

@@ -257,3 +257,13 @@ SELECT session_id, count(*) AS rows, count(*) FILTER (WHERE verb = 'Start') AS s
        min(seq) AS first_seq
 FROM trace_log WHERE session_id IS NOT NULL GROUP BY session_id
 """
+
+VALUE_PARSE_REJECTS_SQL = """
+SELECT variable, value, count(*) AS n, count(DISTINCT session_id) AS sessions
+FROM trace_log
+WHERE type_name = 'Single'
+  AND NOT coalesce(
+        regexp_full_match(trim(value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(TRY_CAST(trim(value) AS DOUBLE)), false)
+GROUP BY variable, value
+"""
