@@ -69,6 +69,15 @@ def test_ingest_is_idempotent_and_quarantines(spark, scratch):
     assert first[0] + first[1] == distinct
     assert {r["reason"] for r in quarantine2.collect()} == {"null_session_id", "bad_time_stamp"}
     assert raw2.where("seq >= 100").count() == 0
+    # A later file with one new record (made up here) appends only that record;
+    # what the earlier runs stored stays as it is.
+    landed = sorted(os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".parquet"))
+    later = log.unionByName(variant(6, 300, statement_id="st-later"))
+    raw3, quarantine3 = exports.ingest_exports(later, out)
+    assert (raw3.count(), quarantine3.count()) == (first[0] + 1, first[1])
+    assert raw3.where("statement_id = 'st-later'").count() == 1
+    kept = sorted(os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".parquet"))
+    assert set(landed) <= set(kept)
 
 
 def test_incremental_matches_batch_in_any_order(spark, sf001, scratch):
