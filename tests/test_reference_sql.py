@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tracelab.plans import jobs, quality
+from tracelab.plans import jobs, quality, sessions
 
 CASES = [
     ("session_sizes", quality.SESSION_SIZES_SQL),
@@ -17,6 +17,10 @@ CASES = [
     ("idle_gaps", quality.IDLE_GAPS_SQL),
     ("stream_session_stats", quality.SESSION_STATS_SQL),
     ("value_parse_rejects", quality.VALUE_PARSE_REJECTS_SQL),
+    ("session_durations", sessions.SESSION_DURATIONS_SQL),
+    ("long_sessions", sessions.LONG_SESSIONS_SQL),
+    ("rank_sessions", sessions.RANK_SESSIONS_SQL),
+    ("mean_session_duration", sessions.MEAN_SESSION_DURATION_SQL),
 ]
 
 
@@ -29,7 +33,7 @@ def test_job_matches_reference_sql(spark, data_dir, name, sql):
     for scale in ("sf0.01", "odd"):
         base = f"{data_dir}/{scale}"
         con = duckdb.connect()
-        for table in ("trace_log", "session_exclusions"):
+        for table in ("trace_log", "session_exclusions", "session_repairs"):
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
         want = con.execute(sql).fetchall()
         got = getattr(jobs, name)(spark, base)

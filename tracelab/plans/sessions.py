@@ -146,3 +146,49 @@ def direction_counts(features: DataFrame, phases=("I", "II"),
     return long.groupBy("phase", "measure").agg(
         F.count_if(F.col("rho") > 0).alias("rising"), F.count_if(F.col("rho") < 0).alias("falling"),
         F.count_if(F.col("rho") == 0).alias("flat"), F.count_if(F.col("rho").isNull()).alias("undefined"))
+
+# Duration and row count per clean session, stated directly on the raw tables:
+# repaired session ids, kept kinds (state rows and events), listed sessions
+# excluded, and seconds from the session's first kept row in seq order.
+SESSION_DURATIONS_SQL = """
+WITH log AS (
+  SELECT t.seq,
+         CASE WHEN r.session_id IS NOT NULL
+                   AND coalesce(regexp_matches(t.time_stamp, r.time_pattern), false)
+              THEN r.new_session_id ELSE t.session_id END AS session_id,
+         (t.type_name = 'String' OR t.type_name IS NULL) AS kept,
+         CASE WHEN regexp_full_match(t.time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+              THEN (t.date - DATE '1970-01-01') * 86400
+                   + CAST(substr(t.time, 1, 2) AS BIGINT) * 3600
+                   + CAST(substr(t.time, 4, 2) AS BIGINT) * 60
+                   + CAST(substr(t.time, 7, 2) AS BIGINT) END AS secs
+  FROM trace_log t LEFT JOIN session_repairs r ON t.session_id = r.session_id
+), actions AS (
+  SELECT session_id, secs,
+         first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS origin
+  FROM log WHERE kept AND session_id IS NOT NULL
+)
+SELECT session_id, max(secs - origin) AS duration_s, count(*) AS rows
+FROM actions
+WHERE session_id NOT IN (SELECT session_id FROM session_exclusions)
+GROUP BY session_id
+"""
+
+# Sessions playing longer than 4000 seconds.
+LONG_SESSIONS_SQL = f"""
+SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
+"""
+
+# Longest first, ties by ascending session id, numbered without gaps.
+RANK_SESSIONS_SQL = f"""
+SELECT session_id, duration_s,
+       row_number() OVER (ORDER BY duration_s DESC, session_id ASC) AS position
+FROM ({SESSION_DURATIONS_SQL})
+"""
+
+# Mean duration in seconds and minutes, each rounded half to even at 2 places.
+MEAN_SESSION_DURATION_SQL = f"""
+SELECT count(*) AS sessions, round_even(avg(duration_s), 2) AS mean_s,
+       round_even(avg(duration_s) / 60, 2) AS mean_min
+FROM ({SESSION_DURATIONS_SQL})
+"""
