@@ -21,6 +21,8 @@ CASES = [
     ("long_sessions", sessions.LONG_SESSIONS_SQL),
     ("rank_sessions", sessions.RANK_SESSIONS_SQL),
     ("mean_session_duration", sessions.MEAN_SESSION_DURATION_SQL),
+    ("duration_by_device", sessions.DURATION_BY_DEVICE_SQL),
+    ("top_values", sessions.TOP_ELAPSED_SQL),
 ]
 
 

@@ -147,12 +147,12 @@ def direction_counts(features: DataFrame, phases=("I", "II"),
         F.count_if(F.col("rho") > 0).alias("rising"), F.count_if(F.col("rho") < 0).alias("falling"),
         F.count_if(F.col("rho") == 0).alias("flat"), F.count_if(F.col("rho").isNull()).alias("undefined"))
 
-# Duration and row count per clean session, stated directly on the raw tables:
+# The clean table's rows as far as timing goes, stated directly on the raw tables:
 # repaired session ids, kept kinds (state rows and events), listed sessions
-# excluded, and seconds from the session's first kept row in seq order.
-SESSION_DURATIONS_SQL = """
+# excluded, and each row's seconds from its session's first kept row in seq order.
+KEPT_ROWS_SQL = """
 WITH log AS (
-  SELECT t.seq,
+  SELECT t.seq, t.device,
          CASE WHEN r.session_id IS NOT NULL
                    AND coalesce(regexp_matches(t.time_stamp, r.time_pattern), false)
               THEN r.new_session_id ELSE t.session_id END AS session_id,
@@ -164,14 +164,31 @@ WITH log AS (
                    + CAST(substr(t.time, 7, 2) AS BIGINT) END AS secs
   FROM trace_log t LEFT JOIN session_repairs r ON t.session_id = r.session_id
 ), actions AS (
-  SELECT session_id, secs,
-         first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS origin
+  SELECT session_id, seq, device,
+         secs - first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS elapsed_s
   FROM log WHERE kept AND session_id IS NOT NULL
 )
-SELECT session_id, max(secs - origin) AS duration_s, count(*) AS rows
-FROM actions
+SELECT * FROM actions
 WHERE session_id NOT IN (SELECT session_id FROM session_exclusions)
-GROUP BY session_id
+"""
+
+# Duration (largest elapsed second) and row count per clean session.
+SESSION_DURATIONS_SQL = f"""
+SELECT session_id, max(elapsed_s) AS duration_s, count(*) AS rows
+FROM ({KEPT_ROWS_SQL}) GROUP BY session_id
+"""
+
+# Each (session, device) pair of the clean rows with the session's full duration.
+DURATION_BY_DEVICE_SQL = f"""
+SELECT DISTINCT k.session_id, k.device, d.duration_s
+FROM ({KEPT_ROWS_SQL}) k JOIN ({SESSION_DURATIONS_SQL}) d ON k.session_id = d.session_id
+"""
+
+# The six largest elapsed seconds with their row counts and smallest session id.
+TOP_ELAPSED_SQL = f"""
+SELECT elapsed_s AS value, count(*) AS count, min(session_id) AS session_id
+FROM ({KEPT_ROWS_SQL}) WHERE elapsed_s IS NOT NULL
+GROUP BY elapsed_s ORDER BY value DESC LIMIT 6
 """
 
 # Sessions playing longer than 4000 seconds.
