@@ -23,6 +23,8 @@ CASES = [
     ("mean_session_duration", sessions.MEAN_SESSION_DURATION_SQL),
     ("duration_by_device", sessions.DURATION_BY_DEVICE_SQL),
     ("top_values", sessions.TOP_ELAPSED_SQL),
+    ("phase_actions", sessions.PHASE_ACTIONS_SQL),
+    ("phase_bounds", sessions.PHASE_BOUNDS_SQL),
 ]
 
 

@@ -152,26 +152,53 @@ def direction_counts(features: DataFrame, phases=("I", "II"),
 # excluded, and each row's seconds from its session's first kept row in seq order.
 KEPT_ROWS_SQL = """
 WITH log AS (
-  SELECT t.seq, t.device,
+  SELECT t.seq, t.device, t.type_name,
          CASE WHEN r.session_id IS NOT NULL
                    AND coalesce(regexp_matches(t.time_stamp, r.time_pattern), false)
               THEN r.new_session_id ELSE t.session_id END AS session_id,
          (t.type_name = 'String' OR t.type_name IS NULL) AS kept,
+         CASE WHEN t.variable = 'GameState' THEN split_part(t.value, '#', 1) END AS phase_raw,
          CASE WHEN regexp_full_match(t.time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
               THEN (t.date - DATE '1970-01-01') * 86400
                    + CAST(substr(t.time, 1, 2) AS BIGINT) * 3600
                    + CAST(substr(t.time, 4, 2) AS BIGINT) * 60
                    + CAST(substr(t.time, 7, 2) AS BIGINT) END AS secs
   FROM trace_log t LEFT JOIN session_repairs r ON t.session_id = r.session_id
+), carried AS (
+  SELECT *, coalesce(
+           last_value(phase_raw IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           first_value(phase_raw IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY seq
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS phase_text
+  FROM log
 ), actions AS (
-  SELECT session_id, seq, device,
+  SELECT session_id, seq, device, type_name,
+         CASE phase_text WHEN '0' THEN 'I' WHEN '1' THEN 'II' ELSE phase_text END AS phase,
          secs - first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS elapsed_s
-  FROM log WHERE kept AND session_id IS NOT NULL
+  FROM carried WHERE kept AND session_id IS NOT NULL
 )
-SELECT * FROM actions
+SELECT *, round_even(elapsed_s / 60.0, 2) AS elapsed_min FROM actions
 WHERE session_id NOT IN (SELECT session_id FROM session_exclusions)
 """
 
+# Distinct action seconds of each session's state rows in phase I and phase II.
+PHASE_ACTIONS_SQL = f"""
+SELECT session_id,
+       count(DISTINCT CASE WHEN phase = 'I' THEN elapsed_s END) AS actions_i,
+       count(DISTINCT CASE WHEN phase = 'II' THEN elapsed_s END) AS actions_ii
+FROM ({KEPT_ROWS_SQL}) WHERE type_name = 'String' GROUP BY session_id
+"""
+
+# Minutes at which each session's phases end and begin, by seq order of state rows.
+PHASE_BOUNDS_SQL = f"""
+SELECT session_id,
+       arg_max_null(elapsed_min, seq) FILTER (WHERE phase = 'I') AS phase_i_end,
+       arg_min_null(elapsed_min, seq) FILTER (WHERE phase = 'II') AS phase_ii_start,
+       arg_max_null(elapsed_min, seq) FILTER (WHERE phase = 'II') AS phase_ii_end,
+       arg_max_null(elapsed_min, seq) AS last_min
+FROM ({KEPT_ROWS_SQL}) WHERE type_name = 'String' GROUP BY session_id
+"""
+
 # Duration (largest elapsed second) and row count per clean session.
 SESSION_DURATIONS_SQL = f"""
 SELECT session_id, max(elapsed_s) AS duration_s, count(*) AS rows
