@@ -25,6 +25,9 @@ CASES = [
     ("top_values", sessions.TOP_ELAPSED_SQL),
     ("phase_actions", sessions.PHASE_ACTIONS_SQL),
     ("phase_bounds", sessions.PHASE_BOUNDS_SQL),
+    ("session_slice", sessions.SESSION_SLICE_SQL),
+    ("row_deltas", sessions.ROW_DELTAS_SQL),
+    ("trim_to_first_activity", sessions.TRIM_TO_FIRST_ACTIVITY_SQL),
 ]
 
 

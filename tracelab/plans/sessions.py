@@ -158,6 +158,9 @@ WITH log AS (
               THEN r.new_session_id ELSE t.session_id END AS session_id,
          (t.type_name = 'String' OR t.type_name IS NULL) AS kept,
          CASE WHEN t.variable = 'GameState' THEN split_part(t.value, '#', 1) END AS phase_raw,
+         CASE WHEN t.variable = 'EnergyHuman' AND t.type_name = 'Single' THEN t.value END AS h_raw,
+         CASE WHEN t.variable = 'EnergyGreen' AND t.type_name = 'Single' THEN t.value END AS g_raw,
+         CASE WHEN t.variable = 'EnergyFossil' AND t.type_name = 'Single' THEN t.value END AS f_raw,
          CASE WHEN regexp_full_match(t.time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
               THEN (t.date - DATE '1970-01-01') * 86400
                    + CAST(substr(t.time, 1, 2) AS BIGINT) * 3600
@@ -169,11 +172,20 @@ WITH log AS (
            last_value(phase_raw IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY seq
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
            first_value(phase_raw IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY seq
-             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS phase_text
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS phase_text,
+         coalesce(last_value(h_raw IGNORE NULLS) OVER down, first_value(h_raw IGNORE NULLS) OVER whole) AS h_text,
+         coalesce(last_value(g_raw IGNORE NULLS) OVER down, first_value(g_raw IGNORE NULLS) OVER whole) AS g_text,
+         coalesce(last_value(f_raw IGNORE NULLS) OVER down, first_value(f_raw IGNORE NULLS) OVER whole) AS f_text
   FROM log
+  WINDOW down AS (PARTITION BY session_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         whole AS (PARTITION BY session_id ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ), actions AS (
   SELECT session_id, seq, device, type_name,
          CASE phase_text WHEN '0' THEN 'I' WHEN '1' THEN 'II' ELSE phase_text END AS phase,
+         CASE WHEN regexp_full_match(trim(h_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(trim(h_text) AS DOUBLE)) THEN TRY_CAST(trim(h_text) AS DOUBLE) END AS EnergyHuman,
+         CASE WHEN regexp_full_match(trim(g_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(trim(g_text) AS DOUBLE)) THEN TRY_CAST(trim(g_text) AS DOUBLE) END AS EnergyGreen,
+         CASE WHEN regexp_full_match(trim(f_text), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(TRY_CAST(trim(f_text) AS DOUBLE)) THEN TRY_CAST(trim(f_text) AS DOUBLE) END AS EnergyFossil,
          secs - first_value(secs) OVER (PARTITION BY session_id ORDER BY seq) AS elapsed_s
   FROM carried WHERE kept AND session_id IS NOT NULL
 )
@@ -218,6 +230,44 @@ FROM ({KEPT_ROWS_SQL}) WHERE elapsed_s IS NOT NULL
 GROUP BY elapsed_s ORDER BY value DESC LIMIT 6
 """
 
+# The first five clean rows of each session in seq order.
+SESSION_SLICE_SQL = f"""
+SELECT seq, session_id, elapsed_s, position FROM (
+  SELECT seq, session_id, elapsed_s,
+         row_number() OVER (PARTITION BY session_id ORDER BY seq) AS position
+  FROM ({KEPT_ROWS_SQL}))
+WHERE position <= 5
+"""
+
+# Change of each carried energy and of elapsed seconds from the previous clean row.
+ROW_DELTAS_SQL = f"""
+SELECT seq, session_id,
+       EnergyHuman - lag(EnergyHuman) OVER w AS EnergyHuman_diff,
+       EnergyGreen - lag(EnergyGreen) OVER w AS EnergyGreen_diff,
+       EnergyFossil - lag(EnergyFossil) OVER w AS EnergyFossil_diff,
+       elapsed_s - lag(elapsed_s) OVER w AS elapsed_s_diff
+FROM ({KEPT_ROWS_SQL})
+WINDOW w AS (PARTITION BY session_id ORDER BY seq)
+"""
+
+# State rows from each session's first non-zero energy on, with rebased minutes.
+TRIM_TO_FIRST_ACTIVITY_SQL = f"""
+WITH states AS (SELECT * FROM ({KEPT_ROWS_SQL}) WHERE type_name = 'String'),
+trigger AS (
+  SELECT session_id, arg_min_null(elapsed_s, seq) AS trigger_s FROM states
+  WHERE coalesce(EnergyHuman <> 0, false) OR coalesce(EnergyGreen <> 0, false)
+        OR coalesce(EnergyFossil <> 0, false)
+  GROUP BY session_id
+), kept AS (
+  SELECT s.* FROM states s JOIN trigger t ON s.session_id = t.session_id
+  WHERE s.elapsed_s >= t.trigger_s
+), first AS (
+  SELECT session_id, arg_min_null(elapsed_min, seq) AS first_min FROM kept GROUP BY session_id
+)
+SELECT k.seq, k.session_id, k.elapsed_s, round_even(k.elapsed_min - f.first_min, 2) AS t_min
+FROM kept k JOIN first f ON k.session_id = f.session_id
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
