@@ -28,6 +28,8 @@ CASES = [
     ("session_slice", sessions.SESSION_SLICE_SQL),
     ("row_deltas", sessions.ROW_DELTAS_SQL),
     ("trim_to_first_activity", sessions.TRIM_TO_FIRST_ACTIVITY_SQL),
+    ("scale_energy_proportions", sessions.SCALE_ENERGY_SQL),
+    ("average_rank", sessions.AVERAGE_RANK_SQL),
 ]
 
 

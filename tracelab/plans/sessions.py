@@ -268,6 +268,32 @@ SELECT k.seq, k.session_id, k.elapsed_s, round_even(k.elapsed_min - f.first_min,
 FROM kept k JOIN first f ON k.session_id = f.session_id
 """
 
+# Each carried energy over its table-wide maximum, half to even at 2 places.
+SCALE_ENERGY_SQL = f"""
+SELECT seq,
+       CASE WHEN max(EnergyHuman) OVER () <> 0
+            THEN round_even(EnergyHuman / max(EnergyHuman) OVER (), 2) + 0.0 END AS prop_human,
+       CASE WHEN max(EnergyGreen) OVER () <> 0
+            THEN round_even(EnergyGreen / max(EnergyGreen) OVER (), 2) + 0.0 END AS prop_green,
+       CASE WHEN max(EnergyFossil) OVER () <> 0
+            THEN round_even(EnergyFossil / max(EnergyFossil) OVER (), 2) + 0.0 END AS prop_fossil
+FROM ({KEPT_ROWS_SQL})
+"""
+
+# Mean rank of the fossil share within session and phase over state rows.
+AVERAGE_RANK_SQL = f"""
+WITH shares AS (
+  SELECT seq, session_id, phase, type_name,
+         CASE WHEN max(EnergyFossil) OVER () <> 0
+            THEN round_even(EnergyFossil / max(EnergyFossil) OVER (), 2) + 0.0 END AS prop_fossil
+  FROM ({KEPT_ROWS_SQL})
+)
+SELECT seq, session_id, phase, prop_fossil,
+       rank() OVER (PARTITION BY session_id, phase ORDER BY prop_fossil)
+       + (count(*) OVER (PARTITION BY session_id, phase, prop_fossil) - 1) / 2.0 AS rank
+FROM shares WHERE type_name = 'String' AND prop_fossil IS NOT NULL
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
