@@ -30,6 +30,7 @@ CASES = [
     ("trim_to_first_activity", sessions.TRIM_TO_FIRST_ACTIVITY_SQL),
     ("scale_energy_proportions", sessions.SCALE_ENERGY_SQL),
     ("average_rank", sessions.AVERAGE_RANK_SQL),
+    ("session_timelines", sessions.SESSION_TIMELINES_SQL),
 ]
 
 

@@ -294,6 +294,51 @@ SELECT seq, session_id, phase, prop_fossil,
 FROM shares WHERE type_name = 'String' AND prop_fossil IS NOT NULL
 """
 
+# Trimmed, rebased share series of state rows, one row per measure, with the phase
+# markers and distinct action minutes of the trimmed rows.
+SESSION_TIMELINES_SQL = f"""
+WITH base AS (
+  SELECT *,
+         CASE WHEN max(EnergyHuman) OVER () <> 0
+            THEN round_even(EnergyHuman / max(EnergyHuman) OVER (), 2) + 0.0 END AS prop_human,
+         CASE WHEN max(EnergyGreen) OVER () <> 0
+            THEN round_even(EnergyGreen / max(EnergyGreen) OVER (), 2) + 0.0 END AS prop_green,
+         CASE WHEN max(EnergyFossil) OVER () <> 0
+            THEN round_even(EnergyFossil / max(EnergyFossil) OVER (), 2) + 0.0 END AS prop_fossil
+  FROM ({KEPT_ROWS_SQL})
+), states AS (SELECT * FROM base WHERE type_name = 'String'),
+trigger AS (
+  SELECT session_id, arg_min_null(elapsed_s, seq) AS trigger_s FROM states
+  WHERE coalesce(EnergyHuman <> 0, false) OR coalesce(EnergyGreen <> 0, false)
+        OR coalesce(EnergyFossil <> 0, false)
+  GROUP BY session_id
+), kept AS (
+  SELECT s.* FROM states s JOIN trigger t ON s.session_id = t.session_id
+  WHERE s.elapsed_s >= t.trigger_s
+), first AS (
+  SELECT session_id, arg_min_null(elapsed_min, seq) AS first_min FROM kept GROUP BY session_id
+), trimmed AS (
+  SELECT k.*, round_even(k.elapsed_min - f.first_min, 2) AS t_min
+  FROM kept k JOIN first f ON k.session_id = f.session_id
+), markers AS (
+  SELECT session_id,
+         arg_max_null(t_min, seq) FILTER (WHERE phase = 'I') AS phase_i_end,
+         arg_min_null(t_min, seq) FILTER (WHERE phase = 'II') AS phase_ii_start,
+         arg_max_null(t_min, seq) FILTER (WHERE phase = 'II') AS phase_ii_end,
+         count(DISTINCT CASE WHEN phase = 'I' THEN t_min END) AS actions_i,
+         count(DISTINCT CASE WHEN phase = 'II' THEN t_min END) AS actions_ii
+  FROM trimmed GROUP BY session_id
+), series AS (
+  SELECT session_id, seq, t_min, phase,
+         unnest(['human', 'green', 'fossil']) AS measure,
+         unnest([prop_human, prop_green, prop_fossil]) AS value
+  FROM trimmed
+)
+SELECT s.session_id, s.seq, s.t_min, s.phase, s.measure, s.value, m.phase_i_end,
+       m.phase_ii_start, m.phase_ii_end, m.actions_i, m.actions_ii
+FROM series s JOIN markers m ON s.session_id = m.session_id
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
