@@ -31,6 +31,8 @@ CASES = [
     ("scale_energy_proportions", sessions.SCALE_ENERGY_SQL),
     ("average_rank", sessions.AVERAGE_RANK_SQL),
     ("session_timelines", sessions.SESSION_TIMELINES_SQL),
+    ("grouped_spearman", sessions.GROUPED_SPEARMAN_SQL),
+    ("trend_features", sessions.TREND_FEATURES_SQL),
 ]
 
 

@@ -339,6 +339,56 @@ SELECT s.session_id, s.seq, s.t_min, s.phase, s.measure, s.value, m.phase_i_end,
 FROM series s JOIN markers m ON s.session_id = m.session_id
 """
 
+# Spearman's rho of each energy share against elapsed seconds per session and phase:
+# the Pearson correlation of average ranks over complete pairs, half to even at 3
+# places; null with fewer than two pairs or a constant side.
+GROUPED_SPEARMAN_SQL = f"""
+WITH base AS (
+  SELECT session_id, phase, elapsed_s, type_name,
+         CASE WHEN max(EnergyHuman) OVER () <> 0
+            THEN round_even(EnergyHuman / max(EnergyHuman) OVER (), 2) + 0.0 END AS human,
+         CASE WHEN max(EnergyGreen) OVER () <> 0
+            THEN round_even(EnergyGreen / max(EnergyGreen) OVER (), 2) + 0.0 END AS green,
+         CASE WHEN max(EnergyFossil) OVER () <> 0
+            THEN round_even(EnergyFossil / max(EnergyFossil) OVER (), 2) + 0.0 END AS fossil
+  FROM ({KEPT_ROWS_SQL})
+), long AS (
+  SELECT session_id, phase, elapsed_s AS x,
+         unnest(['fossil', 'green', 'human']) AS measure,
+         unnest([fossil, green, human]) AS y
+  FROM base WHERE type_name = 'String'
+), pairs AS (
+  SELECT * FROM long WHERE x IS NOT NULL AND y IS NOT NULL
+), ranked AS (
+  SELECT session_id, phase, measure,
+         rank() OVER (PARTITION BY session_id, phase, measure ORDER BY x)
+           + (count(*) OVER (PARTITION BY session_id, phase, measure, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY session_id, phase, measure ORDER BY y)
+           + (count(*) OVER (PARTITION BY session_id, phase, measure, y) - 1) / 2.0 AS ry
+  FROM pairs
+), sums AS (
+  SELECT session_id, phase, measure, count(*) AS pairs,
+         corr(rx, ry) AS r, var_pop(rx) AS vx, var_pop(ry) AS vy
+  FROM ranked GROUP BY session_id, phase, measure
+), groups AS (SELECT DISTINCT session_id, phase, measure FROM long)
+SELECT g.session_id, g.phase, g.measure, coalesce(s.pairs, 0) AS pairs,
+       CASE WHEN s.pairs >= 2 AND s.vx > 0 AND s.vy > 0 THEN round_even(s.r, 3) END AS rho
+FROM groups g LEFT JOIN sums s
+  ON g.session_id = s.session_id AND g.phase IS NOT DISTINCT FROM s.phase AND g.measure = s.measure
+"""
+
+# The six trends per session: fossil, green, human in phase I, then phase II.
+TREND_FEATURES_SQL = f"""
+SELECT session_id,
+       max(rho) FILTER (WHERE measure = 'fossil' AND phase = 'I') AS fossil_I,
+       max(rho) FILTER (WHERE measure = 'green' AND phase = 'I') AS green_I,
+       max(rho) FILTER (WHERE measure = 'human' AND phase = 'I') AS human_I,
+       max(rho) FILTER (WHERE measure = 'fossil' AND phase = 'II') AS fossil_II,
+       max(rho) FILTER (WHERE measure = 'green' AND phase = 'II') AS green_II,
+       max(rho) FILTER (WHERE measure = 'human' AND phase = 'II') AS human_II
+FROM ({GROUPED_SPEARMAN_SQL}) GROUP BY session_id
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
