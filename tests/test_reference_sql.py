@@ -33,6 +33,7 @@ CASES = [
     ("session_timelines", sessions.SESSION_TIMELINES_SQL),
     ("grouped_spearman", sessions.GROUPED_SPEARMAN_SQL),
     ("trend_features", sessions.TREND_FEATURES_SQL),
+    ("trend_direction_counts", sessions.TREND_DIRECTION_SQL),
 ]
 
 

@@ -147,9 +147,12 @@ def direction_counts(features: DataFrame, phases=("I", "II"),
         F.count_if(F.col("rho") > 0).alias("rising"), F.count_if(F.col("rho") < 0).alias("falling"),
         F.count_if(F.col("rho") == 0).alias("flat"), F.count_if(F.col("rho").isNull()).alias("undefined"))
 
-# The clean table's rows as far as timing goes, stated directly on the raw tables:
-# repaired session ids, kept kinds (state rows and events), listed sessions
-# excluded, and each row's seconds from its session's first kept row in seq order.
+
+# The clean table's rows as the timing, phase and energy queries need them, stated
+# directly on the raw tables: repaired session ids, kept kinds (state rows and
+# events), listed sessions excluded, the phase and three energies carried down and
+# then up within the session, and each row's seconds from its session's first kept
+# row in seq order.
 KEPT_ROWS_SQL = """
 WITH log AS (
   SELECT t.seq, t.device, t.type_name,
@@ -389,6 +392,20 @@ SELECT session_id,
 FROM ({GROUPED_SPEARMAN_SQL}) GROUP BY session_id
 """
 
+# Sessions with a rising, falling, flat or undefined trend per phase and measure.
+TREND_DIRECTION_SQL = f"""
+WITH long AS (
+  SELECT unnest(['I', 'I', 'I', 'II', 'II', 'II']) AS phase,
+         unnest(['fossil', 'green', 'human', 'fossil', 'green', 'human']) AS measure,
+         unnest([fossil_I, green_I, human_I, fossil_II, green_II, human_II]) AS rho
+  FROM ({TREND_FEATURES_SQL})
+)
+SELECT phase, measure, count(*) FILTER (WHERE rho > 0) AS rising,
+       count(*) FILTER (WHERE rho < 0) AS falling, count(*) FILTER (WHERE rho = 0) AS flat,
+       count(*) FILTER (WHERE rho IS NULL) AS undefined
+FROM long GROUP BY phase, measure
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
