@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from tracelab.plans import jobs, quality, sessions
+from tracelab.plans import cleaning, jobs, quality, sessions
 
 CASES = [
     ("session_sizes", quality.SESSION_SIZES_SQL),
@@ -34,6 +34,7 @@ CASES = [
     ("grouped_spearman", sessions.GROUPED_SPEARMAN_SQL),
     ("trend_features", sessions.TREND_FEATURES_SQL),
     ("trend_direction_counts", sessions.TREND_DIRECTION_SQL),
+    ("spread_variables", cleaning.SPREAD_VARIABLES_SQL),
 ]
 
 

@@ -207,3 +207,38 @@ def spread_variables(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -
     filled = carry_fill(staged, ["session_id"], "seq", list(VARIABLES), None, bucket_width)
     return filled.select("seq", "session_id", "game_state",
                          *[to_number(v).alias(v) for v in VARIABLES])
+
+
+
+def _spread_variables_sql() -> str:
+    number = ("CASE WHEN regexp_full_match(trim({t}), "
+              "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+              "AND isfinite(TRY_CAST(trim({t}) AS DOUBLE)) THEN TRY_CAST(trim({t}) AS DOUBLE) END")
+    raw = ",\n         ".join(f"CASE WHEN variable = '{v}' THEN value END AS {v}_raw" for v in VARIABLES)
+    carried = ",\n         ".join(
+        f"coalesce(last_value({v}_raw IGNORE NULLS) OVER down, "
+        f"first_value({v}_raw IGNORE NULLS) OVER whole) AS {v}_text" for v in VARIABLES)
+    typed = ",\n       ".join(f"{number.format(t=v + '_text')} AS {v}" for v in VARIABLES)
+    return f"""
+WITH staged AS (
+  SELECT seq, session_id, CASE WHEN variable = 'GameState' THEN value END AS game_state,
+         {raw}
+  FROM trace_log WHERE session_id IS NOT NULL
+), carried AS (
+  SELECT seq, session_id, game_state,
+         {carried}
+  FROM staged
+  WINDOW down AS (PARTITION BY session_id ORDER BY seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         whole AS (PARTITION BY session_id ORDER BY seq
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT seq, session_id, game_state,
+       {typed}
+FROM carried
+"""
+
+
+# Every raw row with a session, each variable carried down then up within the
+# session and read as a number, stated directly on the raw log.
+SPREAD_VARIABLES_SQL = _spread_variables_sql()
\ No newline at end of file
