@@ -35,6 +35,7 @@ CASES = [
     ("trend_features", sessions.TREND_FEATURES_SQL),
     ("trend_direction_counts", sessions.TREND_DIRECTION_SQL),
     ("spread_variables", cleaning.SPREAD_VARIABLES_SQL),
+    ("session_by_ordinal", sessions.SESSION_BY_ORDINAL_SQL),
 ]
 
 

@@ -406,6 +406,18 @@ SELECT phase, measure, count(*) FILTER (WHERE rho > 0) AS rising,
 FROM long GROUP BY phase, measure
 """
 
+# Timelines of the first and second sessions numbered by ascending session id.
+SESSION_BY_ORDINAL_SQL = f"""
+WITH t AS ({SESSION_TIMELINES_SQL}),
+numbers AS (
+  SELECT session_id, row_number() OVER (ORDER BY session_id) AS ordinal
+  FROM (SELECT DISTINCT session_id FROM t)
+)
+SELECT n.ordinal, t.session_id, t.seq, t.measure, t.t_min, t.value
+FROM t JOIN numbers n ON t.session_id = n.session_id
+WHERE n.ordinal IN (1, 2)
+"""
+
 # Sessions playing longer than 4000 seconds.
 LONG_SESSIONS_SQL = f"""
 SELECT session_id, duration_s FROM ({SESSION_DURATIONS_SQL}) WHERE duration_s > 4000
