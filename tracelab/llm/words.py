@@ -11,11 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The characters between words, as a regular expression class for Spark and Python.
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -30,7 +31,7 @@ _powers: list[np.ndarray] = []
 def _power_tables(n: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2**64, kept between calls."""
     if not _powers or len(_powers[0]) < n:
-        size = max(n, CHUNK_BYTES * 2)
+        size = max(n, CHUNK_BYTES + 2)
         _powers[:] = [np.concatenate([np.ones(1, np.uint64),
                                       np.full(size - 1, base, np.uint64)]).cumprod(dtype=np.uint64)
                       for base in (_BASE, _INVERSE)]
@@ -64,15 +65,15 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int,
     Yields the first and last row (exclusive), the texts joined by line feeds (a null
     counts as empty) and each text's first byte position, with the end as last entry.
     """
-    rows = [b"" if t is None else t for t in texts.cast(pa.binary()).to_pylist()]
-    first, held = 0, 0
-    for i, text in enumerate(rows):
-        held += len(text) + 1
-        if held >= size or i == len(rows) - 1:
-            part = rows[first:i + 1]
-            offsets = np.concatenate([[0], np.cumsum([len(t) + 1 for t in part])])
-            yield first, i + 1, b"\n".join(part) + b"\n", offsets
-            first, held = i + 1, 0
+    texts = texts.cast(pa.large_binary())
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) + 1)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
+        part = [t or b"" for t in texts.slice(first, last - first).to_pylist()]
+        yield first, last, b"\n".join(part) + b"\n", np.append(0, ends[first:last] - before)
+        first = last
 
 
 def hashed_texts(texts: pa.Array, lower: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
