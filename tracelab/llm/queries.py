@@ -6,16 +6,50 @@ per document or page unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracelab.llm import jaccard
+from tracelab.llm import decontamination, jaccard, mixing, templates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(key: str, folds: int) -> Column:
+    """A fixed fold number from a key, the same in every run."""
+    return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of near-duplicate documents: 4-word shingles, Jaccard similarity from 0.85."""
     return jaccard.similar_texts(_table(spark, folder, "documents")).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold("doc_id", 5) != 0)
+    model = toxicity.fit(documents, labels)
+    return toxicity.score(documents, model, keep=["doc_id"]).select(
+        "doc_id", (F.coalesce(_fold("doc_id", 5), F.lit(-1)) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all documents takes, its sources weighing 5, 2 and 1 in turn."""
+    return mixing.mix_sources(_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, copied or edited, with their alignment scores."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"),
+                                      _table(spark, folder, "benchmark"))
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines of templates that recur across documents."""
+    return templates.drop_recurring_lines(_table(spark, folder, "documents")).select(
+        "doc_id", "text", "n_dropped")
