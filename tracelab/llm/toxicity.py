@@ -33,8 +33,8 @@ class Training:
     sample_rows: int = 24_000
     group_rows: int = 6_000
     passes: int = 4
-    rate: float = 0.1
-    l1: float = 1.0
+    rate: float = 1.0
+    l1: float = 8.0
     l2: float = 0.1
 
 
