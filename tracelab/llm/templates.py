@@ -8,8 +8,8 @@ into segments of their own and are generalised.  A template that recurs in docum
 are otherwise unrelated is boilerplate, and its lines are dropped.
 
 Copies of one document repeat all its lines without being boilerplate.  Each document
-therefore carries a fingerprint that copies and near copies share, and a template must
-recur under several fingerprints, none of which may account for most of it.
+therefore carries fingerprints that copies and near copies share, and a template must
+recur under several of them, none of which may account for most of it.
 """
 
 from __future__ import annotations
@@ -48,19 +48,31 @@ def _line_key(tokens: Column, lead: int) -> Column:
         F.array(*[segment(h, F.lit(n)) for n in range(SEGMENTS)]).alias("segments")))
 
 
-def _fingerprint(tokens: Column) -> Column:
-    """The smallest hash of three neighbouring words, which near copies mostly share."""
-    return bind(tokens, lambda t: F.array_min(F.transform(
+def _fingerprints(tokens: Column) -> Column:
+    """Four fingerprints of a text, each of which near copies mostly share.
+
+    Each is the first of all runs of three neighbouring words in some order of their
+    hashes.  A passage that many texts share can come first in one order, and so make
+    unrelated texts look alike, but hardly in all four.
+    """
+    runs = bind(tokens, lambda t: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(t) - 3, F.lit(0))),
-        lambda i: F.xxhash64(F.get(t, i), F.get(t, i + 1), F.get(t, i + 2)))))
+        lambda i: F.xxhash64(F.get(t, i), F.get(t, i + 1), F.get(t, i + 2))))
+    return bind(runs, lambda r: bind(
+        F.transform(r, lambda h: h.bitwiseXOR(F.lit(0x5555555555555555))),
+        lambda other: F.array(F.array_min(r), F.array_max(r), F.array_min(other), F.array_max(other))))
 
 
 def _recurring(lines: DataFrame, by: str, documents: int) -> DataFrame:
     """Values of ``by`` found in enough documents, most of them unrelated to each other."""
-    return (lines.groupBy(by, "print").agg(F.count("*").alias("n"))
-            .groupBy(by).agg(F.sum("n").alias("all"), F.max("n").alias("most"),
-                             F.count("*").alias("prints"))
-            .where((F.col("prints") >= documents) & (2 * F.col("most") <= F.col("all"))).select(by))
+    often = lines.groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by)
+    return (lines.select(by, "prints").join(often, by)
+            .select(by, F.posexplode("prints").alias("order", "print"))
+            .groupBy(by, "order", "print").agg(F.count("*").alias("n"))
+            .groupBy(by, "order").agg(F.sum("n").alias("all"), F.max("n").alias("most"),
+                                      F.count("*").alias("prints"))
+            .where((F.col("prints") >= documents) & (2 * F.col("most") <= F.col("all")))
+            .select(by).distinct())
 
 
 def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents: int = 3,
@@ -83,9 +95,9 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
         return F.transform(long_enough, lambda w: _line_key(w, lead))
 
     lines = stored(documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("row"), _fingerprint(line_words(F.col(text))).alias("print"),
+        F.xxhash64(text).alias("row"), _fingerprints(line_words(F.col(text))).alias("prints"),
         F.explode(F.array_distinct(keys(F.split(text, "\n")))).alias("k"))
-        .select("row", "print", "k.*"), "lines")
+        .select("row", "prints", "k.*"), "lines")
 
     word_for_word = _recurring(lines, "line", min_documents)
 
