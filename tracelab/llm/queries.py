@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import decontamination, jaccard, mixing, templates, toxicity
+from tracelab.llm import (decontamination, jaccard, mixing, quality, secrets, spans, templates,
+                          toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,23 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
     """Every document's text without lines of templates that recur across documents."""
     return templates.drop_recurring_lines(_table(spark, folder, "documents")).select(
         "doc_id", "text", "n_dropped")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document; trusted are those labelled good."""
+    trusted = _table(spark, folder, "labels").where("quality = 1 and doc_id is not null")
+    return quality.judge_quality(_table(spark, folder, "documents"), trusted)
+
+
+def _digest(found: Column) -> Column:
+    """A checksum of a list of spans."""
+    return F.sha2(spans.listed(found), 256)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts by known format, a checksum of those, and all spans."""
+    found = secrets.find_secrets(_table(spark, folder, "documents")).select(
+        "doc_id", "known", "secrets")
+    return found.select(
+        "doc_id", *[spans.count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secrets.KNOWN],
+        _digest(F.col("known")).alias("base_sha256"), spans.listed(F.col("secrets")).alias("spans"))
