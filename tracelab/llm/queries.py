@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import (decontamination, jaccard, mixing, quality, secrets, spans, templates,
+from tracelab.llm import (decontamination, jaccard, mixing, privacy, quality, secrets, spans, templates,
                           toxicity)
 
 
@@ -74,3 +74,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[spans.count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in secrets.KNOWN],
         _digest(F.col("known")).alias("base_sha256"), spans.listed(F.col("secrets")).alias("spans"))
+
+
+def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a checksum of those, and all spans."""
+    found = privacy.find_private(_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", *[spans.count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in privacy.PROTECTED],
+        _digest(F.col("known")).alias("base_sha256"), spans.listed(F.col("private")).alias("spans"))

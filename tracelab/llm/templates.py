@@ -48,7 +48,7 @@ def _line_key(tokens: Column, lead: int) -> Column:
         F.array(*[segment(h, F.lit(n)) for n in range(SEGMENTS)]).alias("segments")))
 
 
-def _fingerprints(tokens: Column) -> Column:
+def fingerprints(tokens: Column) -> Column:
     """Four fingerprints of a text, each of which near copies mostly share.
 
     Each is the first of all runs of three neighbouring words in some order of their
@@ -94,10 +94,12 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
         long_enough = F.filter(F.transform(lines, line_words), lambda w: F.size(w) >= min_words)
         return F.transform(long_enough, lambda w: _line_key(w, lead))
 
-    lines = stored(documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("row"), _fingerprints(line_words(F.col(text))).alias("prints"),
-        F.explode(F.array_distinct(keys(F.split(text, "\n")))).alias("k"))
-        .select("row", "prints", "k.*"), "lines")
+    # Fingerprints and keys are made before the lines are spread out, once per document.
+    lines = documents.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("row"), fingerprints(line_words(F.col(text))).alias("prints"),
+        keys(F.array_distinct(F.split(text, "\n"))).alias("keys"))
+    lines = stored(lines.select("row", "prints", F.explode("keys").alias("k"))
+                   .select("row", "prints", "k.*"), "lines")
 
     word_for_word = _recurring(lines, "line", min_documents)
 
