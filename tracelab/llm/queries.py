@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelab.llm import (decontamination, jaccard, mixing, privacy, quality, secrets, spans, templates,
-                          toxicity)
+                          toxicity, webpages)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,8 @@ def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *[spans.count_of(F.col("known"), kind).alias(f"n_{kind}") for kind in privacy.PROTECTED],
         _digest(F.col("known")).alias("base_sha256"), spans.listed(F.col("private")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return webpages.main_texts(_table(spark, folder, "pages"))
