@@ -108,16 +108,17 @@ def _sketches(documents: DataFrame, key: str, text: str, width: int, percent: in
             ends = np.cumsum([0] + [len(p) for p in prefixes])
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(rows), pa.array(sizes, pa.int64()),
+                [batch.column(0), batch.column(2), pa.array(rows), pa.array(sizes, pa.int64()),
                  pa.array(firsts, pa.int64()), pa.array(seconds, pa.int64()),
                  pa.array(parities, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                names=["key", "row", "n", "sig_a", "sig_b", "parities", "prefix"])
+                names=["key", "text_hash", "row", "n", "sig_a", "sig_b", "parities", "prefix"])
 
     kind = documents.schema[key].dataType.simpleString()
-    keyed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    keyed = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                             F.xxhash64(text).alias("text_hash"))
     return stored(keyed.mapInArrow(
-        sketch, f"key {kind}, row long, n long, sig_a long, sig_b long, parities binary, "
+        sketch, f"key {kind}, text_hash long, row long, n long, sig_a long, sig_b long, parities binary, "
                 "prefix array<long>"), "sketches")
 
 
@@ -175,8 +176,9 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     100 * shared >= ``percent`` * distinct shingles of both; classes are the connected
     components of these links.
 
-    Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key of the class) and
-    ``is_first`` (true for one row of each class, one that has the smallest key).
+    Returns ``key``, ``n_shingles``, ``component_id`` (the smallest key of the class),
+    ``is_first`` (true for one row of each class, one that has the smallest key) and
+    ``text_hash``.
     Texts without words, null ones included, have no shingles, link with nothing and
     are classes of their own.  Repeated rows and keys stay and share their class.  Rows with a null key
     take part; a class of only such rows has a null ``component_id``.  Other columns of
@@ -261,13 +263,29 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
         "set", "sig_a", "sig_b", "first_key", F.coalesce("component", "set").alias("component"))
     lowest = final.groupBy("component").agg(F.min("first_key").alias("component_id"))
     final = final.join(lowest, "component").select("sig_a", "sig_b", "component", "component_id")
-    filled = sketches.where("n > 0").select("key", "row", "n", "sig_a", "sig_b").join(
+    filled = sketches.where("n > 0").select(
+        "key", "text_hash", "row", "n", "sig_a", "sig_b").join(
         final, ["sig_a", "sig_b"])
     first = filled.where("key <=> component_id").groupBy("component").agg(
         F.min("row").alias("first_row"))
     filled = filled.join(first, "component", "left").select(
-        "key", "n", "component_id", (F.col("row") == F.col("first_row")).alias("is_first"))
+        "key", "n", "component_id", (F.col("row") == F.col("first_row")).alias("is_first"), "text_hash")
     empty = sketches.where("n = 0").select(
-        "key", "n", F.col("key").alias("component_id"), F.lit(True).alias("is_first"))
+        "key", "n", F.col("key").alias("component_id"), F.lit(True).alias("is_first"), "text_hash")
     return filled.union(empty).select(
-        F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id", "is_first")
+        F.col("key").alias(key), F.col("n").alias("n_shingles"), "component_id", "is_first", "text_hash")
+
+
+def drop_similar(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                 width: int = 4, percent: int = 85) -> DataFrame:
+    """One document of each class of :func:`similar_texts`, with all its columns.
+
+    The document with the smallest key stays.  Texts without words are no copies of each
+    other and stay; of rows that repeat in key and text, one stays.
+    """
+    first = stored(similar_texts(documents, key, text, width, percent).where("is_first").select(
+        F.col(key).alias("_first_key"), F.col("text_hash").alias("_first_hash")), "first_texts")
+    marked = documents.withColumn("_text_hash", F.xxhash64(text))
+    kept = marked.join(first, F.col(key).eqNullSafe(F.col("_first_key"))
+                       & (F.col("_text_hash") == F.col("_first_hash")), "left_semi")
+    return kept.dropDuplicates([key, "_text_hash"]).select(documents.columns)

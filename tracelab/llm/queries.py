@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import (decontamination, jaccard, mixing, privacy, quality, secrets, spans, templates,
-                          toxicity, webpages)
+from tracelab.llm import (decontamination, jaccard, language_model, mixing, privacy, quality, secrets,
+                          spans, templates, toxicity, webpages)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,3 +87,8 @@ def document_privacy(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return webpages.main_texts(_table(spark, folder, "pages"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    return language_model.score_texts(_table(spark, folder, "documents"), _fold("doc_id", 10) == 0)

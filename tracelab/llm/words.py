@@ -45,8 +45,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def hash_words(data: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first byte positions of the words in ``data``."""
+def lowered(data: bytes) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return _LOWER[np.frombuffer(data, dtype=np.uint8)]
+
+
+def hash_words(data: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words in ``data``, their first byte positions and their ends."""
     raw = np.frombuffer(data, dtype=np.uint8)
     inside = np.zeros(len(raw) + 2, dtype=np.int8)
     inside[1:-1] = ~_SPACE[raw]
@@ -56,7 +61,7 @@ def hash_words(data: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     values = (_LOWER[raw] if lower else raw).astype(np.uint64)
     np.cumsum((values + np.uint64(1)) * power[:len(raw)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts
+    return mix((sums[ends] - sums[starts]) * inverse[starts]), starts, ends
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
@@ -79,7 +84,7 @@ def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int,
 def hashed_texts(texts: pa.Array, lower: bool) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Word hashes of each chunk of texts, and the bounds of every text in them."""
     for lo, hi, data, offsets in chunks(texts):
-        hashes, starts = hash_words(data, lower)
+        hashes, starts, _ = hash_words(data, lower)
         yield lo, hi, hashes, np.searchsorted(starts, offsets)
 
 
