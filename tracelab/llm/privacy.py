@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelab.llm.spans import SPAN, all_matches, matches, redacted
 from tracelab.llm.storage import stored
-from tracelab.llm.templates import fingerprints, line_words
+from tracelab.llm.templates import fingerprints
 
 
 def _digits(value: Column) -> Column:
@@ -85,7 +85,7 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
         "known", all_matches(F.col("text"), PROTECTED)).where(F.size("known") > 0)
     near = holders.select(
         F.xxhash64("text").alias("text_hash"), "text", "known",
-        fingerprints(line_words(F.col("text")))[0].alias("print"))
+        fingerprints(F.col("text"))[0].alias("print"))
     near = near.select("text_hash", "text", "print", F.explode("known").alias("e")).select("text_hash", "print", F.lower("e.value").alias("entity"),
              F.explode(_terms_near(F.col("text"), F.col("e"))).alias("term"))
     near = stored(near, "near_terms")

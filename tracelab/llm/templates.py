@@ -2,9 +2,9 @@
 
 The tree sorts lines by their number of words, then by their leading words, in which
 anything with a digit counts as a variable field.  Lines that meet in one leaf differ in
-the rest at most.  The rest is cut into segments (every sixth word), and the most common
-content of each segment makes up the leaf's template; fields that vary between lines fall
-into segments of their own and are generalised.  A template that recurs in documents that
+the rest at most.  The rest is cut into segments of equally many words, and the most common
+content of each segment makes up the leaf's template; segments with fields that vary between
+lines are generalised.  A template that recurs in documents that
 are otherwise unrelated is boilerplate, and its lines are dropped.
 
 Copies of one document repeat all its lines without being boilerplate.  Each document
@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.llm.storage import stored
+from tracelab.llm.words import WORD
 
 SPACES = r"[\x20\x09-\x0D]+"
-SEGMENTS = 6
+SEGMENTS = 4
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -35,32 +36,39 @@ def line_words(line: Column) -> Column:
     return F.filter(F.split(line, SPACES), lambda w: w != "")
 
 
-def _line_key(tokens: Column, lead: int) -> Column:
+def _line_key(line: Column, lead: int) -> Column:
     """Leaf, segments and whole content of a line, variable fields left out, as hashes."""
-    def segment(hashes: Column, number: Column) -> Column:
-        part = F.filter(hashes, lambda _, i: (i >= lead) & (i % SEGMENTS == number))
-        return bind(part, lambda p: F.when(F.size(p) > 0, F.xxhash64(p)))
+    def key(tokens: Column) -> Column:
+        rest = F.size(tokens) - lead
 
-    hashes = F.transform(tokens, lambda w: F.when(w.rlike("[0-9]"), F.lit(0).cast("long"))
-                         .otherwise(F.xxhash64(w)))
-    return bind(hashes, lambda h: F.struct(
-        F.xxhash64(F.size(h), F.slice(h, 1, lead)).alias("leaf"), F.xxhash64(h).alias("line"),
-        F.array(*[segment(h, F.lit(n)) for n in range(SEGMENTS)]).alias("segments")))
+        def segment(number: int) -> Column:
+            """One of the equal parts that follow the leading words; null where it is empty."""
+            first, last = (F.floor(rest * k / SEGMENTS).cast("int") for k in (number, number + 1))
+            return F.when(last > first, F.xxhash64(F.slice(tokens, first + lead + 1, last - first)))
 
+        return F.struct(F.xxhash64(rest, F.slice(tokens, 1, lead)).alias("leaf"),
+                        F.xxhash64(tokens).alias("line"),
+                        F.array(*[segment(n) for n in range(SEGMENTS)]).alias("segments"))
 
-def fingerprints(tokens: Column) -> Column:
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(
+        line, r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", "0")).otherwise(line)
+    return bind(F.split(masked, " "), key)
+
+
+def fingerprints(text: Column) -> Column:
     """Four fingerprints of a text, each of which near copies mostly share.
 
-    Each is the first of all runs of three neighbouring words in some order of their
-    hashes.  A passage that many texts share can come first in one order, and so make
-    unrelated texts look alike, but hardly in all four.
+    Each is the first of the text's sentences in some order of their hashes; the text as
+    a whole stands in where no sentence is long enough to tell texts apart.  A passage that
+    many texts share can come first in one order, and so make unrelated texts look alike,
+    but hardly in all four.
     """
-    runs = bind(tokens, lambda t: F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(t) - 3, F.lit(0))),
-        lambda i: F.xxhash64(F.get(t, i), F.get(t, i + 1), F.get(t, i + 2))))
-    return bind(runs, lambda r: bind(
-        F.transform(r, lambda h: h.bitwiseXOR(F.lit(0x5555555555555555))),
-        lambda other: F.array(F.array_min(r), F.array_max(r), F.array_min(other), F.array_max(other))))
+    sentences = F.filter(F.split(text, r"[.!?\n]"), lambda s: F.length(s) >= 20)
+    hashes = bind(F.transform(sentences, lambda s: F.xxhash64(s)),
+                  lambda h: F.when(F.size(h) > 0, h).otherwise(F.array(F.xxhash64(text))))
+    return bind(hashes, lambda h: bind(
+        F.transform(h, lambda x: x.bitwiseXOR(F.lit(0x5555555555555555))),
+        lambda other: F.array(F.array_min(h), F.array_max(h), F.array_min(other), F.array_max(other))))
 
 
 def _recurring(lines: DataFrame, by: str, documents: int) -> DataFrame:
@@ -90,14 +98,14 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
     copies and are cleaned alike.  A column named n_dropped is replaced; all others are
     passed through, with any name but ``_text_hash``.
     """
-    def keys(lines: Column) -> Column:
-        long_enough = F.filter(F.transform(lines, line_words), lambda w: F.size(w) >= min_words)
-        return F.transform(long_enough, lambda w: _line_key(w, lead))
+    def long_enough(line: Column) -> Column:
+        return line.rlike(rf"^(?:{SPACES})?(?:{WORD}{SPACES}){{{min_words - 1}}}[^\x20\x09-\x0D]")
 
     # Fingerprints and keys are made before the lines are spread out, once per document.
     lines = documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("row"), fingerprints(line_words(F.col(text))).alias("prints"),
-        keys(F.array_distinct(F.split(text, "\n"))).alias("keys"))
+        F.xxhash64(text).alias("row"), fingerprints(F.col(text)).alias("prints"),
+        F.transform(F.filter(F.array_distinct(F.split(text, "\n")), long_enough),
+                    lambda line: _line_key(line, lead)).alias("keys"))
     lines = stored(lines.select("row", "prints", F.explode("keys").alias("k"))
                    .select("row", "prints", "k.*"), "lines")
 
@@ -123,8 +131,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
         F.collect_list("line").alias("_dropped")).withColumnRenamed("row", "_text_hash")
 
     def stays(line: Column) -> Column:
-        own = bind(line_words(line), lambda w: F.when(F.size(w) >= min_words, _line_key(w, lead)["line"]))
-        return ~F.coalesce(F.array_contains(F.col("_dropped"), own), F.lit(False))
+        return ~(long_enough(line) & F.array_contains("_dropped", _line_key(line, lead)["line"]))
 
     joined = documents.withColumn("_text_hash", F.xxhash64(text)).join(found, "_text_hash", "left")
     parts = F.split(text, "\n")
