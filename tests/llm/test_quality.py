@@ -1,7 +1,7 @@
 import random
 import re
 
-from tracelab.llm.quality import judge_quality, measures
+from tracelab.llm.quality import judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -28,9 +28,8 @@ def test_measures_match_a_plain_count(spark, sf001):
     rows += [(100 + r.doc_id, r.text) for r in
              spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     df = spark.createDataFrame(rows, "id long, text string")
-    got = {r.id: (r.m.words.n_words, r.m.word_chars, r.m.n_symbols, r.m.n_dup_lines,
-                  r.m.words.n_repeat_words)
-           for r in df.select("id", measures(df["text"]).alias("m")).collect()}
+    got = {r.id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
+           for r in judge_quality(df, df.select("id").limit(0), key="id").collect()}
     assert got == {i: brute(t) for i, t in rows}
 
 

@@ -18,53 +18,67 @@ SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\x0b\x0c\r"
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Words that lie in a window of three words found twice or more in the text."""
+# Bits of a packed run that hold its place in the text; the others hold part of its hash.
+_PLACE_BITS = 24
+
+
+def _repeated_words(hashes: Column) -> Column:
+    """Words that lie in a window of three words found twice or more in the text.
+
+    ``hashes`` are those of the words.  Windows are sorted as single numbers made of hash
+    and place, so equal ones stand side by side; their whole hashes are then compared.
+    """
     def covered(places: Column) -> Column:
         """Each place covers three words, or fewer where the next one starts sooner."""
         reach = F.transform(places, lambda p, i: F.least(F.get(places, i + 1) - p, F.lit(3)))
         return F.aggregate(reach, F.lit(0), lambda n, x: n + x)
 
-    def again(placed: Column) -> Column:
-        """Places of runs that equal a neighbour in hash order."""
-        def equals(run: Column, other: Column) -> Column:
-            return F.coalesce(run["h"] == F.get(placed, other)["h"], F.lit(False))
+    def count(runs: Column) -> Column:
+        def place(packed: Column) -> Column:
+            return packed.bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).cast("int")
 
-        found = F.filter(placed, lambda x, i: equals(x, i - 1) | equals(x, i + 1))
-        return F.array_sort(F.transform(found, lambda x: x["i"]))
+        def again(packed: Column) -> Column:
+            def equals(run: Column, other: Column) -> Column:
+                near = F.shiftright(run.bitwiseXOR(other), _PLACE_BITS) == 0
+                return F.coalesce(near & (F.get(runs, place(run)) == F.get(runs, place(other))), F.lit(False))
 
-    def count(runs: Column) -> Column:
-        placed = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return F.when(F.size(F.array_distinct(runs)) == F.size(runs), 0).otherwise(
-            bind(bind(placed, again), covered))
+            found = F.filter(packed, lambda x, i: equals(x, F.get(packed, i - 1)) | equals(x, F.get(packed, i + 1)))
+            return F.sort_array(F.transform(found, place))
+
+        packed = F.sort_array(F.transform(runs, lambda h, i: F.shiftleft(
+            F.shiftright(h, _PLACE_BITS), _PLACE_BITS).bitwiseOR(i.cast("long"))))
+        return bind(bind(packed, again), covered)
 
-    runs = F.transform(F.sequence(F.lit(0), F.size(tokens) - 3), lambda i: F.xxhash64(
-        F.get(tokens, i), F.get(tokens, i + 1), F.get(tokens, i + 2)))
-    return F.when(F.size(tokens) < 4, 0).otherwise(bind(runs, count))
+    runs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))),
+                       lambda h, i: F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)))
+    return F.when(F.size(hashes) < 4, 0).otherwise(bind(runs, count))
 
 
 def measures(text: Column) -> Column:
-    """Word, symbol and repetition counts of a text; all 0 for null and empty ones."""
+    """Character, symbol and line counts of a text; all 0 for null and empty ones."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return F.struct(
         F.length(F.translate(text, _SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        bind(line_words(text), lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            _repeated_words(w).cast("long").alias("n_repeat_words"))).alias("words"))
+        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
 
 
-def _buckets(text: Column) -> Column:
-    """Hash buckets of all words and neighbouring pairs of a text."""
-    def of(hashes: Column) -> Column:
-        pairs = F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
-                            lambda h, i: F.xxhash64(F.get(hashes, i), h))
-        return F.transform(F.concat(hashes, pairs),
-                           lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
+def _hashes(text: Column) -> Column:
+    return F.transform(line_words(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(w))
+
 
-    return bind(F.transform(line_words(text), lambda w: F.xxhash64(w)), of)
+def repetition(hashes: Column) -> list[Column]:
+    """Words and repeated words of a text, given the hashes of its words."""
+    return [F.size(hashes).cast("long").alias("n_words"),
+            _repeated_words(hashes).cast("long").alias("n_repeat_words")]
+
+
+def _buckets(hashes: Column) -> Column:
+    """Hash buckets of all words and neighbouring pairs of a text."""
+    pairs = F.transform(F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))),
+                        lambda h, i: F.xxhash64(F.get(hashes, i), h))
+    return F.transform(F.concat(hashes, pairs), lambda h: h.bitwiseAND(F.lit(BUCKETS - 1)).cast("int"))
 
 
 def ratio_weights(documents: DataFrame, trusted: DataFrame, key: str, text: str,
@@ -83,7 +97,7 @@ def ratio_weights(documents: DataFrame, trusted: DataFrame, key: str, text: str,
     counted = (documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
                .join(F.broadcast(chosen), F.col("key") == F.col("trusted_key"), "left")
                .select(F.col("trusted_key").isNotNull().cast("long").alias("good"),
-                       F.explode(_buckets(F.col("text"))).alias("bucket"))
+                       F.explode(bind(_hashes(F.col("text")), _buckets)).alias("bucket"))
                .groupBy("bucket").agg(F.count("*").alias("seen"), F.sum("good").alias("good")))
     every = documents.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(counted, "bucket", "left").na.fill(0, ["seen", "good"])
@@ -109,14 +123,18 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, key: str = "doc_id",
     weights = stored(ratio_weights(documents, trusted, key, text, sample_rows, prior), "ratios")
     # The one row of ratios joins as a scalar; the optimiser moves it to its only use.
     given = documents.select(F.col(key), F.col(text), weights.scalar().alias("_ratios"))
+
+    def mean(buckets: Column) -> Column:
+        total = F.aggregate(buckets, F.lit(0.0), lambda total, i: total + F.get(F.col("_ratios"), i))
+        return total / F.greatest(F.size(buckets), F.lit(1))
+
     measured = given.select(
         F.col(key), measures(F.col(text)).alias("m"),
-        bind(_buckets(F.coalesce(F.col(text), F.lit(""))), lambda b: F.aggregate(
-            b, F.lit(0.0), lambda total, i: total + F.get(F.col("_ratios"), i)) / F.greatest(F.size(b), F.lit(1))
-             ).alias("ratio"))
-    words, repeated = F.col("m.words.n_words"), F.col("m.words.n_repeat_words")
+        bind(_hashes(F.col(text)), lambda h: F.struct(*repetition(h), bind(_buckets(h), mean).alias("ratio"))
+             ).alias("w"))
+    words, repeated = F.col("w.n_words"), F.col("w.n_repeat_words")
     failed = (words < least_words) | (100 * repeated > 50 * words)
     return measured.select(
         key, words.alias("n_words"), "m.word_chars", "m.n_symbols", "m.n_dup_lines",
-        repeated.alias("n_repeat_words"), failed.alias("base_failed"), "ratio",
-        (~failed & (F.col("ratio") >= least_ratio)).alias("kept"))
+        repeated.alias("n_repeat_words"), failed.alias("base_failed"), "w.ratio",
+        (~failed & (F.col("w.ratio") >= least_ratio)).alias("kept"))
