@@ -90,26 +90,31 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
              F.explode(_terms_near(F.col("text"), F.col("e"))).alias("term"))
     near = stored(near, "near_terms")
 
-    together = (near.select("entity", F.col("term.value").alias("term"), "print", "text_hash").distinct()
-                .groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
+    total = float(max(base.select("text_hash").distinct().count(), 1))
+    entities = (base.select("text_hash", F.explode("known").alias("e"))
+                .select("text_hash", F.lower("e.value").alias("entity")).distinct()
+                .groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") < total))
+
+    def discloses(n_term: str) -> Column:
+        """Whether a word in ``n_term`` texts holds enough of the entity's information."""
+        shared = F.log(total * F.col("both") / (F.col("n_entity") * F.col(n_term)))
+        return shared >= limit * F.log(total / F.col("n_entity"))
+
+    # Copies of one text count once.
+    pairs = near.select("entity", F.col("term.value").alias("term"), "print", "text_hash").distinct()
+    together = (pairs.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
                 .groupBy("entity", "term").agg(F.count("*").alias("prints"), F.sum("n").alias("both"))
                 .where(F.col("prints") >= min_documents))
-    together = stored(together, "joint_terms")
-
-    # How often the words and entities occur in all texts, copies counted once.
+    # A word is in at least as many texts as it is in beside entities.  That alone rules out
+    # common words, and only what is left is counted in all texts.
+    beside = pairs.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_beside"))
+    together = stored(together.join(entities, "entity").join(beside, "term").where(discloses("n_beside")),
+                      "joint_terms")
     wanted = stored(together.select("term").distinct(), "terms")
-    texts = documents.select(value.alias("text"))
-    terms = (texts.select(F.xxhash64("text").alias("text_hash"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    terms = (documents.select(value.alias("text")).select(F.xxhash64("text").alias("text_hash"), F.explode(
+        F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
         .join(wanted, "term").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    entities = (base.select("text_hash", F.explode("known").alias("e"))
-                .select("text_hash", F.lower("e.value").alias("entity")).distinct()
-                .groupBy("entity").agg(F.count("*").alias("n_entity")))
-    total = base.select("text_hash").distinct().count()
-    share = (F.log(F.lit(float(max(total, 1))) * F.col("both") / (F.col("n_entity") * F.col("n_term")))
-             / F.log(F.lit(float(max(total, 1))) / F.col("n_entity")))
-    telling = (together.join(terms, "term").join(entities, "entity")
-               .where((F.col("n_entity") < total) & (share >= limit)).select("entity", "term"))
+    telling = together.join(terms, "term").where(discloses("n_term")).select("entity", "term")
 
     added = (near.withColumn("word", F.col("term.value"))
              .join(telling.withColumnRenamed("term", "word"), ["entity", "word"])
