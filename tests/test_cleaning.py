@@ -146,3 +146,23 @@ def test_clean_trace_matches_brute_force_on_odd_tables(spark, data_dir):
     for c in ["session_id", "phase", "elapsed_s", "prop_fossil", "EnergyHuman", "Health"]:
         bad = [s for s, x, y in zip(m.seq, m[c + "_e"], m[c + "_g"]) if not _same(x, y)]
         assert not bad, (c, bad[:5])
+
+
+def test_clean_table_follows_its_files(spark, sf001, scratch):
+    """Files replaced by another program are read anew, and unused columns are not computed."""
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    from tracelab.plans import jobs
+
+    for name in ("session_repairs", "session_exclusions", "facility_codes", "strategy_names"):
+        shutil.copy(f"{sf001}/{name}.parquet", scratch)
+    log = pq.read_table(f"{sf001}/trace_log.parquet")
+    pq.write_table(log, f"{scratch}/trace_log.parquet")
+    before = jobs.session_durations(spark, scratch)
+    plan = before._jdf.queryExecution().optimizedPlan().toString()
+    assert "s_r1_install" not in plan and "prop_human" not in plan
+    n = before.count()
+    pq.write_table(log.slice(0, len(log) // 3), f"{scratch}/trace_log.parquet")
+    assert 0 < jobs.session_durations(spark, scratch).count() < n

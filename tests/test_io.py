@@ -25,6 +25,17 @@ def test_snapshot_round_trip_and_restamp(spark, scratch):
     assert exports.read_snapshot(spark, table, "19990101", clean.schema).count() == 0
 
 
+def test_writing_a_stamp_again_replaces_its_rows(spark, scratch):
+    clean = cleaning.clean_trace(small_tables(spark))
+    checks = spark.createDataFrame([("x", 1, 1, True)], "check string, expected long, actual long, passed boolean")
+    table = os.path.join(scratch, "snap")
+    for stamp, rows in (("20240301", clean), ("20240302", clean), ("20240301", clean.where("seq <= 5"))):
+        assert exports.write_snapshot(rows, checks, table, stamp)
+    first = exports.read_snapshot(spark, table, "20240301", clean.schema)
+    assert {r.seq for r in first.collect()} == {r.seq for r in clean.where("seq <= 5").collect()}
+    assert exports.read_snapshot(spark, table, "20240302", clean.schema).count() == clean.count()
+
+
 def test_failed_check_writes_nothing(spark, scratch):
     t = small_tables(spark)
     clean = cleaning.clean_trace(t)
@@ -45,6 +56,14 @@ def test_csv_round_trip(spark, scratch):
     assert text.startswith("seq,session_id,phase")
 
 
+def test_csv_keeps_spaces_empty_text_and_nulls(spark, scratch):
+    rows = [(1, " a ", 1.5), (2, "", None), (3, None, 2.0), (4, 'x, "y"\nz', -0.25), (5, "  ", 1e20)]
+    df = spark.createDataFrame(rows, "seq long, word string, amount double")
+    out = os.path.join(scratch, "csv")
+    exports.export_csv(df, out)
+    assert sorted(map(tuple, exports.read_csv(spark, out, df.schema).collect())) == rows
+
+
 def test_ingest_is_idempotent_and_quarantines(spark, scratch):
     t = small_tables(spark)
     # Made-up damaged rows: a re-exported copy (same statement id, later seq), a new

@@ -15,8 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import round_even
@@ -71,31 +70,30 @@ def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str
     long = long.unpivot(ids=keys + ["__x"], values=list(ys), variableColumnName="measure",
                         valueColumnName="__y")
     group = keys + ["measure"]
-    # The long table feeds the group list, both rank tables and the pair join.
-    long = long.persist(StorageLevel.MEMORY_AND_DISK)
-    pairs = long.where(F.col("__x").isNotNull() & F.col("__y").isNotNull())
-
-    def centred(col: str, out: str) -> DataFrame:
-        r = value_ranks(pairs, group, col)
-        return r.select(*group, col, (F.col("below") * 2 + F.col("ties") - F.col("n"))
-                        .cast(_EXACT).alias(out))
-
-    scored = null_safe_join(null_safe_join(pairs, centred("__x", "__dx"), group + ["__x"]),
-                            centred("__y", "__dy"), group + ["__y"])
-    sums = scored.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.col("__dx") * F.col("__dy")).alias("__sxy"),
-        F.sum(F.col("__dx") * F.col("__dx")).alias("__sxx"),
-        F.sum(F.col("__dy") * F.col("__dy")).alias("__syy"),
+    # Equal pairs become one weighted row before the shuffle.  Incomplete pairs weigh
+    # nothing, so their groups stay without taking part in the ranks.
+    complete = F.col("__x").isNotNull() & F.col("__y").isNotNull()
+    pairs = (long.groupBy(*group, "__x", "__y").agg(F.count(F.lit(1)).alias("__n"))
+             .withColumn("__w", F.when(complete, F.col("__n")).otherwise(0)))
+
+    def centred(col: str) -> Column:
+        """Twice the distance of the average rank from the middle rank."""
+        up_to = F.sum("__w").over(Window.partitionBy(*group).orderBy(col))
+        ties = F.sum("__w").over(Window.partitionBy(*group, col))
+        return (2 * up_to - ties - F.sum("__w").over(Window.partitionBy(*group))).cast(_EXACT)
+
+    scored = pairs.select(*group, "__w", centred("__x").alias("__dx"), centred("__y").alias("__dy"))
+    res = scored.groupBy(*group).agg(
+        F.sum("__w").alias("pairs"),
+        F.sum(F.col("__w") * F.col("__dx") * F.col("__dy")).alias("__sxy"),
+        F.sum(F.col("__w") * F.col("__dx") * F.col("__dx")).alias("__sxx"),
+        F.sum(F.col("__w") * F.col("__dy") * F.col("__dy")).alias("__syy"),
     )
-    groups = long.select(*group).distinct()
-    res = null_safe_join(groups, sums, group, "left")
     sxx = F.col("__sxx").cast("double")
     syy = F.col("__syy").cast("double")
     rho = F.when((F.col("pairs") >= 2) & (sxx > 0) & (syy > 0),
                  round_even(F.col("__sxy").cast("double") / F.sqrt(sxx * syy), digits))
-    return res.select(*group, F.coalesce(F.col("pairs"), F.lit(0)).alias("pairs"),
-                      rho.alias("rho"))
+    return res.select(*group, "pairs", rho.alias("rho"))
 
 
 def pivot_features(long: DataFrame, key: str, spread: Sequence[str], value: str,

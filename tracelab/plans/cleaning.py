@@ -16,8 +16,7 @@ Steps 2, 3 and the session origin of step 5 share one skew-safe fill
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import (
@@ -127,22 +126,10 @@ def energy_maxima(df: DataFrame, columns: dict[str, str]) -> dict[str, float | N
     return {out: row[out] for out in columns}
 
 
-def scaled(col: F.Column, top: float | None, digits: int = 2) -> F.Column:
+def scaled(col: Column, top: Column | float | None, digits: int = 2) -> Column:
     """``round_even(col / top, digits)``; null when the maximum is zero or null."""
-    if top is None or top == 0:
-        return F.lit(None).cast("double")
-    return round_even(col.cast("double") / F.lit(float(top)), digits)
-
-
-def scale_by_max(df: DataFrame, columns: dict[str, str], digits: int = 2) -> DataFrame:
-    """Add ``out = round_even(col / max(col), digits)`` with the table-wide maximum.
-
-    Nulls are ignored in the maximum; a zero or null maximum gives null.  The maxima
-    are one partially aggregated pass that returns a single row, used as literals.
-    """
-    tops = energy_maxima(df, columns)
-    return df.select("*", *[scaled(F.col(c), tops[out], digits).alias(out)
-                            for out, c in columns.items()])
+    top = top if isinstance(top, Column) else F.lit(top).cast("double")
+    return F.when(top != 0, round_even(col.cast("double") / top, digits))
 
 
 SCALED = {f"prop_{m}": v for m, v in ENERGIES.items()}
@@ -171,7 +158,7 @@ def clean_unscaled(tables: TraceTables, scope: str = "session",
     return decoded.drop("phase").withColumnRenamed("__carried_phase", "phase")
 
 
-def apply_scale(unscaled: DataFrame, tops: dict[str, float | None]) -> DataFrame:
+def apply_scale(unscaled: DataFrame, tops: dict[str, Column | float | None]) -> DataFrame:
     """Add the energy shares for the given maxima and order the clean columns."""
     return unscaled.select("*", *[scaled(F.col(v), tops[out]).alias(out)
                                   for out, v in SCALED.items()]).select(*CLEAN_COLUMNS)
@@ -182,13 +169,14 @@ def clean_trace(tables: TraceTables, scope: str = "session",
     """The clean action table: one row per kept action, with every variable's
     latest value, elapsed time, energy shares and the decoded state.
 
-    The three maxima for the shares come from one aggregate over the narrow
-    energy columns; the table itself is then one pass."""
-    # The maxima pass and the table share the unscaled rows; keeping them (memory,
-    # spilling to disk) saves a second run of the fills.  Lost blocks are recomputed.
-    unscaled = clean_unscaled(tables, scope, bucket_width).persist(StorageLevel.MEMORY_AND_DISK)
-    tops = energy_maxima(unscaled.select(*SCALED.values()), SCALED)
-    return apply_scale(unscaled, tops)
+    Nothing is kept between calls, so the table always follows its files.  The maxima
+    behind the shares are a scalar subquery over the energies alone; plans that do not
+    read the shares do not run it.
+    """
+    unscaled = clean_unscaled(tables, scope, bucket_width)
+    tops = unscaled.agg(F.struct(*[F.max(v).cast("double").alias(out)
+                                   for out, v in SCALED.items()]).alias("tops")).scalar()
+    return apply_scale(unscaled, {out: tops[out] for out in SCALED})
 
 
 def state_rows(clean: DataFrame) -> DataFrame:

@@ -117,10 +117,16 @@ def decode_game_states(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.decode_game_states(t.trace_log, t.facility_codes)
 
 
-def malformed_state_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """State records that do not decode cleanly, with the reasons."""
+def malformed_state_quarantine(spark: SparkSession, base_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """State records that do not decode cleanly, with the reasons, stored as a table of
+    their own below ``out_dir`` so that they can be set aside and repaired."""
+    from tracelab.runtime import work_path
+
     t = _tables(spark, base_dir)
-    return quality.malformed_states(t.trace_log, t.facility_codes)
+    path = f"{out_dir or work_path(spark, 'quarantine')}/malformed_states"
+    quality.malformed_states(t.trace_log, t.facility_codes).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def trace_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,10 +304,20 @@ def medoids(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     return strategies.medoids(strategies.fit_kmedoids(_features(spark, base_dir), k))
 
 
-def kmedoids_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
-    """Each complete session's PAM strategy with silhouette, sign pattern and name."""
+def kmedoids_strategies(spark: SparkSession, base_dir: str, k: int = 4,
+                        out_dir: str | None = None) -> DataFrame:
+    """Each complete session's PAM strategy with silhouette, sign pattern and name.
+
+    Three tables are stored below ``out_dir``: ``sessions`` (the result), ``hopkins`` (the
+    clustering tendency of the same sessions) and ``silhouette_summary`` (per cluster)."""
+    from tracelab.runtime import work_path
+
     model = strategies.fit_kmedoids(_features(spark, base_dir), k)
-    return strategies.kmedoids_strategies(model, _tables(spark, base_dir).strategy_names, k).sessions
+    found = strategies.kmedoids_strategies(model, _tables(spark, base_dir).strategy_names, k)
+    out = out_dir or work_path(spark, "kmedoids_strategies")
+    for name in ("sessions", "hopkins", "silhouette_summary"):
+        getattr(found, name).write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/sessions")
 
 
 def pairwise_distances(spark: SparkSession, base_dir: str) -> DataFrame:

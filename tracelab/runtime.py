@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
@@ -32,6 +35,20 @@ def work_path(spark: SparkSession, job: str, fresh: bool = True) -> str:
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The table stored at ``path``, or None when the path does not exist.
+
+    Any other failure to read is raised: taking it for "nothing stored" would make a job
+    start over.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 # Target rows per partition of a materialised table that iterative jobs re-read.
 ROWS_PER_PARTITION = 250_000
 
