@@ -3,9 +3,9 @@
 Points stay in Spark for the whole fit; only centres, medoid ids and per-cluster
 sums (a few rows per iteration) reach the driver.
 
-* k-means runs Lloyd's method for many starts at once: one pass assigns every point
-  to its nearest centre under every start (SQL expressions over literal centres,
-  inside generated code) and sums per (start, cluster) with map-side combining.
+* k-means draws its seeds from all points and runs Lloyd's method for many starts at
+  once: one pass assigns every point to its nearest centre under every start and sums
+  per (start, cluster) inside each task.
 * k-medoids is PAM: BUILD, then SWAP until no exchange of a medoid with a candidate
   lowers the total distance.  One pass over the blocked (point, candidate) pairs
   prices every swap at once from each point's nearest and second-nearest medoid
@@ -22,12 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.runtime import bounded_rows, materialize
+from tracelab.runtime import materialize
 
 BLOCK_ROWS = 2048
-# Up to this many points (every one a candidate) PAM runs exactly in numpy on a
-# bounded collect; beyond it, in distributed passes.
-EXACT_ROWS = 4096
 
 
 def _q(c: str) -> str:
@@ -72,149 +69,122 @@ def hash_uniform(seed: int, *keys) -> F.Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
 
 
-def plus_plus(sample: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding on a bounded sample."""
-    n = len(sample)
-    centres = [sample[rng.integers(n)]]
-    d2 = ((sample - centres[0]) ** 2).sum(axis=1)
-    for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.integers(n) if total <= 0 else rng.choice(n, p=d2 / total)
-        centres.append(sample[idx])
-        d2 = np.minimum(d2, ((sample - sample[idx]) ** 2).sum(axis=1))
-    return np.array(centres, dtype=float)
+def _race(zs: Sequence[str], chosen: dict[tuple[int, int], np.ndarray], starts: int):
+    """Per (set, start): the point that wins a draw in proportion to its squared distance
+    from the centres chosen so far.
 
-
-def refine_on_sample(sample: np.ndarray, centres: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Lloyd iterations on a bounded sample held on the driver (ties to the lower
-    index, empty clusters keep their centre)."""
-    c = centres.copy()
-    for _ in range(max_iter):
-        labels = ((sample[:, None, :] - c[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
-        new = c.copy()
-        for j in range(len(c)):
-            members = sample[labels == j]
-            if len(members):
-                new[j] = members.mean(axis=0)
-        if np.array_equal(new, c):
-            break
-        c = new
-    return c
-
-
-def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
-           max_iter: int = 100, seed: int = 42, id_col: str = "session_id",
-           sample_rows: int = 10_000) -> tuple[DataFrame, np.ndarray, float]:
-    """Multi-start Lloyd k-means.
-
-    Each start is seeded by k-means++ on a bounded hash sample of the points and
-    refined by Lloyd steps on that sample, then iterated on all points until its
-    centres stop moving.  Centres are kept in
-    ascending order (by first feature, then the next), and a point equally near two
-    centres joins the lower-numbered one; an empty cluster keeps its centre.  Returns
-    the assignments ``(id, cluster 1..k)`` of the start with the lowest within-cluster
-    sum of squares, its centres and that sum.
+    With u uniform, ``-log(u) / weight`` is least for a point with a chance proportional to
+    its weight, so the least value of a partition can compete with those of the others.
     """
-    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
-    sample = (pts.orderBy(F.xxhash64(F.col(id_col), F.lit(seed))).limit(sample_rows)
-              .select(*cols).toPandas().to_numpy(dtype=float))
-    if len(sample) == 0:
-        raise ValueError("k-means needs at least one point")
-    rng = np.random.default_rng(seed)
-    # Seeds are refined on the bounded sample first; the passes over all points then
-    # only finish the convergence.
-    centres = [lexsorted(refine_on_sample(sample, plus_plus(sample, k, rng))) for _ in range(starts)]
-    sse = [math.inf] * starts
-    done = [False] * starts
-    for iteration in range(max_iter):
-        active = [s for s in range(starts) if not done[s]]
-        if not active:
-            break
-        sums = lloyd_sums(pts, cols, np.stack([centres[s] for s in active]))
-        per = {}
-        for r in sums:
-            per.setdefault(r["__run"], []).append(r)
-        for i, s in enumerate(active):
-            new = centres[s].copy()
-            total = 0.0
-            for r in per.get(i, []):
-                new[r["__c"]] = [r[c] / r["n"] for c in cols]
-                total += r["sse"]
-            sse[s] = total
-            new = lexsorted(new)
-            if np.array_equal(new, centres[s]):
-                done[s] = True
-            centres[s] = new
-    best = int(np.argmin(sse))
-    chosen = centres[best]
-    labels = pts.selectExpr(_q(id_col), f"CAST({nearest_sql(cols, chosen)}.c + 1 AS INT) AS cluster")
-    return labels, chosen, float(sse[best])
+    def step(batches):
+        best: dict[tuple[int, int], tuple] = {}
+        for batch in batches:
+            for ref, rows in batch.groupby("ref"):
+                x = rows[list(zs)].to_numpy(dtype=float)
+                for start in range(starts):
+                    centres = chosen.get((int(ref), start))
+                    weight = (np.ones(len(x)) if centres is None else
+                              ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).min(axis=1))
+                    # Where every point is a centre already, any may be drawn again.
+                    key = -np.log(rows[f"u{start}"].to_numpy() + 1e-300) / np.maximum(weight, 1e-200)
+                    i = int(np.lexsort((*x.T[::-1], key))[0])
+                    mine = (float(key[i]), *map(float, x[i]))
+                    best[(int(ref), start)] = min(best.get((int(ref), start), mine), mine)
+        yield pd.DataFrame([(*k, *v) for k, v in best.items()], columns=["ref", "start", "key", *zs])
+    return step
 
 
-def _partial_sums(cols: Sequence[str], centres: np.ndarray):
-    """Per-partition sums for one Lloyd step of several runs at once.
+def seed_centres(sets: DataFrame, zs: Sequence[str], k: int, starts: int, seed: int,
+                 row: str = "row") -> dict[tuple[int, int], np.ndarray]:
+    """k-means++ centres of every (set, start), drawn from all points: one pass per centre.
 
-    ``centres`` has shape (runs, k, d).  Each point joins its nearest centre in every
-    run (the first, i.e. lowest-numbered, on ties); the function emits one row per
-    (run, cluster) with the count, the sum of squared distances and coordinate sums.
+    ``sets`` has ``ref`` (the set), ``row`` (a point's id) and the coordinates ``zs``.  The
+    first centres of a chain are a k-means++ choice for any smaller k.
     """
-    runs, k, d = centres.shape
+    chosen: dict[tuple[int, int], np.ndarray] = {}
+    schema = "ref int, start int, key double, " + ", ".join(f"`{z}` double" for z in zs)
+    for number in range(k):
+        drawn = sets.select("ref", *zs, *[hash_uniform(seed, F.lit(s), F.lit(number), "ref", row).alias(f"u{s}")
+                                          for s in range(starts)])
+        winners = (drawn.mapInPandas(_race(zs, chosen, starts), schema).groupBy("ref", "start")
+                   .agg(F.min(F.struct("key", *zs)).alias("b")))
+        for r in winners.collect():
+            at, centre = (r["ref"], r["start"]), np.array([[r["b"][z] for z in zs]])
+            chosen[at] = np.vstack([chosen[at], centre]) if at in chosen else centre
+    return chosen
+
+
+def _lloyd_sums(zs: Sequence[str], centres: dict[tuple[int, int], np.ndarray]):
+    """Per-partition member counts, squared distances and coordinate sums of every cluster."""
+    runs: dict[int, list[int]] = {}
+    for ref, run in centres:
+        runs.setdefault(ref, []).append(run)
 
     def step(batches):
-        n = np.zeros((runs, k))
-        sse = np.zeros((runs, k))
-        sums = np.zeros((runs, k, d))
+        sums: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
-            x = batch[list(cols)].to_numpy(dtype=float)
-            if len(x) == 0:
-                continue
-            d2 = ((x[None, :, None, :] - centres[:, None, :, :]) ** 2).sum(axis=3)
-            labels = d2.argmin(axis=2)
-            best = np.take_along_axis(d2, labels[..., None], axis=2)[..., 0]
-            for r in range(runs):
-                np.add.at(n[r], labels[r], 1)
-                np.add.at(sse[r], labels[r], best[r])
-                np.add.at(sums[r], labels[r], x)
-        rows = [(r, j, int(n[r, j]), float(sse[r, j]), *map(float, sums[r, j]))
-                for r in range(runs) for j in range(k) if n[r, j] > 0]
-        yield pd.DataFrame(rows, columns=["__run", "__c", "n", "sse", *cols])
-
+            for ref, rows in batch.groupby("ref"):
+                x = rows[list(zs)].to_numpy(dtype=float)
+                for run in runs.get(int(ref), ()):
+                    c = centres[(int(ref), run)]
+                    d2 = ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+                    labels = d2.argmin(axis=1)
+                    parts = np.column_stack([np.ones(len(x)), d2[np.arange(len(x)), labels], x])
+                    np.add.at(sums.setdefault((int(ref), run), np.zeros((len(c), parts.shape[1]))), labels, parts)
+        yield pd.DataFrame([(*at, j, *map(float, v)) for at, own in sums.items()
+                            for j, v in enumerate(own) if v[0] > 0], columns=["ref", "run", "c", "n", "sse", *zs])
     return step
 
 
-def lloyd_pass(points: DataFrame, cols: Sequence[str], centres: np.ndarray) -> DataFrame:
-    """One Lloyd step for every run in ``centres`` (runs x k x d): per (run, cluster)
-    the member count, squared-distance sum and coordinate sums.  Points are reduced
-    inside each partition; only those partial sums are shuffled."""
-    schema = ", ".join(["__run int", "__c int", "n long", "sse double",
-                        *[f"`{c}` double" for c in cols]])
-    partial = points.select(*cols).mapInPandas(_partial_sums(cols, centres), schema)
-    return partial.groupBy("__run", "__c").agg(
-        F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(c).alias(c) for c in cols])
-
-
-# Up to this many partitions the per-partition Lloyd sums are collected directly
-# (at most partitions x runs x k small rows); beyond it they are combined by a shuffle.
-DIRECT_PARTIAL_LIMIT = 256
-
-
-def lloyd_sums(points: DataFrame, cols: Sequence[str], centres: np.ndarray) -> list[dict]:
-    """Per (run, cluster) member count, squared-distance sum and coordinate sums."""
-    if points.rdd.getNumPartitions() > DIRECT_PARTIAL_LIMIT:
-        return [r.asDict() for r in lloyd_pass(points, cols, centres).collect()]
-    schema = ", ".join(["__run int", "__c int", "n long", "sse double",
-                        *[f"`{c}` double" for c in cols]])
-    partial = points.select(*cols).mapInPandas(_partial_sums(cols, centres), schema).collect()
-    merged: dict[tuple[int, int], dict] = {}
-    for r in partial:
-        key = (r["__run"], r["__c"])
-        acc = merged.setdefault(key, {"__run": key[0], "__c": key[1], "n": 0, "sse": 0.0,
-                                      **{c: 0.0 for c in cols}})
-        acc["n"] += r["n"]
-        acc["sse"] += r["sse"]
-        for c in cols:
-            acc[c] += r[c]
-    return list(merged.values())
+def lloyd(sets: DataFrame, zs: Sequence[str], centres: dict[tuple[int, int], np.ndarray],
+          max_iter: int = 500) -> tuple[dict[tuple[int, int], np.ndarray], dict[tuple[int, int], float]]:
+    """Move the centres of every (set, run) to their members' means until none moves.
+
+    Each pass is one job for all runs still moving; only sums per cluster leave the tasks.
+    Centres are kept in ascending order, so a point equally near two joins the lower one; an
+    empty cluster keeps its centre.  Returns the centres and their sums of squares.  Raises
+    an error if a run still moves after ``max_iter`` passes.
+    """
+    schema = "ref int, run int, c int, n double, sse double, " + ", ".join(f"`{z}` double" for z in zs)
+    moving = {at: lexsorted(c) for at, c in centres.items()}
+    final, sse = {}, {}
+    for _ in range(max_iter):
+        if not moving:
+            return final, sse
+        sums = (sets.select("ref", *zs).mapInPandas(_lloyd_sums(zs, moving), schema)
+                .groupBy("ref", "run", "c").agg(*[F.sum(c).alias(c) for c in ("n", "sse", *zs)]))
+        fresh, total = {at: c.copy() for at, c in moving.items()}, dict.fromkeys(moving, 0.0)
+        for r in sums.collect():
+            fresh[(r["ref"], r["run"])][r["c"]] = [r[z] / r["n"] for z in zs]
+            total[(r["ref"], r["run"])] += r["sse"]
+        for at, c in fresh.items():
+            c = lexsorted(c)
+            if np.allclose(c, moving[at], rtol=1e-12, atol=1e-15):
+                final[at], sse[at] = c, total[at]
+                del moving[at]
+            else:
+                moving[at] = c
+    raise RuntimeError(f"{len(moving)} k-means runs still move after {max_iter} passes")
+
+
+def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
+           seed: int = 42, id_col: str = "session_id") -> tuple[DataFrame, np.ndarray, float]:
+    """Multi-start k-means over all points: k-means++ seeds, then Lloyd passes.
+
+    All starts advance together, one job per pass.  Returns the assignments
+    ``(id, cluster 1..k)`` of the start with the lowest within-cluster sum of squares, its
+    centres in ascending order and that sum.
+    """
+    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
+    sets = pts.select(F.lit(0).alias("ref"), F.col(id_col).alias("row"), *cols)
+    seeds = seed_centres(sets, cols, k, starts, seed)
+    if not seeds:
+        raise ValueError("k-means needs at least one point")
+    centres, sse = lloyd(sets, cols, seeds)
+    best = min(sse, key=lambda at: (sse[at], at))
+    chosen = centres[best]
+    labels = pts.selectExpr(_q(id_col), f"CAST({nearest_sql(cols, chosen)}.c + 1 AS INT) AS cluster")
+    return labels, chosen, float(sse[best])
 
 
 def assign_nearest(points: DataFrame, cols: Sequence[str], centres: np.ndarray,
@@ -278,54 +248,17 @@ def nearest_two(points: DataFrame, cols: Sequence[str], medoids: np.ndarray,
     return points.select(id_col, *cols).mapInPandas(_nearest_two(cols, medoids, id_col), schema)
 
 
-def pam_medoids(d: np.ndarray, k: int, tolerance: float = 1e-10, max_swaps: int = 500) -> list[int]:
-    """PAM (BUILD, then best-improvement SWAP) medoid indices from a distance matrix."""
-    n = len(d)
-    medoids = [int(np.argmin(d.sum(axis=1)))]
-    near = d[:, medoids[0]].copy()
-    for _ in range(1, k):
-        cost = np.minimum(d, near[:, None]).sum(axis=0)
-        cost[medoids] = np.inf
-        c = int(np.argmin(cost))
-        medoids.append(c)
-        near = np.minimum(near, d[:, c])
-    rows = np.arange(n)
-    for _ in range(max_swaps):
-        dm = d[:, medoids]
-        order = np.argsort(dm, axis=1, kind="stable")
-        nearest = order[:, 0]
-        nd = dm[rows, nearest]
-        sd = dm[rows, order[:, 1]] if k > 1 else np.full(n, np.inf)
-        gain_all = np.minimum(d - nd[:, None], 0.0).sum(axis=0)
-        delta = np.repeat(gain_all[:, None], k, axis=1)
-        for m in range(k):
-            sel = nearest == m
-            if sel.any():
-                dp = d[sel]
-                ndp, sdp = nd[sel][:, None], sd[sel][:, None]
-                delta[:, m] += (np.minimum(dp, sdp) - ndp - np.minimum(dp - ndp, 0.0)).sum(axis=0)
-        delta[medoids, :] = np.inf
-        c, m = np.unravel_index(np.argmin(delta), delta.shape)
-        if delta[c, m] >= -tolerance:
-            break
-        medoids[m] = int(c)
-    return medoids
-
-
 def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
-             candidates: DataFrame | None = None, max_swaps: int = 200,
+             candidates: DataFrame | None = None, max_swaps: int = 1000,
              id_col: str = "session_id", block_rows: int = BLOCK_ROWS,
-             tolerance: float = 1e-10, exact_rows: int = EXACT_ROWS
-             ) -> tuple[DataFrame, list[str], float]:
+             tolerance: float = 1e-10) -> tuple[DataFrame, list[str], float]:
     """Partitioning around medoids (PAM), exact when every point is a candidate.
 
     ``candidates`` (a subset of ``points`` with the same columns) restricts the
     medoid choices; every swap is still costed over all points.  Returns the
     assignments ``(id, cluster, medoid_id, distance)`` with clusters numbered by
     ascending medoid id, the medoid ids in cluster order and the total distance.
-    Up to ``exact_rows`` points with no candidate list, the same BUILD and SWAP run
-    in numpy on the points collected in id order (ties go to the lower id, as in
-    the distributed passes); larger inputs never leave the cluster.
+    Raises an error if a swap still helps after ``max_swaps``.
     """
     pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
     cands = pts if candidates is None else materialize(
@@ -334,17 +267,6 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     if m < k:
         raise ValueError(f"k-medoids needs at least k={k} candidates, got {m}")
     coords = {}
-    if candidates is None and n <= exact_rows:
-        rows = bounded_rows(pts.orderBy(id_col), exact_rows, "points for exact PAM")
-        ids = [r[id_col] for r in rows]
-        x = np.array([[r[c] for c in cols] for r in rows], dtype=float)
-        d2 = np.zeros((len(x), len(x)))
-        for j in range(x.shape[1]):
-            d2 += (x[:, j, None] - x[None, :, j]) ** 2
-        d = np.sqrt(d2)
-        medoids = [ids[i] for i in pam_medoids(d, k, tolerance)]
-        coords = {ids[i]: x[i] for i in range(len(ids)) if ids[i] in medoids}
-        return _assign_medoids(pts, cols, sorted(medoids), coords, id_col)
     b_side = prefixed(cands, "b_", [id_col, *cols])
 
     def priced_pairs(near: DataFrame | None) -> DataFrame:
@@ -397,6 +319,8 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
         if best is None or best["delta"] >= -tolerance:
             break
         medoids[best["slot"]] = best["cand"]
+    else:
+        raise RuntimeError(f"k-medoids still improves after {max_swaps} swaps")
 
     medoids = sorted(medoids)
     for x in medoids:
