@@ -2,8 +2,8 @@
 
 Each test item is cut into word n-grams.  Training texts are scanned once for places that
 hold any of them; a fixed-size bit filter of the items' n-grams keeps everything else out.
-Of an item's n-grams, the half that is rarest in the training texts are its seeds, and a
-place is compared with an item only if they share a seed.  Smith-Waterman alignment over
+Those of an item's n-grams that are rare in the training texts are its seeds, and a place is
+compared with an item only if they share a seed.  Smith-Waterman alignment over
 words then scores the place, so copies with words replaced, added or left out are found.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.llm import words
@@ -22,6 +22,8 @@ from tracelab.llm.storage import stored, summed_vector
 FILTER_BITS = 21
 # Words kept on either side of a hit; hits nearer to each other form one place.
 MARGIN = 64
+# An n-gram this many times as frequent as the median one of its item is no seed.
+COMMON = 8
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +135,12 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
     grams = tests.select("test", F.explode(F.array_distinct("grams")).alias("gram"))
     common = hits.join(grams.select("gram").distinct(), "gram").groupBy("gram").agg(
         F.count("*").alias("n"))
-    by_rarity = Window.partitionBy("test").orderBy(F.coalesce("n", F.lit(0)), "gram")
-    seeds = (grams.join(common, "gram", "left")
-             .withColumn("rank", F.row_number().over(by_rarity))
-             .withColumn("grams", F.count("*").over(Window.partitionBy("test")))
-             .where("2 * rank <= grams + 1").select("test", "gram"))
+    counted = grams.join(common, "gram", "left").na.fill(0, ["n"])
+    # A copy with edits lacks some of the n-grams that whole copies have, so those it keeps
+    # are a little more frequent; only n-grams far above the item's median are left out.
+    usual = counted.groupBy("test").agg(F.percentile_approx("n", 0.5).alias("usual"))
+    seeds = counted.join(usual, "test").where(
+        F.col("n") <= COMMON * F.greatest("usual", F.lit(1))).select("test", "gram")
     pairs = hits.join(seeds, "gram").select("place", "test").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
