@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelab.llm import words
@@ -194,8 +194,11 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     entries = sets.select("set", "n", F.size("prefix").alias("reach"),
                           F.posexplode("prefix").alias("pos", "token"))
     shared = entries.groupBy("token").count().where("count > 1").select("token")
+    # Tokens that two sets can still share after this one: those behind the prefix, and those
+    # of the prefix that any other set has at all.
+    later = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("pos"))) - 1
     entries = stored(entries.join(shared, "token")
-                     .withColumn("rest", F.col("n") - F.col("pos") - 1), "shared_shingles")
+                     .withColumn("rest", F.col("n") - F.col("reach") + later), "shared_shingles")
 
     def tokens_of(wanted: DataFrame) -> DataFrame:
         """Token sets, made again from the texts of the wanted sets alone."""
