@@ -1,22 +1,8 @@
-from pyspark.sql import functions as F
+from tracelab.operators.columns import drop_incomplete, fill_missing
 
-from tracelab.operators.columns import (
-    add_null_columns, drop_columns, drop_incomplete, feature_vectors, fill_missing, keep_kinds,
-    keep_sessions, map_columns, select_columns)
 
-
-def test_column_helpers(spark):
-    df = spark.createDataFrame([("a", "String", 1.0, None, "x"), ("b", None, None, 2.0, "y"),
-                                ("c", "Single", 3.0, 4.0, "z")],
-                               "session_id string, type_name string, s_r1_human double, s_r2_human double, note string")
-    assert select_columns(df, "note", (2, 3), 1).columns == ["note", "type_name", "s_r1_human", "session_id"]
-    assert drop_columns(df, ["note"], prefix="s_").columns == ["session_id", "type_name"]
-    doubled = map_columns(df, lambda c: c * 2, suffixes=["_human"]).collect()
-    assert doubled[2]["s_r1_human"] == 6.0 and doubled[0]["note"] == "x"
-    assert add_null_columns(df, ["note", "extra"], "double").columns[-1] == "extra"
-    assert [r[0] for r in keep_kinds(df, ["String"], keep_null=True).select("session_id").collect()] == ["a", "b"]
-    ids = spark.createDataFrame([("a",), ("a",), ("q",)], "session_id string")
-    assert keep_sessions(df, ids).count() == 1
-    assert fill_missing(df, ["s_r1_human", "s_r2_human"]).where(F.col("s_r2_human") == 0).count() == 1
-    assert drop_incomplete(df, ["s_r1_human", "s_r2_human"]).count() == 1
-    assert feature_vectors(df, "session_id", ["s_r1_human"]).first()["features"] == [1.0]
+def test_missing_values_are_filled_or_dropped(spark):
+    df = spark.createDataFrame([("a", 1.0, None), ("b", None, 2.0), ("c", 3.0, 4.0)],
+                               "session_id string, x double, y double")
+    assert fill_missing(df, ["x", "y"]).where("x = 0 or y = 0").count() == 2
+    assert [r[0] for r in drop_incomplete(df, ["x", "y"]).collect()] == ["c"]

@@ -115,6 +115,29 @@ def test_incremental_matches_batch_in_any_order(spark, sf001, scratch):
     assert table.exceptAll(expected).count() == 0
 
 
+def test_changed_rules_reach_stored_sessions(spark, scratch):
+    from dataclasses import replace
+
+    t = small_tables(spark)
+    raw = t.trace_log.withColumn(incremental.UNIT, F.lit("file"))
+    state = os.path.join(scratch, "inc")
+    late = t.trace_log.where("session_id = 'a'").agg(F.max("time_stamp")).first()[0]
+    excluded = replace(t, session_exclusions=t.session_exclusions.unionByName(
+        t.session_exclusions.limit(1).withColumn("session_id", F.lit("b")), allowMissingColumns=True)
+        if t.session_exclusions.count() else spark.createDataFrame(
+            [("b", "made up", None)], t.session_exclusions.schema))
+    split = replace(t, session_repairs=spark.createDataFrame(
+        [("a", f"^{late}$", "a-later", "made up")], "session_id string, time_pattern string, "
+                                                   "new_session_id string, note string"))
+    versions = []
+    for tables in (t, excluded, split, t):
+        versions.append(incremental.update(tables, raw, state))
+        expected = cleaning.clean_trace(tables)
+        table = incremental.current_table(spark, state, expected.schema)
+        assert table.exceptAll(expected).count() == 0 and expected.exceptAll(table).count() == 0
+    assert len(set(versions)) == 4
+
+
 def test_stream_restart_gives_batch_result(spark, scratch):
     t = small_tables(spark)
     landing = os.path.join(scratch, "landing")

@@ -3,13 +3,11 @@
 from tracelab.functions.scalars import (
     DECIMAL_TEXT,
     combine_date_time,
-    date_stamp,
     epoch_seconds,
     matches,
     recode,
     round_even,
     short_id,
-    split_field,
     stamp_epoch,
     stamp_to_timestamp,
     to_number,
@@ -18,13 +16,11 @@ from tracelab.functions.scalars import (
 __all__ = [
     "DECIMAL_TEXT",
     "combine_date_time",
-    "date_stamp",
     "epoch_seconds",
     "matches",
     "recode",
     "round_even",
     "short_id",
-    "split_field",
     "stamp_epoch",
     "stamp_to_timestamp",
     "to_number",

@@ -69,13 +69,6 @@ def recode(c, mapping: Mapping[str, str] | Column) -> Column:
     return F.coalesce(F.try_element_at(table, col), col)
 
 
-def split_field(c, sep: str, n: int) -> Column:
-    """The n-th (1-based) piece of ``c`` split on the literal ``sep``; null when missing."""
-    import re
-
-    return F.get(F.split(_col(c), re.escape(sep)), n - 1)
-
-
 def matches(c, pattern, ignore_case: bool = False) -> Column:
     """Regular-expression test that is false, not null, for null input."""
     pat = F.lit(pattern) if isinstance(pattern, str) else pattern
@@ -132,6 +125,3 @@ def stamp_epoch(c) -> Column:
     return F.timestamp_diff("SECOND", origin, stamp_to_timestamp(c))
 
 
-def date_stamp(c) -> Column:
-    """A date as ``yyyyMMdd`` text, the stamp of a snapshot."""
-    return F.date_format(_col(c), "yyyyMMdd")

@@ -198,23 +198,27 @@ def assign_nearest(points: DataFrame, cols: Sequence[str], centres: np.ndarray,
 
 def block_pairs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                 n_left: int, n_right: int, block_rows: int = BLOCK_ROWS,
-                on: Sequence[str] = ()) -> DataFrame:
+                on: Sequence[str] = (), triangle: bool = False) -> DataFrame:
     """All (left, right) row pairs, by an equi-join on block numbers.
 
     Rows are hashed into blocks of about ``block_rows``; every left block meets every
     right block once, so each join group holds at most about ``block_rows`` squared
     pairs and no task sees a whole side.  ``on`` adds equality columns present on both
     sides (for example a reference-set number).  Columns keep their names, so the
-    sides should be prefixed beforehand.
+    sides should be prefixed beforehand.  With ``triangle``, both sides hold the same
+    points and each pair of different points is given once.
     """
     nl = max(1, math.ceil(n_left / block_rows))
     nr = max(1, math.ceil(n_right / block_rows))
     lb = F.pmod(F.xxhash64(F.col(left_key)), F.lit(nl)).cast("int")
     rb = F.pmod(F.xxhash64(F.col(right_key)), F.lit(nr)).cast("int")
-    lhs = left.select("*", lb.alias("__lb"), F.explode(F.sequence(F.lit(0), F.lit(nr - 1))).alias("__rb"))
-    rhs = right.select("*", rb.alias("__rb"), F.explode(F.sequence(F.lit(0), F.lit(nl - 1))).alias("__lb"))
+    first, last = (lb, rb) if triangle else (F.lit(0), F.lit(nl - 1))
+    lhs = left.select("*", lb.alias("__lb"), F.explode(F.sequence(first, F.lit(nr - 1))).alias("__rb"))
+    rhs = right.select("*", rb.alias("__rb"), F.explode(F.sequence(F.lit(0), last)).alias("__lb"))
     keys = ["__lb", "__rb"]
     cond = [lhs[k] == rhs[k] for k in keys] + [lhs[c] == rhs[c] for c in on]
+    if triangle:
+        cond.append((lhs["__lb"] < lhs["__rb"]) | (lhs[left_key] < rhs[right_key]))
     joined = lhs.join(rhs, cond, "inner")
     return joined.drop(lhs["__lb"]).drop(lhs["__rb"]).drop(rhs["__lb"]).drop(rhs["__rb"]).drop(
         *[rhs[c] for c in on])

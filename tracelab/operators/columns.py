@@ -1,70 +1,10 @@
-"""Column and row selection helpers for wide trace tables.
-
-Selections resolve names against ``df.columns`` on the driver and become one
-projection or filter, so Catalyst still prunes columns and pushes filters to the scan.
-"""
+"""Treatment of missing values before clustering."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-
-def select_columns(df: DataFrame, *selectors) -> DataFrame:
-    """Keep and order columns by name, 1-based position, or ``(first, last)`` range of
-    names or positions (inclusive).  A column chosen twice is kept once."""
-    cols = df.columns
-    chosen: list[str] = []
-
-    def index(s) -> int:
-        return s - 1 if isinstance(s, int) else cols.index(s)
-
-    for s in selectors:
-        if isinstance(s, tuple):
-            lo, hi = index(s[0]), index(s[1])
-            names = cols[lo:hi + 1]
-        else:
-            names = [cols[index(s)]]
-        chosen += [n for n in names if n not in chosen]
-    return df.select(*[F.col(f"`{n}`") for n in chosen])
-
-
-def drop_columns(df: DataFrame, names: Iterable[str] = (), prefix: str | None = None) -> DataFrame:
-    """Drop the named columns and, with ``prefix``, every column starting with it."""
-    gone = set(names) | ({c for c in df.columns if c.startswith(prefix)} if prefix else set())
-    return df.drop(*[c for c in df.columns if c in gone])
-
-
-def map_columns(df: DataFrame, fn: Callable[[Column], Column], names: Iterable[str] = (),
-                suffixes: Iterable[str] = ()) -> DataFrame:
-    """Apply one column function to the named columns and to columns ending in any
-    of ``suffixes``, in a single projection."""
-    targets = set(names) | {c for c in df.columns for s in suffixes if c.endswith(s)}
-    return df.select(*[fn(F.col(f"`{c}`")).alias(c) if c in targets else F.col(f"`{c}`")
-                       for c in df.columns])
-
-
-def add_null_columns(df: DataFrame, names: Sequence[str], dtype: str = "string") -> DataFrame:
-    """Add all-null columns of the given type for names not already present."""
-    missing = [n for n in names if n not in df.columns]
-    return df.select("*", *[F.lit(None).cast(dtype).alias(n) for n in missing])
-
-
-def keep_kinds(df: DataFrame, kinds: Sequence[str], keep_null: bool = False,
-               kind_col: str = "type_name") -> DataFrame:
-    """Rows whose kind is one of ``kinds`` (and null kinds when ``keep_null``)."""
-    cond = F.col(kind_col).isin(list(kinds))
-    if keep_null:
-        cond = cond | F.col(kind_col).isNull()
-    return df.where(F.coalesce(cond, F.lit(False)))
-
+from collections.abc import Sequence
 
-def keep_sessions(df: DataFrame, ids: DataFrame, key: str = "session_id") -> DataFrame:
-    """Rows whose key appears in ``ids`` (a semi join: each row at most once)."""
-    listed = ids.select(F.col(key).alias("__keep")).distinct()
-    return df.join(listed, F.col(key) == F.col("__keep"), "left_semi")
+from pyspark.sql import DataFrame
 
 
 def fill_missing(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
@@ -77,7 +17,3 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.na.drop("any", subset=list(cols))
 
 
-def feature_vectors(df: DataFrame, key: str, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """``(key, features)`` with the numeric columns packed, unstandardised, into an
-    array; ``pyspark.ml.functions.array_to_vector`` turns it into an MLlib vector."""
-    return df.select(key, F.array(*[F.col(c).cast("double") for c in cols]).alias(out))

@@ -47,12 +47,6 @@ def facility_names(codes: DataFrame, max_entries: int = 10_000) -> dict[str, str
             if r["code"] is not None}
 
 
-def facility_map(codes: DataFrame, max_entries: int = 10_000) -> Column:
-    """A literal map column from code text to facility name."""
-    names = facility_names(codes, max_entries)
-    return F.expr(_map_sql(names))
-
-
 def _map_sql(names: Mapping[str, str]) -> str:
     if not names:
         return "CAST(map() AS MAP<STRING,STRING>)"
@@ -116,12 +110,6 @@ def decode_state_columns(df: DataFrame, state: str, codes: Mapping[str, str],
     return stage3.selectExpr(*base, phase_sql, *fields, "news_visualized", "news_appeared")
 
 
-def split_news(news: Column) -> tuple[Column, Column]:
-    """Visualized and appeared news lists, kept as text."""
-    parts = F.split(news, r"\*")
-    return F.get(parts, 0), F.get(parts, 1)
-
-
 def decode_states(df: DataFrame, codes: Mapping[str, str], value: str = "value",
                   keep: Sequence[str] = ("seq", "session_id"),
                   layout: Mapping[str, Sequence[str]] = SLOT_LAYOUT) -> DataFrame:

@@ -35,9 +35,12 @@ from tracelab.operators.decode import (
     slot_columns,
 )
 from tracelab.operators.fills import DEFAULT_BUCKET_WIDTH, carry_fill
-from tracelab.runtime import join_small
+from tracelab.runtime import checkpoint_root, join_small
 from tracelab.sources.tables import TraceTables
 
+# Rows of the log that one task fills when values carry across sessions.
+GLOBAL_BUCKET_WIDTH = 1 << 17
+
 # The 12 game variables, in the order of the clean table.
 VARIABLES = ("FoodProduction", "FoodLoss", "Pollution", "Co2Emission", "Pleasure",
              "WorkAmount", "FoodDiversity", "Health", "WellBeing", "EnergyHuman",
@@ -115,7 +118,10 @@ def widen_and_fill(log: DataFrame, scope: str = "session",
         return carry_fill(staged, ["session_id"], "seq", ["__phase", *VARIABLES], origin,
                           bucket_width)
     if scope == "global":
-        across = carry_fill(staged, [], "seq", list(VARIABLES), None, bucket_width)
+        # The second fill reads its input twice; written once, the log is filled once.
+        checkpoint_root(log.sparkSession)
+        across = carry_fill(staged, [], "seq", list(VARIABLES), None,
+                            min(bucket_width, GLOBAL_BUCKET_WIDTH)).checkpoint()
         return carry_fill(across, ["session_id"], "seq", ["__phase"], origin, bucket_width)
     raise ValueError(f"unknown fill scope {scope!r}")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelab.runtime import checkpoint_root
 from tracelab.functions.scalars import round_even
 from tracelab.operators.fills import DEFAULT_BUCKET_WIDTH, first_rows, previous_row
 
@@ -42,9 +43,12 @@ def ordered_positions(df: DataFrame, order: Sequence, out: str = "position") ->
     """Number the rows of ``df`` 1.. in ``order`` with no gaps, without a global window.
 
     Rows are range-partitioned on the order, numbered within each partition, and
-    offset by the row counts of earlier partitions (one row per partition).
+    offset by the row counts of earlier partitions (one row per partition).  The ranged
+    rows are written once: their bounds come from a sample, and the counts and the numbers
+    must see the same ones.
     """
-    ranged = df.repartitionByRange(*order).withColumn("__p", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).withColumn("__p", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("__i", F.row_number().over(
         Window.partitionBy("__p").orderBy(*order)))
     sizes = local.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
