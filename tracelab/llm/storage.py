@@ -30,9 +30,10 @@ def summed_vector(df: DataFrame, size: int,
                   add: Callable[[pa.RecordBatch, np.ndarray], None]) -> np.ndarray:
     """Sum one vector of ``size`` doubles over all rows of a table.
 
-    ``add(batch, vector)`` adds a batch of rows to the vector of its task.  Tasks hand
-    on slices, and sums of at most ``FAN_IN`` slices at a time reach the next level, so
-    no task and no driver ever holds more than a fixed number of vectors.
+    ``add(batch, vector)`` adds a batch of rows to the vector of its task.  Tasks hand on
+    slices in single precision, which halves what is moved.  Sums of at most ``FAN_IN``
+    slices at a time reach the next level, so no task and no driver ever holds more than a
+    fixed number of vectors.
     """
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -45,13 +46,15 @@ def summed_vector(df: DataFrame, size: int,
         yield pa.RecordBatch.from_pydict({
             "source": pa.array([own] * len(at), pa.int64()),
             "slice": pa.array([i // SLICE for i in at], pa.int32()),
-            "total": pa.array([total[i:i + SLICE].tobytes() for i in at], pa.binary())})
+            "total": pa.array([total[i:i + SLICE].astype(np.float32).tobytes() for i in at],
+                              pa.binary())})
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(x, dtype=np.float64) for x in table["total"].to_pylist()]
+        parts = [np.frombuffer(x, dtype=np.float32) for x in table["total"].to_pylist()]
+        merged = np.sum(parts, axis=0, dtype=np.float64).astype(np.float32)
         return pa.table({"source": pa.array([table["source"][0].as_py()], pa.int64()),
                          "slice": pa.array([table["slice"][0].as_py()], pa.int32()),
-                         "total": pa.array([np.sum(parts, axis=0).tobytes()], pa.binary())})
+                         "total": pa.array([merged.tobytes()], pa.binary())})
 
     schema = "source long, slice int, total binary"
     sources = df.rdd.getNumPartitions()
@@ -62,5 +65,6 @@ def summed_vector(df: DataFrame, size: int,
         sources = -(-sources // FAN_IN)
     total = np.zeros(size)
     for row in parts.collect():
-        total[row["slice"] * SLICE:(row["slice"] + 1) * SLICE] += np.frombuffer(row["total"])
+        at = row["slice"] * SLICE
+        total[at:at + SLICE] += np.frombuffer(row["total"], dtype=np.float32)
     return total
