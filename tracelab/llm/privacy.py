@@ -78,17 +78,17 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """
     value = F.coalesce(F.col(text), F.lit(""))
     base = stored(documents.select(F.col(key).alias("key"), value.alias("text")).select(
-        "key", F.xxhash64("text").alias("text_hash"), all_matches(F.col("text"), PROTECTED).alias("known")),
-        "entities")
+        "key", F.xxhash64("text").alias("text_hash"),
+        all_matches(F.col("text"), PROTECTED).alias("known")), "entities")
 
     holders = documents.select(value.alias("text")).withColumn(
         "known", all_matches(F.col("text"), PROTECTED)).where(F.size("known") > 0)
     near = holders.select(
         F.xxhash64("text").alias("text_hash"), "text", "known",
         fingerprints(F.col("text"))[0].alias("print"))
-    near = near.select("text_hash", "text", "print", F.explode("known").alias("e")).select("text_hash", "print", F.lower("e.value").alias("entity"),
-             F.explode(_terms_near(F.col("text"), F.col("e"))).alias("term"))
-    near = stored(near, "near_terms")
+    near = near.select("text_hash", "text", "print", F.explode("known").alias("e"))
+    near = stored(near.select("text_hash", "print", F.lower("e.value").alias("entity"),
+                              F.explode(_terms_near(F.col("text"), F.col("e"))).alias("term")), "near_terms")
 
     total = float(max(base.select("text_hash").distinct().count(), 1))
     entities = (base.select("text_hash", F.explode("known").alias("e"))
