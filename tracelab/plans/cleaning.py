@@ -126,12 +126,6 @@ def widen_and_fill(log: DataFrame, scope: str = "session",
     raise ValueError(f"unknown fill scope {scope!r}")
 
 
-def energy_maxima(df: DataFrame, columns: dict[str, str]) -> dict[str, float | None]:
-    """Table-wide maxima of the given columns (nulls ignored), from one aggregate."""
-    row = df.agg(*[F.max(c).cast("double").alias(out) for out, c in columns.items()]).first()
-    return {out: row[out] for out in columns}
-
-
 def scaled(col: Column, top: Column | float | None, digits: int = 2) -> Column:
     """``round_even(col / top, digits)``; null when the maximum is zero or null."""
     top = top if isinstance(top, Column) else F.lit(top).cast("double")
@@ -203,7 +197,6 @@ def spread_variables(log: DataFrame, bucket_width: int = DEFAULT_BUCKET_WIDTH) -
                          *[to_number(v).alias(v) for v in VARIABLES])
 
 
-
 def _spread_variables_sql() -> str:
     number = ("CASE WHEN regexp_full_match(trim({t}), "
               "'[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
