@@ -75,6 +75,17 @@ def test_one_document_of_each_class_stays(spark):
     assert {900, 901, 902} <= {k for k, _ in left}
 
 
+def test_a_text_that_extends_another_is_its_copy(spark):
+    words = [f"w{i}" for i in range(103)]
+    rows = [(1, " ".join(words[:93])), (2, " ".join(words))]
+    for family in range(20):
+        own = [f"f{family}x{i}" for i in range(130)]
+        rows += [(len(rows) + 1, " ".join(own[:n])) for n in (130, 118, 112 - family)]
+    got = similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [
+        (k, c) for (k, _), c in zip(rows, brute(rows)[0])]
+
+
 def test_empty_table(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

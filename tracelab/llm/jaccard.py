@@ -194,11 +194,10 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     entries = sets.select("set", "n", F.size("prefix").alias("reach"),
                           F.posexplode("prefix").alias("pos", "token"))
     shared = entries.groupBy("token").count().where("count > 1").select("token")
-    # Tokens that two sets can still share after this one: those behind the prefix, and those
-    # of the prefix that any other set has at all.
+    # What a set holds after this token: in all, and in the prefix and in another set's prefix.
     later = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("pos"))) - 1
-    entries = stored(entries.join(shared, "token")
-                     .withColumn("rest", F.col("n") - F.col("reach") + later), "shared_shingles")
+    entries = stored(entries.join(shared, "token").withColumn("later", later)
+                     .withColumn("rest", F.col("n") - F.col("pos") - 1), "shared_shingles")
 
     def tokens_of(wanted: DataFrame) -> DataFrame:
         """Token sets, made again from the texts of the wanted sets alone."""
@@ -221,17 +220,28 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     sizes_fit = "100 * least(n, other_n) >= {0} * greatest(n, other_n)".format(percent)
 
-    def reach(n: Column, other_n: Column, rest: Column, other_rest: Column) -> Column:
-        return 1 + F.least(rest, other_rest) >= _least_overlap(n, other_n, percent)
+    def behind(n: Column) -> Column:
+        """Tokens of a set of this size that stand behind its prefix."""
+        return F.ceil(percent * n / F.lit(100.0) - 1e-9) - 1
+
+    def reach(least_n: Column, most_n: Column, later: Column, rest: Column) -> Column:
+        """Whether a set and one of these sizes can share enough from their first common token on.
+
+        What they share stands in both prefixes or behind the prefix that ends first, which
+        can be that of either set.
+        """
+        after = F.least(F.least("later", later) + behind(F.greatest("n", most_n)), "rest", rest)
+        return 1 + after >= _least_overlap(F.col("n"), least_n, percent)
+
+    fits = reach(F.col("other_n"), F.col("other_n"), F.col("other_later"), F.col("other_rest"))
 
     # Centres: the set that shares the largest part of its prefix.
     part = entries.groupBy("set").agg((F.count("*") / F.first("reach")).alias("part"))
     centres = entries.join(part, "set").groupBy("token").agg(
-        F.max(F.struct("part", F.expr("-set as low"), "n", "rest")).alias("c"))
-    centres = centres.select("token", (-F.col("c.low")).alias("centre"),
-                             F.col("c.n").alias("other_n"), F.col("c.rest").alias("other_rest"))
-    to_centres = (entries.join(centres, "token").where("set != centre").where(sizes_fit)
-                  .where(reach(F.col("n"), F.col("other_n"), F.col("rest"), F.col("other_rest")))
+        F.max(F.struct("part", F.expr("-set as low"), "n", "later", "rest")).alias("c"))
+    centres = centres.select("token", (-F.col("c.low")).alias("centre"), F.col("c.n").alias("other_n"),
+                             F.col("c.later").alias("other_later"), F.col("c.rest").alias("other_rest"))
+    to_centres = (entries.join(centres, "token").where("set != centre").where(sizes_fit).where(fits)
                   .select(F.col("set").alias("a"), F.col("centre").alias("b")).distinct())
     links = _linked(to_centres, sets, tokens_of, percent)
 
@@ -240,24 +250,26 @@ def similar_texts(documents: DataFrame, key: str = "doc_id", text: str = "text",
     widths = groups.groupBy("component").agg(F.count("*").alias("width"))
     named = entries.join(groups.join(widths, "component").withColumnRenamed("node", "set"),
                          "set", "left").select(
-        "token", "set", "n", "rest", F.coalesce("component", "set").alias("group"),
+        "token", "set", "n", "later", "rest", F.coalesce("component", "set").alias("group"),
         F.coalesce("width", F.lit(1)).alias("width"))
     named = stored(named, "grouped_shingles")
     cells = named.groupBy("token", "group").agg(
         F.first("width").alias("group_width"), F.min("n").alias("least_n"),
-        F.max("n").alias("most_n"), F.max("rest").alias("most_rest"))
+        F.max("n").alias("most_n"), F.max("later").alias("most_later"),
+        F.max("rest").alias("most_rest"))
     cells = cells.withColumnRenamed("group", "other")
     nearest = F.greatest(F.col("least_n"), F.ceil(percent * F.col("n") / 100.0 - 1e-9))
+    farthest = F.least(F.col("most_n"), F.floor(100 * F.col("n") / F.lit(float(percent)) + 1e-9))
     open_cells = named.join(cells, "token").where(
         "(width < group_width or (width = group_width and group > other)) "
         f"and 100 * least_n <= 100 * n * 100 / {percent} + 100 "
         f"and 100 * most_n >= {percent} * n").where(
-        reach(F.col("n"), nearest, F.col("rest"), F.col("most_rest"))).select(
-        "token", "other", "set", "n", "rest")
+        reach(nearest, farthest, F.col("most_later"), F.col("most_rest"))).select(
+        "token", "other", "set", "n", "later", "rest")
     members = named.select("token", F.col("group").alias("other"), F.col("set").alias("b"),
-                           F.col("n").alias("other_n"), F.col("rest").alias("other_rest"))
-    across = (open_cells.join(members, ["token", "other"]).where(sizes_fit)
-              .where(reach(F.col("n"), F.col("other_n"), F.col("rest"), F.col("other_rest")))
+                           F.col("n").alias("other_n"), F.col("later").alias("other_later"),
+                           F.col("rest").alias("other_rest"))
+    across = (open_cells.join(members, ["token", "other"]).where(sizes_fit).where(fits)
               .select(F.col("set").alias("a"), "b").distinct())
     links = links.union(_linked(across, sets, tokens_of, percent))
 
