@@ -37,5 +37,20 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert got[None].text == ""
 
 
+def test_copies_and_long_passages_do_not_shield_boilerplate(spark):
+    pick = random.Random(8)
+
+    def letters(lines):
+        return [" ".join("".join(pick.choices("abcdefghij", k=6)) for _ in range(15)) + "." for _ in range(lines)]
+
+    notice, passage, copied = letters(1), letters(8), letters(9)
+    own = {i: letters(3) for i in range(30)}
+    rows = [(i, "\n".join((notice if i < 10 else passage) + own[i])) for i in own]
+    rows += [(i, "\n".join(copied + notice)) for i in range(100, 140)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {
+        i: "\n".join(own.get(i, copied)) for i, _ in rows}
+
+
 def test_empty_table(spark):
     assert drop_recurring_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -7,9 +7,9 @@ content of each segment makes up the leaf's template; segments with fields that
 lines are generalised.  A template that recurs in documents that
 are otherwise unrelated is boilerplate, and its lines are dropped.
 
-Copies of one document repeat all its lines without being boilerplate.  Each document
-therefore carries fingerprints that copies and near copies share, and a template must
-recur under several of them, none of which may account for most of it.
+Copies of one document repeat all its lines without being boilerplate.  Each class of
+copies and near copies therefore counts as one document, and a template must recur in
+several classes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelab.llm.jaccard import similar_texts
 from tracelab.llm.storage import stored
 from tracelab.llm.words import WORD
 
@@ -71,24 +72,20 @@ def fingerprints(text: Column) -> Column:
         lambda other: F.array(F.array_min(h), F.array_max(h), F.array_min(other), F.array_max(other))))
 
 
-def _recurring(lines: DataFrame, by: str, documents: int) -> DataFrame:
-    """Values of ``by`` found in enough documents, most of them unrelated to each other."""
-    often = lines.groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by)
-    return (lines.select(by, "prints").join(often, by)
-            .select(by, F.posexplode("prints").alias("order", "print"))
-            .groupBy(by, "order", "print").agg(F.count("*").alias("n"))
-            .groupBy(by, "order").agg(F.sum("n").alias("all"), F.max("n").alias("most"),
-                                      F.count("*").alias("prints"))
-            .where((F.col("prints") >= documents) & (2 * F.col("most") <= F.col("all")))
-            .select(by).distinct())
+def _recurring(lines: DataFrame, by: str, classes: DataFrame, documents: int) -> DataFrame:
+    """Values of ``by`` found in enough documents, each class of near copies counted once."""
+    held = lines.select(by, "row").distinct()
+    often = held.groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by)
+    return (held.join(often, by).join(classes, "row").select(by, "class").distinct()
+            .groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by))
 
 
 def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents: int = 3,
                          min_words: int = 5, lead: int = 4, agreement: float = 0.5) -> DataFrame:
     """Documents without the lines of templates that recur across them.
 
-    A template recurs when its lines stand in documents of at least ``min_documents``
-    fingerprints and no fingerprint has more than half of them.  A line belongs to its
+    A template recurs when its lines stand in at least ``min_documents`` documents that are
+    not near copies of one another.  A line belongs to its
     leaf's template when at least ``agreement`` of its segments hold the leaf's most
     common content; a line that recurs word for word is a template of its own.  Lines of
     fewer than ``min_words`` words are too short to tell boilerplate from chance and stay.
@@ -101,20 +98,25 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
     def long_enough(line: Column) -> Column:
         return line.rlike(rf"^(?:{SPACES})?(?:{WORD}{SPACES}){{{min_words - 1}}}[^\x20\x09-\x0D]")
 
-    # Fingerprints and keys are made before the lines are spread out, once per document.
+    texts = documents.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    classes = stored(similar_texts(texts, key="row").select(
+        "row", F.col("component_id").alias("class")).distinct(), "text_classes")
+
+    # Keys are made before the lines are spread out, once per document.
     lines = documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("row"), fingerprints(F.col(text)).alias("prints"),
+        F.xxhash64(text).alias("row"),
         F.transform(F.filter(F.array_distinct(F.split(text, "\n")), long_enough),
                     lambda line: _line_key(line, lead)).alias("keys"))
-    lines = stored(lines.select("row", "prints", F.explode("keys").alias("k"))
-                   .select("row", "prints", "k.*"), "lines")
+    lines = stored(lines.select("row", F.explode("keys").alias("k"))
+                   .select("row", "k.*"), "lines")
 
-    word_for_word = _recurring(lines, "line", min_documents)
+    word_for_word = _recurring(lines, "line", classes, min_documents)
 
     # Leaves whose lines differ get a template from the most common content of each segment.
     varied = lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    varied = stored(lines.join(varied.join(_recurring(lines, "leaf", min_documents), "leaf")
-                               .select("leaf"), "leaf"), "leaf_lines")
+    varied = varied.join(_recurring(lines, "leaf", classes, min_documents), "leaf").select("leaf")
+    varied = stored(lines.join(varied, "leaf"), "leaf_lines")
     usual = (varied.select("leaf", F.posexplode("segments").alias("segment", "content"))
              .groupBy("leaf", "segment", "content").agg(F.count("*").alias("n"))
              .groupBy("leaf", "segment").agg(F.max(F.struct("n", "content")).alias("top"))
@@ -124,7 +126,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
     fitting = varied.join(usual, "leaf").where(
         F.size(F.filter(alike, lambda x: x))
         >= agreement * F.size(F.filter("segments", lambda s: s.isNotNull())))
-    by_template = fitting.join(_recurring(fitting, "leaf", min_documents), "leaf").select("line")
+    by_template = fitting.join(_recurring(fitting, "leaf", classes, min_documents), "leaf").select("line")
 
     dropped = word_for_word.union(by_template).distinct()
     found = lines.select("row", "line").distinct().join(dropped, "line").groupBy("row").agg(
