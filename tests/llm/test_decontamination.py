@@ -44,6 +44,18 @@ def test_copies_and_edited_copies_are_found(spark):
         assert r.first_word <= 100 and r.last_word >= 135
 
 
+def test_leaks_repeated_often_are_found(spark):
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(3000)]
+    items = [pick.sample(words, 39) for _ in range(3)]
+    leaks = [items[0][:20], ["changed" if k % 7 == 3 else w for k, w in enumerate(items[1])], items[2]]
+    docs = [(i, " ".join(pick.choices(words, k=80) + leaks[i % 3] + pick.choices(words, k=80)))
+            for i in range(120)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i % 3) for i in range(120)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some words that are long enough")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words that are long enough")], "item_id long, text string")

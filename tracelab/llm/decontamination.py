@@ -1,10 +1,11 @@
-"""Search for benchmark items in training texts: rare n-gram seeds, then local alignment.
+"""Search for benchmark items in training texts: shared n-grams, then local alignment.
 
 Each test item is cut into word n-grams.  Training texts are scanned once for places that
 hold any of them; a fixed-size bit filter of the items' n-grams keeps everything else out.
-Those of an item's n-grams that are rare in the training texts are its seeds, and a place is
-compared with an item only if they share a seed.  Smith-Waterman alignment over
-words then scores the place, so copies with words replaced, added or left out are found.
+A place is compared with every item that it shares an n-gram with, however often that n-gram
+occurs, so leaks that are repeated many times are found like single ones.  Places that hold
+too few of an item's words to reach the score are passed over; Smith-Waterman alignment over
+words scores the others, so copies with words replaced, added or left out are found.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from tracelab.llm.storage import stored, summed_vector
 FILTER_BITS = 21
 # Words kept on either side of a hit; hits nearer to each other form one place.
 MARGIN = 64
-# An n-gram this many times as frequent as the median one of its item is no seed.
-COMMON = 8
 
 
 def _slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,22 +132,16 @@ def find_leaks(documents: DataFrame, items: DataFrame, key: str = "doc_id", text
 
     hits = places.select("place", F.explode("grams").alias("gram"))
     grams = tests.select("test", F.explode(F.array_distinct("grams")).alias("gram"))
-    common = hits.join(grams.select("gram").distinct(), "gram").groupBy("gram").agg(
-        F.count("*").alias("n"))
-    counted = grams.join(common, "gram", "left").na.fill(0, ["n"])
-    # A copy with edits lacks some of the n-grams that whole copies have, so those it keeps
-    # are a little more frequent; only n-grams far above the item's median are left out.
-    usual = counted.groupBy("test").agg(F.percentile_approx("n", 0.5).alias("usual"))
-    seeds = counted.join(usual, "test").where(
-        F.col("n") <= COMMON * F.greatest("usual", F.lit(1))).select("test", "gram")
-    pairs = hits.join(seeds, "gram").select("place", "test").distinct()
+    pairs = hits.join(grams, "gram").select("place", "test").distinct()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = []
             for item, place in zip(batch.column("item_words"), batch.column("words")):
-                item = item.values.to_numpy()
-                scores.append(alignment(item, place.values.to_numpy())[0] / len(item))
+                item, place = item.values.to_numpy(), place.values.to_numpy()
+                # No more words can match than the place holds at all.
+                most = np.isin(item, place).sum() / len(item)
+                scores.append(alignment(item, place)[0] / len(item) if most >= least_score else 0.0)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in ("key", "item", "first_word", "last_word")),
                  pa.array(scores, pa.float64())],
