@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import (decontamination, jaccard, language_model, mixing, privacy, quality, secrets,
-                          spans, templates, toxicity, webpages)
+from tracelab.llm import (decontamination, jaccard, language_model, mixing, nearest, phrases, privacy,
+                          quality, secrets, spans, templates, toxicity, webpages)
+from tracelab.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document, learned from nine tenths of them."""
     return language_model.score_texts(_table(spark, folder, "documents"), _fold("doc_id", 10) == 0)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language: 2 to 5 words, found 100 times or more."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"), least=100, top=2000)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For one vector in twenty, the 20 others with the largest inner product, in 64ths."""
+    vectors = stored(nearest.quantised(_table(spark, folder, "embeddings"), "vec_id", "embedding", 64), "vectors")
+    return nearest.top_scores(vectors.where("id % 20 = 0"), vectors, k=20)
