@@ -1,3 +1,8 @@
+import random
+
+import pytest
+
+from brute import spearman
 from tracelab.operators.trends import average_rank, grouped_spearman
 
 
@@ -32,3 +37,24 @@ def test_average_rank_example(spark):
                                "i long, g string, v double")
     got = {r["i"]: r["rank"] for r in average_rank(df, ["g"], "v").collect()}
     assert got == {0: 1.0, 1: 2.5, 2: 2.5, 3: 4.0, 4: None}
+
+
+@pytest.mark.parametrize("width", [0.3, 7, 1e9])
+def test_ranges_of_any_width_give_the_same_ranks(spark, width):
+    """One group holds most rows; some keys are null."""
+    rng = random.Random(3)
+    rows = [("long" if i % 4 else rng.choice([None, "short"]), rng.choice([None, "I", "II"]),
+             rng.choice([None, float(rng.randrange(-40, 40))]) if i % 9 == 0 else float(rng.randrange(-40, 40)),
+             rng.choice([None, 0.1, 0.2, 0.7, -3.0])) for i in range(900)]
+    df = spark.createDataFrame(rows, "s string, p string, x double, y double")
+    groups = {}
+    for s, p, x, y in rows:
+        groups.setdefault((s, p), []).append((x, y))
+    got = {(r.s, r.p): (r.pairs, r.rho) for r in grouped_spearman(df, ["s", "p"], "x", {"m": "y"}, width=width).collect()}
+    want = {k: [(x, y) for x, y in v if x is not None and y is not None] for k, v in groups.items()}
+    assert got == {k: spearman(*zip(*v))[::-1] if v else (0, None) for k, v in want.items()}
+    ranks = average_rank(df, ["s", "p"], "x", width=width).where("x is not null")
+    for r in ranks.collect():
+        values = [x for x, _ in groups[r.s, r.p] if x is not None]
+        below, ties = sum(v < r.x for v in values), values.count(r.x)
+        assert r["rank"] == below + (ties + 1) / 2

@@ -1,10 +1,9 @@
 """Average ranks and grouped Spearman correlation.
 
-Ranks come from counts of distinct values, not from a window over rows: rows are
-first aggregated to ``(group, value, count)`` with map-side combining, and only those
-distinct values are ordered per group.  A session holding a third of the log costs
-one task as many rows as it has distinct values, and the row-level work is a
-partitioned join and a partial aggregation.
+Ranks come from counts of distinct values: rows are first aggregated to ``(group, value,
+count)`` with map-side combining.  The values of a group are then cut into ranges of fixed
+width.  Counts run up within each range, and a table with one row per range carries the
+totals of the lower ones, so a session that holds a third of the log is ranked by many tasks.
 
 Spearman's rho is the Pearson correlation of average ranks.  With ``n`` pairs the
 centred, doubled rank ``d = 2 * rank - (n + 1)`` is a whole number, so the three
@@ -22,6 +21,9 @@ from tracelab.functions.scalars import round_even
 
 _EXACT = "decimal(38,0)"
 
+# Width of the value ranges that one task ranks, such as 18 hours of elapsed seconds.
+VALUE_RANGE = 1 << 16
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
@@ -33,30 +35,40 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def value_ranks(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Per group and distinct non-null value: ``below`` (rows with smaller values),
-    ``ties`` (rows with this value) and ``n`` (rows in the group)."""
-    counts = (df.where(F.col(col).isNotNull())
-              .groupBy(*keys, col).agg(F.count(F.lit(1)).alias("ties")))
-    ordered = Window.partitionBy(*keys).orderBy(col)
-    return counts.select(
-        *keys, col, "ties",
-        F.coalesce(F.sum("ties").over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("below"),
-        F.sum("ties").over(Window.partitionBy(*keys)).alias("n"),
-    )
-
+def value_ranks(df: DataFrame, keys: Sequence[str], col: str, weight: str | None = None,
+                width: float = VALUE_RANGE) -> DataFrame:
+    """Per group and distinct non-null value: ``below`` (rows with smaller values), ``ties``
+    (rows with this value) and ``n`` (rows in the group).
 
-def average_rank(df: DataFrame, keys: Sequence[str], col: str, out: str = "rank") -> DataFrame:
+    ``weight`` names a column with the number of rows that each row stands for.  ``width``
+    only decides how the work is cut, never the result.
+    """
+    keys = list(keys)
+    counts = (df.where(F.col(col).isNotNull())
+              .groupBy(*keys, col).agg(F.sum(weight or F.lit(1)).alias("ties"))
+              .withColumn("__range", F.floor(F.col(col) / F.lit(float(width)))))
+    within = Window.partitionBy(*keys, "__range").orderBy(col)
+    local = counts.withColumn("__up_to", F.sum("ties").over(within))
+    ranges = counts.groupBy(*keys, "__range").agg(F.sum("ties").alias("__rows"))
+    across = Window.partitionBy(*keys)
+    before = F.sum("__rows").over(across.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select(*keys, "__range", F.coalesce(before, F.lit(0)).alias("__before"),
+                           F.sum("__rows").over(across).alias("n"))
+    return null_safe_join(local, ranges, [*keys, "__range"]).select(
+        *keys, col, "ties", (F.col("__before") + F.col("__up_to") - F.col("ties")).alias("below"), "n")
+
+
+def average_rank(df: DataFrame, keys: Sequence[str], col: str, out: str = "rank",
+                 width: float = VALUE_RANGE) -> DataFrame:
     """Add the 1-based rank of ``col`` within ``keys``; ties share the mean of their
     positions ([1, 2, 2, 3] gives 1, 2.5, 2.5, 4).  Null values get a null rank."""
-    ranks = value_ranks(df, keys, col).select(
+    ranks = value_ranks(df, keys, col, width=width).select(
         *keys, col, (F.col("below") + (F.col("ties") + 1) / 2.0).alias(out))
     return null_safe_join(df, ranks, list(keys) + [col], "left")
 
 
 def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str, str],
-                     digits: int = 3) -> DataFrame:
+                     digits: int = 3, width: float = VALUE_RANGE) -> DataFrame:
     """Spearman's rho of ``x`` against each column in ``ys`` per group, in long form.
 
     Output: ``keys``, ``measure`` (the names of ``ys``), ``pairs`` (complete pairs
@@ -76,19 +88,21 @@ def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str
     pairs = (long.groupBy(*group, "__x", "__y").agg(F.count(F.lit(1)).alias("__n"))
              .withColumn("__w", F.when(complete, F.col("__n")).otherwise(0)))
 
-    def centred(col: str) -> Column:
-        """Twice the distance of the average rank from the middle rank."""
-        up_to = F.sum("__w").over(Window.partitionBy(*group).orderBy(col))
-        ties = F.sum("__w").over(Window.partitionBy(*group, col))
-        return (2 * up_to - ties - F.sum("__w").over(Window.partitionBy(*group))).cast(_EXACT)
+    def with_centred(rows: DataFrame, col: str, out: str) -> DataFrame:
+        """Add twice the distance of the average rank from the middle rank."""
+        ranks = value_ranks(pairs.where("__w > 0"), group, col, "__w", width)
+        centred = 2 * F.col("below") + F.col("ties") - F.col("n")
+        return null_safe_join(rows, ranks.select(*group, col, centred.cast(_EXACT).alias(out)),
+                              [*group, col], "left")
+
+    scored = with_centred(with_centred(pairs, "__x", "__dx"), "__y", "__dy")
+
+    def total(a: str, b: str) -> Column:
+        return F.sum(F.when(F.col("__w") > 0, F.col("__w") * F.col(a) * F.col(b)))
 
-    scored = pairs.select(*group, "__w", centred("__x").alias("__dx"), centred("__y").alias("__dy"))
     res = scored.groupBy(*group).agg(
-        F.sum("__w").alias("pairs"),
-        F.sum(F.col("__w") * F.col("__dx") * F.col("__dy")).alias("__sxy"),
-        F.sum(F.col("__w") * F.col("__dx") * F.col("__dx")).alias("__sxx"),
-        F.sum(F.col("__w") * F.col("__dy") * F.col("__dy")).alias("__syy"),
-    )
+        F.sum("__w").alias("pairs"), total("__dx", "__dy").alias("__sxy"),
+        total("__dx", "__dx").alias("__sxx"), total("__dy", "__dy").alias("__syy"))
     sxx = F.col("__sxx").cast("double")
     syy = F.col("__syy").cast("double")
     rho = F.when((F.col("pairs") >= 2) & (sxx > 0) & (syy > 0),
