@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelab.operators import gap, validation
-from tracelab.plans import analysis, cleaning, quality, reconcile, sessions, strategies
+from tracelab.plans import (analysis, behaviour, cleaning, courses, quality, reconcile, sessions,
+                            strategies)
 from tracelab.sources.tables import TraceTables
 
 
@@ -243,6 +244,49 @@ def session_by_ordinal(spark: SparkSession, base_dir: str,
         "ordinal", "session_id", "seq", "measure", "t_min", "value")
 
 
+# Behaviour and courses of play --------------------------------------------------------
+
+def action_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of 2 to 5 actions that a tenth of the sessions or more have in common."""
+    return behaviour.action_patterns(_clean(spark, base_dir))
+
+
+def responses_to_feedback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What players do after health, pleasure or well-being falls or rises."""
+    return behaviour.responses_to_feedback(_clean(spark, base_dir))
+
+
+def session_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elements explored, score views, turns and returns to zero per session."""
+    return behaviour.session_indicators(_clean(spark, base_dir))
+
+
+def facility_network(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities that players install together in each phase."""
+    return behaviour.facility_network(_clean(spark, base_dir))
+
+
+def phase_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which energies and outcomes each session favours in each phase."""
+    return behaviour.phase_balance(_clean(spark, base_dir))
+
+
+def cluster_energy_curves(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Sessions grouped by the shape of their energy curves."""
+    return courses.cluster_energy_curves(_clean(spark, base_dir), k)
+
+
+def session_factors(spark: SparkSession, base_dir: str, factors: int = 3) -> DataFrame:
+    """The few dimensions along which the game's variables differ between sessions."""
+    return courses.session_factors(_clean(spark, base_dir), factors)
+
+
+def expert_trace_distance(spark: SparkSession, base_dir: str, expert: str | None = None) -> DataFrame:
+    """Edits between each session's actions and an expert's."""
+    t = _tables(spark, base_dir)
+    return courses.expert_trace_distance(cleaning.clean_trace(t), t.facility_codes, expert)
+
+
 # Strategies ---------------------------------------------------------------------------
 
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
