@@ -32,10 +32,21 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Bits per character from which a window looks random, by the characters of the string.
 LIMITS = {r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z0-9]+$": 3.6, "": 3.8}
 # Strings that are long or dense without being secret: without both letters and digits,
-# UUIDs, dates with times, and paths or names made of plain words.
+# UUIDs, and dates with times.  Paths and names made of plain words are told by their parts.
 ALLOWED = (r"^[^0-9]+$", r"^[^A-Za-z]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]", r"^([A-Za-z]+[0-9]{0,4}[/_=+-]+)+([A-Za-z]*[0-9]{0,4})$")
+           r"^[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]")
+
+
+def _plain_parts(value: Column) -> Column:
+    """Whether a string is made of words, each with up to four digits, between separators.
+
+    The parts are tested one by one: a single pattern with a repeated group needs a stack
+    as deep as the string has parts.
+    """
+    parts = F.split(value, "[/_=+-]+")
+    return ((F.size(parts) > 1) & F.element_at(parts, -1).rlike("^[A-Za-z]*[0-9]{0,4}$")
+            & F.forall(F.slice(parts, 1, F.size(parts) - 1), lambda part: part.rlike("^[A-Za-z]+[0-9]{0,4}$")))
 
 
 def densest_window(value: Column) -> Column:
@@ -70,7 +81,7 @@ def densest_window(value: Column) -> Column:
 
 
 def _looks_random(value: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = _plain_parts(value)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     limit = F.lit(None).cast("double")
