@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import round_even
+from tracelab.runtime import stored
 
 _EXACT = "decimal(38,0)"
 
@@ -87,6 +88,7 @@ def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str
     complete = F.col("__x").isNotNull() & F.col("__y").isNotNull()
     pairs = (long.groupBy(*group, "__x", "__y").agg(F.count(F.lit(1)).alias("__n"))
              .withColumn("__w", F.when(complete, F.col("__n")).otherwise(0)))
+    pairs = stored(pairs, "spearman_pairs")
 
     def with_centred(rows: DataFrame, col: str, out: str) -> DataFrame:
         """Add twice the distance of the average rank from the middle rank."""

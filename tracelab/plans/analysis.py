@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelab.functions.scalars import round_even
 from tracelab.operators.trends import grouped_spearman, pivot_features
 from tracelab.plans.cleaning import state_rows
+from tracelab.runtime import stored
 
 MEASURES = ("fossil", "green", "human")
 PHASES = ("I", "II")
@@ -35,8 +36,8 @@ def rank_states(clean: DataFrame, col: str = "prop_fossil") -> DataFrame:
     """Average rank of ``col`` within session and phase over state rows with a value."""
     from tracelab.operators.trends import average_rank
 
-    rows = state_rows(clean).where(F.col(col).isNotNull()).select(
-        "seq", "session_id", "phase", col)
+    rows = stored(state_rows(clean).where(F.col(col).isNotNull()).select(
+        "seq", "session_id", "phase", col), "ranked_states")
     return average_rank(rows, ["session_id", "phase"], col, "rank")
 
 
@@ -45,7 +46,8 @@ def trim_to_first_activity(states: DataFrame) -> DataFrame:
 
     The trigger is the first row in ``seq`` order with a non-zero energy; rows at or
     after its elapsed second stay, including earlier rows of that same second.
-    Sessions never active vanish.  ``t_min`` is minutes since the first kept row.
+    Sessions never active vanish.  ``t_min`` is minutes since the first kept row.  The
+    state rows are read several times, so callers pass a stored table.
     """
     active = F.lit(False)
     for c in ENERGY_COLUMNS:
@@ -79,7 +81,9 @@ def phase_markers(rows: DataFrame, time_col: str, key: str = "session_id") -> Da
 def session_timelines(clean: DataFrame) -> DataFrame:
     """Trimmed, rebased energy-share series of state rows, one row per kept row and
     measure, with each session's phase markers on every row."""
-    trimmed = trim_to_first_activity(state_rows(clean))
+    states = state_rows(clean).select("session_id", "seq", "elapsed_s", "elapsed_min", "phase", *ENERGY_COLUMNS,
+                                      *[f"prop_{m}" for m in MEASURES])
+    trimmed = stored(trim_to_first_activity(stored(states, "timeline_states")), "timelines")
     markers = phase_markers(trimmed, "t_min").drop("last_min")
     series = trimmed.select(
         "session_id", "seq", "t_min", "phase",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracelab.operators.decode import SLOT_LAYOUT
 from tracelab.operators.sequences import nearest_values, recent_values
 from tracelab.plans.cleaning import ENERGIES, state_rows
-from tracelab.runtime import checkpoint_root
+from tracelab.runtime import stored
 
 ACTIONS = ("Install", "Remove", "Adjust")
 OUTCOMES = ("Health", "Pleasure", "WellBeing")
@@ -36,10 +36,9 @@ def action_patterns(clean: DataFrame, longest: int = 5, min_share: float = 0.1)
     """
     steps = clean.where(F.col("type").isin("game", "ui") & F.col("verb").isNotNull()).select(
         "session_id", "seq", "verb")
-    checkpoint_root(clean.sparkSession)
     # One row per session and window of verbs is all that the counts need.
-    windows = (recent_values(steps, ["session_id"], "seq", "verb", longest, "recent")
-               .groupBy("session_id", "recent").agg(F.count("*").alias("n")).checkpoint())
+    recent = recent_values(stored(steps, "player_steps"), ["session_id"], "seq", "verb", longest, "recent")
+    windows = stored(recent.groupBy("session_id", "recent").agg(F.count("*").alias("n")), "step_windows")
     least = windows.agg(F.count_distinct("session_id")).first()[0] * min_share
     found: list[DataFrame] = []
     for length in range(2, longest + 1):
@@ -51,7 +50,7 @@ def action_patterns(clean: DataFrame, longest: int = 5, min_share: float = 0.1)
                 rows = rows.join(part, F.slice("verbs", first, length - 1) == F.col("part"), "left_semi")
         counts = (rows.groupBy("verbs", "session_id").agg(F.sum("n").alias("n"))
                   .groupBy("verbs").agg(F.sum("n").alias("occurrences"), F.count("*").alias("sessions")))
-        found.append(counts.where(F.col("sessions") >= least).checkpoint())
+        found.append(stored(counts.where(F.col("sessions") >= least), "common_patterns"))
     return reduce(DataFrame.union, found).select(
         F.array_join("verbs", ">").alias("pattern"), F.size("verbs").alias("length"), "occurrences", "sessions")
 
@@ -63,7 +62,7 @@ def responses_to_feedback(clean: DataFrame) -> DataFrame:
     ``same_source`` tells whether it changes the element that the action before the feedback
     changed.  Returns ``outcome, change, response, same_source, n, sessions``.
     """
-    rows = clean.select("session_id", "seq", "type_name", "verb", "source", *OUTCOMES)
+    rows = stored(clean.select("session_id", "seq", "type_name", "verb", "source", *OUTCOMES), "feedback_rows")
     action = F.when(is_action(), F.struct("verb", "source"))
     state = F.when(F.col("type_name") == "String", F.struct(*OUTCOMES))
     seen = state_rows(nearest_values(rows, ["session_id"], "seq", {"earlier": state, "last": action},
@@ -82,6 +81,8 @@ def responses_to_feedback(clean: DataFrame) -> DataFrame:
 def session_indicators(clean: DataFrame) -> DataFrame:
     """Per session: facilities explored in phase I and their order, visits to the score view, and
     how often each energy turns (changes against its last change) and returns to zero."""
+    clean = stored(clean.select("session_id", "seq", "type_name", "phase", "verb", "source", *ENERGIES.values(),
+                                *INSTALLED), "indicator_rows")
     states = state_rows(clean)
     slots = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(c).alias("name")) for i, c in enumerate(INSTALLED)])
     shown = (states.where("phase = 'I'").select("session_id", "seq", F.explode(slots).alias("s"))

@@ -16,7 +16,7 @@ from tracelab.operators.decode import facility_names
 from tracelab.plans.analysis import ENERGY_COLUMNS, trim_to_first_activity
 from tracelab.plans.behaviour import INSTALLED, is_action
 from tracelab.plans.cleaning import VARIABLES, state_rows
-from tracelab.runtime import materialize
+from tracelab.runtime import materialize, stored
 
 CURVE_ENERGIES = ("EnergyHuman", "EnergyGreen", "EnergyFossil")
 
@@ -29,7 +29,9 @@ def energy_curves(clean: DataFrame, steps: int = 20) -> DataFrame:
     Time starts at the player's first move and ends at the last state row.  A moment shows the
     latest row up to it, so a session needs one row per moment, however many it has.
     """
-    kept = trim_to_first_activity(state_rows(clean)).select("session_id", "seq", "elapsed_s", *ENERGY_COLUMNS)
+    states = stored(state_rows(clean).select("session_id", "seq", "elapsed_s", "elapsed_min", *ENERGY_COLUMNS),
+                    "curve_states")
+    kept = stored(trim_to_first_activity(states).drop("elapsed_min", "t_min"), "curve_rows")
     bounds = kept.groupBy("session_id").agg(
         F.min_by("elapsed_s", "seq").alias("start"), F.max("elapsed_s").alias("end"),
         F.max(F.greatest(*[F.abs(c) for c in ENERGY_COLUMNS])).alias("largest"))
@@ -182,6 +184,7 @@ def expert_trace_distance(clean: DataFrame, facility_codes: DataFrame, expert: s
     ``expert`` is a session id, by default :func:`most_varied_session`.  Each task holds the
     expert's actions and reads the others in order, one at a time.
     """
+    clean = stored(clean.select("session_id", "seq", "verb", "source", *INSTALLED), "expert_rows")
     expert = expert or most_varied_session(clean, list(facility_names(facility_codes).values()))
     actions = clean.where(is_action()).select("session_id", "seq", "verb", "source")
     target = [(r["verb"], r["source"]) for r in

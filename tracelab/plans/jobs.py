@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tracelab.operators import gap, validation
 from tracelab.plans import (analysis, behaviour, cleaning, courses, quality, reconcile, sessions,
                             strategies)
+from tracelab.runtime import stored
 from tracelab.sources.tables import TraceTables
 
 
@@ -221,7 +222,9 @@ def trend_direction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trim_to_first_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """State rows from the first activity on."""
-    trimmed = analysis.trim_to_first_activity(cleaning.state_rows(_clean(spark, base_dir)))
+    states = cleaning.state_rows(_clean(spark, base_dir)).select(
+        "seq", "session_id", "elapsed_s", "elapsed_min", *analysis.ENERGY_COLUMNS)
+    trimmed = analysis.trim_to_first_activity(stored(states, "trimmed_states"))
     return trimmed.select("seq", "session_id", "elapsed_s", "t_min")
 
 

@@ -49,6 +49,17 @@ def read_if_stored(spark: SparkSession, path: str, schema: T.StructType | str) -
         raise
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table below the shared checkpoint folder and read it back.
+
+    Plans that use a costly table several times then compute it once, and its files outlive
+    any executor.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Target rows per partition of a materialised table that iterative jobs re-read.
 ROWS_PER_PARTITION = 250_000
 
