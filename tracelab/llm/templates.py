@@ -9,22 +9,31 @@ are otherwise unrelated is boilerplate, and its lines are dropped.
 
 Copies of one document repeat all its lines without being boilerplate.  Each class of
 copies and near copies therefore counts as one document, and a template must recur in
-several classes.
+several classes.  Near copies are texts that share four fifths of their five-word
+shingles; texts are compared when they share a fingerprint and are about equally long.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.llm.jaccard import similar_texts
+from tracelab.llm.components import connected_components
 from tracelab.llm.storage import stored
 from tracelab.llm.words import WORD
 
 SPACES = r"[\x20\x09-\x0D]+"
 SEGMENTS = 4
+# Near copies: words of a shingle, and the least similarity of two sets of them.
+SHINGLE_WORDS = 5
+SIMILARITY = 0.8
+# Texts are compared when one is at most this many times as long as the other.
+LENGTH_RATIO = 1.3
+# Members of a block that are compared with one copy of its centre.
+MEMBERS_PER_CENTRE = 500
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -72,12 +81,51 @@ def fingerprints(text: Column) -> Column:
         lambda other: F.array(F.array_min(h), F.array_max(h), F.array_min(other), F.array_max(other))))
 
 
-def _recurring(lines: DataFrame, by: str, classes: DataFrame, documents: int) -> DataFrame:
+def _shingles(text: Column) -> Column:
+    """Hashes of a text's distinct shingles; a shorter text is one shingle."""
+    hashes = F.transform(line_words(text), lambda w: F.xxhash64(w))
+    return F.array_distinct(bind(hashes, lambda h: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(h) - SHINGLE_WORDS + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.slice(h, i, SHINGLE_WORDS)))))
+
+
+def _near_copies(texts: DataFrame) -> DataFrame:
+    """Class of every text that has a near copy, from columns ``row`` and ``text``.
+
+    Texts with a fingerprint and a length class in common form a block.  Members are
+    compared with the block's first text alone, so no pairs within a block are listed, and
+    a large block's centre is handed out in several copies.
+    """
+    length = F.floor(F.log(F.octet_length("text") + F.lit(1.0)) / math.log(LENGTH_RATIO))
+    # A text also enters the next length class, so that neighbours across a border meet.
+    blocks = stored(
+        texts.select("row", length.alias("length"), F.explode(F.array_distinct(fingerprints(F.col("text"))))
+                     .alias("print"))
+        .select("row", F.explode(F.array(F.xxhash64("print", "length"),
+                                         F.xxhash64("print", F.col("length") + 1))).alias("block"))
+        .distinct(), "blocks")
+    centres = blocks.groupBy("block").agg(F.min("row").alias("centre"), F.max("row").alias("last"))
+    pairs = stored(blocks.join(centres.where("centre != last"), "block").where("row != centre")
+                   .select("row", "centre").distinct(), "candidates")
+
+    copies = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS_PER_CENTRE).alias("copies"))
+    held = pairs.select("row").union(pairs.select("centre")).distinct()
+    sets = stored(texts.join(held, "row").groupBy("row").agg(F.first("text").alias("text"))
+                  .select("row", _shingles(F.col("text")).alias("shingles")), "shingles")
+    spread = (sets.withColumnsRenamed({"row": "centre", "shingles": "others"}).join(copies, "centre")
+              .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
+    shared = F.size(F.array_intersect("shingles", "others"))
+    links = (pairs.join(copies, "centre").withColumn("copy", F.pmod(F.xxhash64("row"), F.col("copies")))
+             .drop("copies").join(sets, "row").join(spread, ["centre", "copy"])
+             .where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
+             .select(F.col("row").alias("a"), F.col("centre").alias("b")))
+    return connected_components(links).toDF("row", "class")
+
+
+def _recurring(lines: DataFrame, by: str, documents: int) -> DataFrame:
     """Values of ``by`` found in enough documents, each class of near copies counted once."""
-    held = lines.select(by, "row").distinct()
-    often = held.groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by)
-    return (held.join(often, by).join(classes, "row").select(by, "class").distinct()
-            .groupBy(by).agg(F.count("*").alias("n")).where(F.col("n") >= documents).select(by))
+    return (lines.select(by, "class").distinct().groupBy(by).agg(F.count("*").alias("n"))
+            .where(F.col("n") >= documents).select(by))
 
 
 def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents: int = 3,
@@ -100,22 +148,23 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
 
     texts = documents.where(F.col(text).isNotNull()).select(
         F.xxhash64(text).alias("row"), F.col(text).alias("text"))
-    classes = stored(similar_texts(texts, key="row").select(
-        "row", F.col("component_id").alias("class")).distinct(), "text_classes")
 
     # Keys are made before the lines are spread out, once per document.
-    lines = documents.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("row"),
-        F.transform(F.filter(F.array_distinct(F.split(text, "\n")), long_enough),
-                    lambda line: _line_key(line, lead)).alias("keys"))
-    lines = stored(lines.select("row", F.explode("keys").alias("k"))
-                   .select("row", "k.*"), "lines")
-
-    word_for_word = _recurring(lines, "line", classes, min_documents)
+    keys = F.transform(F.split("text", "\n"), lambda line, at: F.when(
+        long_enough(line), F.struct((at + 1).alias("at"), _line_key(line, lead).alias("key"))))
+    lines = stored(texts.select("row", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"))
+                   .select("row", "k.at", "k.key.*"), "lines")
+
+    # Most leaves hold lines of one or two texts and can be left out at once.
+    often = (lines.select("leaf", "row").distinct().groupBy("leaf").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= min_documents).select("leaf"))
+    lines = stored(lines.join(often, "leaf").join(_near_copies(texts), "row", "left")
+                   .withColumn("class", F.coalesce("class", "row")), "shared_lines")
+    word_for_word = _recurring(lines, "line", min_documents)
 
     # Leaves whose lines differ get a template from the most common content of each segment.
     varied = lines.groupBy("leaf").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a != b")
-    varied = varied.join(_recurring(lines, "leaf", classes, min_documents), "leaf").select("leaf")
+    varied = varied.join(_recurring(lines, "leaf", min_documents), "leaf").select("leaf")
     varied = stored(lines.join(varied, "leaf"), "leaf_lines")
     usual = (varied.select("leaf", F.posexplode("segments").alias("segment", "content"))
              .groupBy("leaf", "segment", "content").agg(F.count("*").alias("n"))
@@ -126,21 +175,22 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text", min_documents
     fitting = varied.join(usual, "leaf").where(
         F.size(F.filter(alike, lambda x: x))
         >= agreement * F.size(F.filter("segments", lambda s: s.isNotNull())))
-    by_template = fitting.join(_recurring(fitting, "leaf", classes, min_documents), "leaf").select("line")
+    by_template = fitting.join(_recurring(fitting, "leaf", min_documents), "leaf").select("line")
 
     dropped = word_for_word.union(by_template).distinct()
-    found = lines.select("row", "line").distinct().join(dropped, "line").groupBy("row").agg(
-        F.collect_list("line").alias("_dropped")).withColumnRenamed("row", "_text_hash")
+    found = lines.join(dropped, "line").groupBy("row").agg(
+        F.sort_array(F.collect_set("at")).alias("_dropped")).withColumnRenamed("row", "_text_hash")
 
-    def stays(line: Column) -> Column:
-        return ~(long_enough(line) & F.array_contains("_dropped", _line_key(line, lead)["line"]))
+    def left_over(parts: Column, dropped: Column) -> Column:
+        """The lines between those dropped, taken as whole stretches."""
+        return bind(F.concat(F.array(F.lit(0)), dropped, F.array(F.size(parts) + 1)), lambda cuts: F.flatten(
+            F.transform(F.sequence(F.lit(1), F.size(cuts) - 1), lambda i: F.slice(
+                parts, F.get(cuts, i - 1) + 1, F.get(cuts, i) - F.get(cuts, i - 1) - 1))))
 
     joined = documents.withColumn("_text_hash", F.xxhash64(text)).join(found, "_text_hash", "left")
-    parts = F.split(text, "\n")
-    left = joined.withColumn("_left", F.when(F.col("_dropped").isNotNull(), F.filter(parts, stays)))
-    cleaned = {text: F.when(F.col("_left").isNull(), F.col(text)).otherwise(F.array_join("_left", "\n")),
-               "n_dropped": F.when(F.col("_left").isNull(), 0).otherwise(
-                   F.size(parts) - F.size("_left")).cast("long")}
+    cut = bind(F.split(text, "\n"), lambda parts: F.array_join(left_over(parts, F.col("_dropped")), "\n"))
+    cleaned = {text: F.when(F.col("_dropped").isNull(), F.col(text)).otherwise(cut),
+               "n_dropped": F.when(F.col("_dropped").isNull(), 0).otherwise(F.size("_dropped")).cast("long")}
     names = [c for c in documents.columns if c != "n_dropped"]
-    return left.select(*[cleaned.get(c, F.col(c)).alias(c) for c in names],
-                       cleaned["n_dropped"].alias("n_dropped"))
+    return joined.select(*[cleaned.get(c, F.col(c)).alias(c) for c in names],
+                         cleaned["n_dropped"].alias("n_dropped"))
