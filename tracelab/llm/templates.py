@@ -10,7 +10,8 @@ are otherwise unrelated is boilerplate, and its lines are dropped.
 Copies of one document repeat all its lines without being boilerplate.  Each class of
 copies and near copies therefore counts as one document, and a template must recur in
 several classes.  Near copies are texts that share four fifths of their five-word
-shingles; texts are compared when they share a fingerprint and are about equally long.
+shingles, as told from the smallest shingle hashes of each; texts are compared when they
+share one of the very smallest and are about equally long.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SEGMENTS = 4
 # Near copies: words of a shingle, and the least similarity of two sets of them.
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+# Smallest shingle hashes kept of a text, and how many of them bring texts together.
+SKETCH = 64
+BLOCK_KEYS = 6
 # Texts are compared when one is at most this many times as long as the other.
 LENGTH_RATIO = 1.3
 # Members of a block that are compared with one copy of its centre.
@@ -54,7 +58,7 @@ def _line_key(line: Column, lead: int) -> Column:
         def segment(number: int) -> Column:
             """One of the equal parts that follow the leading words; null where it is empty."""
             first, last = (F.floor(rest * k / SEGMENTS).cast("int") for k in (number, number + 1))
-            return F.when(last > first, F.xxhash64(F.slice(tokens, first + lead + 1, last - first)))
+            return F.when(last > first, F.hash(F.slice(tokens, first + lead + 1, last - first)))
 
         return F.struct(F.xxhash64(rest, F.slice(tokens, 1, lead)).alias("leaf"),
                         F.xxhash64(tokens).alias("line"),
@@ -81,43 +85,48 @@ def fingerprints(text: Column) -> Column:
         lambda other: F.array(F.array_min(h), F.array_max(h), F.array_min(other), F.array_max(other))))
 
 
-def _shingles(text: Column) -> Column:
-    """Hashes of a text's distinct shingles; a shorter text is one shingle."""
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's distinct shingles, sorted; a shorter text is one shingle."""
     hashes = F.transform(line_words(text), lambda w: F.xxhash64(w))
-    return F.array_distinct(bind(hashes, lambda h: F.transform(
+    shingles = bind(hashes, lambda h: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(h) - SHINGLE_WORDS + 1, F.lit(1))),
-        lambda i: F.xxhash64(F.slice(h, i, SHINGLE_WORDS)))))
+        lambda i: F.xxhash64(F.slice(h, i, SHINGLE_WORDS))))
+    return F.slice(F.sort_array(F.array_distinct(shingles)), 1, SKETCH)
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """Whether the smallest hashes of two texts together are mostly found in both."""
+    return bind(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH), lambda least: F.size(
+        F.array_intersect(F.array_intersect(least, a), b)) >= SIMILARITY * F.size(least))
 
 
 def _near_copies(texts: DataFrame) -> DataFrame:
     """Class of every text that has a near copy, from columns ``row`` and ``text``.
 
-    Texts with a fingerprint and a length class in common form a block.  Members are
+    Texts with one of their first hashes and a length class in common form a block.  Members are
     compared with the block's first text alone, so no pairs within a block are listed, and
     a large block's centre is handed out in several copies.
     """
     length = F.floor(F.log(F.octet_length("text") + F.lit(1.0)) / math.log(LENGTH_RATIO))
+    sketches = stored(texts.select("row", length.alias("length"), _sketch(F.col("text")).alias("sketch")),
+                      "sketches")
     # A text also enters the next length class, so that neighbours across a border meet.
-    blocks = stored(
-        texts.select("row", length.alias("length"), F.explode(F.array_distinct(fingerprints(F.col("text"))))
-                     .alias("print"))
-        .select("row", F.explode(F.array(F.xxhash64("print", "length"),
-                                         F.xxhash64("print", F.col("length") + 1))).alias("block"))
-        .distinct(), "blocks")
+    blocks = (sketches.select("row", "length", F.explode(F.slice("sketch", 1, BLOCK_KEYS)).alias("print"))
+              .select("row", F.explode(F.array(F.xxhash64("print", "length"),
+                                               F.xxhash64("print", F.col("length") + 1))).alias("block")))
     centres = blocks.groupBy("block").agg(F.min("row").alias("centre"), F.max("row").alias("last"))
     pairs = stored(blocks.join(centres.where("centre != last"), "block").where("row != centre")
                    .select("row", "centre").distinct(), "candidates")
 
     copies = pairs.groupBy("centre").agg(F.ceil(F.count("*") / MEMBERS_PER_CENTRE).alias("copies"))
     held = pairs.select("row").union(pairs.select("centre")).distinct()
-    sets = stored(texts.join(held, "row").groupBy("row").agg(F.first("text").alias("text"))
-                  .select("row", _shingles(F.col("text")).alias("shingles")), "shingles")
-    spread = (sets.withColumnsRenamed({"row": "centre", "shingles": "others"}).join(copies, "centre")
+    sets = stored(sketches.join(held, "row", "left_semi").select("row", "sketch").dropDuplicates(["row"]),
+                  "compared")
+    spread = (sets.toDF("centre", "other").join(copies, "centre")
               .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))))
-    shared = F.size(F.array_intersect("shingles", "others"))
     links = (pairs.join(copies, "centre").withColumn("copy", F.pmod(F.xxhash64("row"), F.col("copies")))
              .drop("copies").join(sets, "row").join(spread, ["centre", "copy"])
-             .where(shared >= SIMILARITY * (F.size("shingles") + F.size("others") - shared))
+             .where(_alike(F.col("sketch"), F.col("other")))
              .select(F.col("row").alias("a"), F.col("centre").alias("b")))
     return connected_components(links).toDF("row", "class")
 
