@@ -5,7 +5,7 @@ word within its class.  Frequent words are classes of their own; the others are
 their ending.  The class comes from a softmax over hashed features: the word before, the one
 before that, the two together, and the third word back.  Weights start from the counts of
 class after feature and are improved by gradient updates, each summed over the tasks of a
-job.  Within a class, words are weighted by their counts in all training texts.
+job.  Every training text takes part in one of the updates.  Within a class, words are weighted by their counts in all training texts.
 
 Counts of frequent words fit a table of fixed size that every task gets.  The many rare ones
 are looked up by a join.
@@ -39,10 +39,9 @@ FREQUENT_BITS = 19
 
 @dataclass(frozen=True)
 class Training:
-    """Gradient updates, and the part of the training texts that each of them reads."""
+    """Number of gradient updates, among which the training texts are dealt, and their rate."""
 
     updates: int = 3
-    batch_part: int = 32
     rate: float = 0.5
 
 
@@ -105,7 +104,7 @@ def _class_logs(features: list[np.ndarray], classes: np.ndarray, weights: np.nda
 
 def _fit(texts: DataFrame, top: np.ndarray, share: np.ndarray, training: Training
          ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias.  ``share`` is each class's part of all tokens."""
+    """Weights and bias.  ``texts`` has ``key`` and ``text``; ``share`` is each class's part of all tokens."""
     spark = texts.sparkSession
     cells = FEATURES * ROWS * CLASSES
 
@@ -120,22 +119,22 @@ def _fit(texts: DataFrame, top: np.ndarray, share: np.ndarray, training: Trainin
     weights = (0.5 * np.log((pairs + 5 * share) / (seen + 5) / share)).astype(np.float32)
     bias = np.log(share).astype(np.float32)
 
+    columns = np.arange(CLASSES)
     for update in range(training.updates):
         now = spark.sparkContext.broadcast(weights)
 
         def slope(batch: pa.RecordBatch, total: np.ndarray) -> None:
-            slopes, hits = total[:cells].reshape(-1, CLASSES), total[cells:]
+            slopes, hits = total[:cells], total[cells:]
             for _, _, t in _tokens(batch.column(0)):
                 features, classes = _features(t), _classes(t, top)
                 for at, _, shares in _class_logs(features, classes, now.value, bias):
                     shares[np.arange(len(shares)), classes[at]] -= 1
+                    errors = shares.astype(np.float64).ravel()
                     for f in features:
-                        order = np.argsort(f[at], kind="stable")
-                        rows, first = np.unique(f[at][order], return_index=True)
-                        slopes[rows] += np.add.reduceat(shares[order], first, axis=0)
-                        hits[rows] += np.diff(np.append(first, len(order)))
+                        np.add.at(slopes, (f[at][:, None] * CLASSES + columns).ravel(), errors)
+                        np.add.at(hits, f[at], 1.0)
 
-        batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.batch_part)) == update)
+        batch = texts.where(F.pmod(F.xxhash64("key"), F.lit(training.updates)) == update)
         total = summed_vector(batch.select("text"), cells + FEATURES * ROWS, slope)
         # The curvature of a weight is about its class's share of the tokens that have the feature.
         steps = total[:cells].reshape(-1, CLASSES) / (2 * total[cells:, None] * share + 20)
@@ -156,7 +155,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
     kind = documents.schema[key].dataType.simpleString()
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"),
                             F.coalesce(held_out, F.lit(False)).alias("held"))
-    known = rows.where("not held").select("text")
+    known = rows.where("not held").select("key", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +166,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
                 ending = np.concatenate([p[1] for p in parts])[first]
                 yield pa.RecordBatch.from_pydict({"word": word.view(np.int64), "ending": ending, "n": n})
 
-    counts = stored(known.mapInArrow(count, "word long, ending long, n long")
+    counts = stored(known.select("text").mapInArrow(count, "word long, ending long, n long")
                     .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")), "words")
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect()
     total, distinct = sum(r["n"] for r in by_ending), sum(r["v"] for r in by_ending)
