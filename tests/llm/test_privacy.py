@@ -57,14 +57,26 @@ def test_a_word_that_always_stands_by_an_address_is_reported(spark):
 
     rows = [(i, text(i, "ask Zebulon at zeb@mail.example.org")) for i in range(6)]
     rows += [(100 + i, text(i + 7, "ask someone at home")) for i in range(60)]
+    # The name is marked far from the address and in texts without it, but not inside other words.
+    rows[0] = (0, rows[0][1] + " and" * 40 + " ZEBULON left, Zebulonia stayed")
+    rows.append((50, "Once more, Zebulon."))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     found = privacy.find_private(df)
     clean = {r.doc_id: r.text for r in privacy.sanitise(df, found).collect()}
     assert len(clean) == len(rows)
-    for i in range(6):
+    assert clean[0].endswith(" <term> left, Zebulonia stayed") and clean[50] == "Once more, <term>."
+    for i in range(1, 6):
         assert "please ask <term>" in clean[i] and "<email>" in clean[i] and "Zebulon" not in clean[i]
     assert all(clean[i] == t for i, t in rows if i >= 100)
 
 
 def test_empty_table(spark):
     assert privacy.find_private(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_long_texts_with_many_entities(spark):
+    rows = [(1, "me@mail.example.org, 10.0.0.1 " * 5_000), (2, "1.2." * 20_000), (3, "+1 (" * 100_000),
+            (4, "4 " * 150_000), (5, "a." * 150_000 + "@x")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.n for r in privacy.find_private(df).select("doc_id", F.size("known").alias("n")).collect()}
+    assert found == {1: 10_000, 2: 10_000, 3: 0, 4: 0, 5: 0}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracelab.llm.spans import SPAN, all_matches, matches, redacted
 from tracelab.llm.storage import stored
-from tracelab.llm.templates import fingerprints
+from tracelab.llm.templates import bind, fingerprints
 
 
 def _digits(value: Column) -> Column:
@@ -44,24 +44,39 @@ PROTECTED = {
 }
 
 TERM = r"\p{L}{3,}"
-# Characters on either side of an entity in which words are considered.
+# Characters on either side of an entity in which words count as standing with it.
 REACH = 60
+# Texts are cut into blocks of this many characters, in which the words near an entity are
+# looked up; a search from the start of a long text for each entity would take too long.
+BLOCK = 4096
 
 
-def _terms_near(text: Column, span: Column) -> Column:
-    """Words beside an entity as spans; a word cut by the edge of the reach is left out."""
-    first = F.greatest(span["start"] - REACH, F.lit(0))
+def _terms_near(text: Column, spans: Column) -> Column:
+    """Every entity of a text with the distinct words beside it, all in lower case.
+
+    A word that the edge of the reach may have cut is left out.
+    """
+    def of_entity(blocks: Column, span: Column) -> Column:
+        def part(start: Column, size: Column) -> Column:
+            return F.substring(F.get(blocks, F.floor(start / BLOCK).cast("int")), start % BLOCK + 1, size)
+
+        first = F.greatest(span["start"] - REACH - 1, F.lit(0))
+        before = F.when(first > 0, F.regexp_replace(part(first, span["start"] - first), r"^\p{L}+", "")).otherwise(
+            part(first, span["start"]))
+        after = part(span["end"], F.lit(REACH + 1))
+        after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"\p{L}+$", "")).otherwise(after)
+        words = F.regexp_extract_all(F.lower(F.concat_ws(" ", before, after)), F.lit(TERM), F.lit(0))
+        return F.struct(F.lower(span["value"]).alias("entity"), F.array_distinct(words).alias("terms"))
+
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")),
+                         lambda i: F.substring(text, i * BLOCK + 1, F.lit(BLOCK + REACH + 1)))
+    return bind(blocks, lambda b: F.transform(spans, lambda s: of_entity(b, s)))
 
-    def within(part: Column, offset: Column) -> Column:
-        return F.transform(matches(part, TERM, "term", len(PROTECTED)), lambda s: F.struct(
-            (s["start"] + offset).alias("start"), s["rank"].alias("rank"),
-            (s["end"] + offset).alias("end"), s["kind"].alias("kind"), F.lower(s["value"]).alias("value")))
 
-    before = F.filter(within(F.substring(text, first + 1, span["start"] - first), first),
-                      lambda s: (s["start"] > first) | (first == 0))
-    after = F.filter(within(F.substring(text, span["end"] + 1, F.lit(REACH)), span["end"]),
-                     lambda s: (s["end"] < span["end"] + REACH) | (s["end"] == F.length(text)))
-    return F.concat(before, after)
+def _mentions(text: Column, words: Column) -> Column:
+    """Spans of the given lower-case words wherever they stand as whole words in a text."""
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
+    return matches(text, pattern, "term", len(PROTECTED))
 
 
 def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
@@ -69,12 +84,14 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """Personal data of every document.
 
     Returns ``key``, ``text_hash``, ``known`` (spans of protected entities, by start and
-    then in the order of :data:`PROTECTED`) and ``private``, which adds the words near an
-    entity that disclose it (kind ``term``).  A word discloses an entity when the two
-    stand together in at least ``min_documents`` documents that are not copies of one
+    then in the order of :data:`PROTECTED`) and ``private``, which adds every mention, in any
+    text, of the words that disclose an entity (kind ``term``).  A word discloses an entity when
+    the two stand together in at least ``min_documents`` documents that are not copies of one
     another, and the word holds at least ``limit`` of the entity's information content.
 
     Spans count code points from 0 and exclude their end.  Null and empty texts have none.
+    Repeated rows are each returned and count as one text; other columns are ignored.  An empty
+    table gives an empty result.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     base = stored(documents.select(F.col(key).alias("key"), value.alias("text")).select(
@@ -84,11 +101,10 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
     holders = documents.select(value.alias("text")).withColumn(
         "known", all_matches(F.col("text"), PROTECTED)).where(F.size("known") > 0)
     near = holders.select(
-        F.xxhash64("text").alias("text_hash"), "text", "known",
-        fingerprints(F.col("text"))[0].alias("print"))
-    near = near.select("text_hash", "text", "print", F.explode("known").alias("e"))
-    near = stored(near.select("text_hash", "print", F.lower("e.value").alias("entity"),
-                              F.explode(_terms_near(F.col("text"), F.col("e"))).alias("term")), "near_terms")
+        F.xxhash64("text").alias("text_hash"), fingerprints(F.col("text"))[0].alias("print"),
+        F.explode(_terms_near(F.col("text"), F.col("known"))).alias("e"))
+    near = stored(near.select("text_hash", "print", "e.entity", F.explode("e.terms").alias("term")).distinct(),
+                  "near_terms")
 
     total = float(max(base.select("text_hash").distinct().count(), 1))
     entities = (base.select("text_hash", F.explode("known").alias("e"))
@@ -101,26 +117,27 @@ def find_private(documents: DataFrame, key: str = "doc_id", text: str = "text",
         return shared >= limit * F.log(total / F.col("n_entity"))
 
     # Copies of one text count once.
-    pairs = near.select("entity", F.col("term.value").alias("term"), "print", "text_hash").distinct()
-    together = (pairs.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
+    together = (near.groupBy("entity", "term", "print").agg(F.count("*").alias("n"))
                 .groupBy("entity", "term").agg(F.count("*").alias("prints"), F.sum("n").alias("both"))
                 .where(F.col("prints") >= min_documents))
     # A word is in at least as many texts as it is in beside entities.  That alone rules out
     # common words, and only what is left is counted in all texts.
-    beside = pairs.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_beside"))
+    beside = near.select("term", "text_hash").distinct().groupBy("term").agg(F.count("*").alias("n_beside"))
     together = stored(together.join(entities, "entity").join(beside, "term").where(discloses("n_beside")),
                       "joint_terms")
     wanted = stored(together.select("term").distinct(), "terms")
-    terms = (documents.select(value.alias("text")).select(F.xxhash64("text").alias("text_hash"), F.explode(
+    held = stored(documents.select(value.alias("text")).select(F.xxhash64("text").alias("text_hash"), F.explode(
         F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-        .join(wanted, "term").distinct().groupBy("term").agg(F.count("*").alias("n_term")))
-    telling = together.join(terms, "term").where(discloses("n_term")).select("entity", "term")
-
-    added = (near.withColumn("word", F.col("term.value"))
-             .join(telling.withColumnRenamed("term", "word"), ["entity", "word"])
-             .select("text_hash", "term").distinct()
-             .groupBy("text_hash").agg(F.collect_list("term").alias("terms")))
-    terms = F.filter(F.coalesce(F.col("terms").cast(SPAN), F.array().cast(SPAN)),
+        .join(wanted, "term").distinct(), "held_terms")
+    terms = held.groupBy("term").agg(F.count("*").alias("n_term"))
+    telling = together.join(terms, "term").where(discloses("n_term")).select("term").distinct()
+
+    words = stored(held.join(telling, "term").groupBy("text_hash").agg(F.collect_list("term").alias("words")),
+                   "telling_words")
+    added = (documents.select(value.alias("text")).withColumn("text_hash", F.xxhash64("text"))
+             .join(words, "text_hash").dropDuplicates(["text_hash"])
+             .select("text_hash", _mentions(F.col("text"), F.col("words")).alias("terms")))
+    terms = F.filter(F.coalesce(F.col("terms"), F.array().cast(SPAN)),
                      lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
     return base.join(added, "text_hash", "left").select(
         F.col("key").alias(key), "text_hash", "known",

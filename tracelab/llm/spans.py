@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tracelab.llm.templates import bind
 
+# Matches are placed in runs of this many, since adding to one long array takes quadratic time.
+RUN = 64
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
-def matches(text: Column, pattern: str, kind: str, rank: int,
+def matches(text: Column, pattern: str | Column, kind: str, rank: int,
             valid: Callable[[Column], Column] | None = None) -> Column:
     """Leftmost non-overlapping matches of a pattern as spans with an exclusive end.
 
@@ -20,6 +22,12 @@ def matches(text: Column, pattern: str, kind: str, rank: int,
     matches themselves add up to the places.  ``valid`` drops matches after the search, so
     a dropped one still keeps others from starting inside it.
     """
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+
+    def shifted(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), span["rank"].alias("rank"),
+                        (span["end"] + by).alias("end"), span["kind"].alias("kind"), span["value"].alias("value"))
+
     def place(parts: Column) -> Column:
         def add(acc: Column, part: Column) -> Column:
             start = acc["at"] + F.length(part["gap"])
@@ -29,16 +37,25 @@ def matches(text: Column, pattern: str, kind: str, rank: int,
             return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
 
         first = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-        return F.aggregate(parts, first, add, lambda acc: acc["spans"])
+        runs = F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(RUN)),
+                           lambda i: F.aggregate(F.slice(parts, i + 1, RUN), first, add))
+
+        def join(acc: Column, run: Column) -> Column:
+            own = F.struct(acc["at"].alias("by"), run["spans"].alias("spans"))
+            return F.struct((acc["at"] + run["at"]).alias("at"), F.concat(acc["runs"], F.array(own)).alias("runs"))
+
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<by:int,spans:{SPAN}>>").alias("runs"))
+        return F.flatten(F.aggregate(runs, none, join, lambda acc: F.transform(
+            acc["runs"], lambda run: F.transform(run["spans"], lambda s: shifted(s, run["by"])))))
 
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     parts = bind(found, lambda f: F.transform(
         F.slice(F.split(text, pattern, -1), 1, F.size(f)),
         lambda gap, i: F.struct(gap.alias("gap"), F.get(f, i).alias("value"))))
-    spans = place(parts)
+    spans = bind(parts, place)
     if valid is not None:
         spans = F.filter(spans, lambda s: valid(s["value"]))
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
+    return F.when(F.rlike(text, pattern), spans).otherwise(F.array().cast(SPAN))
 
 
 def all_matches(text: Column, kinds: Mapping[str, tuple[str, Callable[[Column], Column] | None]]) -> Column:
