@@ -175,12 +175,13 @@ def kmeans(points: DataFrame, cols: Sequence[str], k: int = 4, starts: int = 25,
     ``(id, cluster 1..k)`` of the start with the lowest within-cluster sum of squares, its
     centres in ascending order and that sum.
     """
-    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
+    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]), cached=True)
     sets = pts.select(F.lit(0).alias("ref"), F.col(id_col).alias("row"), *cols)
     seeds = seed_centres(sets, cols, k, starts, seed)
     if not seeds:
         raise ValueError("k-means needs at least one point")
     centres, sse = lloyd(sets, cols, seeds)
+    pts.unpersist()
     best = min(sse, key=lambda at: (sse[at], at))
     chosen = centres[best]
     labels = pts.selectExpr(_q(id_col), f"CAST({nearest_sql(cols, chosen)}.c + 1 AS INT) AS cluster")
@@ -264,9 +265,9 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     ascending medoid id, the medoid ids in cluster order and the total distance.
     Raises an error if a swap still helps after ``max_swaps``.
     """
-    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]))
+    pts = materialize(points.select(id_col, *[F.col(c).cast("double") for c in cols]), cached=True)
     cands = pts if candidates is None else materialize(
-        candidates.select(id_col, *[F.col(c).cast("double") for c in cols]))
+        candidates.select(id_col, *[F.col(c).cast("double") for c in cols]), cached=True)
     n, m = pts.count(), cands.count()
     if m < k:
         raise ValueError(f"k-medoids needs at least k={k} candidates, got {m}")
@@ -329,6 +330,8 @@ def kmedoids(points: DataFrame, cols: Sequence[str], k: int = 4,
     medoids = sorted(medoids)
     for x in medoids:
         coord(x)
+    for table in (pts, cands):
+        table.unpersist()
     return _assign_medoids(pts, cols, medoids, coords, id_col)
 
 

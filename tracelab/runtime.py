@@ -64,11 +64,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 ROWS_PER_PARTITION = 250_000
 
 
-def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, then keep the result cached.
+def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, cached: bool = False) -> DataFrame:
+    """Cut lineage with a reliable checkpoint.
 
-    Iterative jobs read the returned frame many times; the checkpoint files survive
-    the loss of an executor, and the cache only speeds up the re-reads.  The table is
+    The checkpoint files survive the loss of an executor.  With ``cached``, the result is kept
+    in memory too, for fits that read it many times; they call ``unpersist`` when they end, and
+    later plans read the checkpoint.  The table is
     cut into partitions of about ``rows_per_partition`` rows, so small tables do not
     pay for many near-empty tasks on every pass and large ones stay parallel.
     """
@@ -78,7 +79,7 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) ->
     parts = max(1, -(-n // rows_per_partition))
     if parts != saved.rdd.getNumPartitions():
         saved = saved.repartition(parts).checkpoint(eager=True)
-    return saved.persist()
+    return saved.persist() if cached else saved
 
 
 def bounded_rows(df: DataFrame, limit: int, what: str) -> list:
