@@ -35,6 +35,8 @@ END = np.uint64(0x5BD1E9955BD1E995)
 # Slots of the table of frequent words.  A word with at least total/2**19 occurrences is frequent.
 SLOT_BITS = 21
 FREQUENT_BITS = 19
+# Every task that sums weights hands on a whole vector, so small partitions are read together.
+TASK_TOKENS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -102,11 +104,12 @@ def _class_logs(features: list[np.ndarray], classes: np.ndarray, weights: np.nda
         yield at, own - np.log(total), shares / total[:, None]
 
 
-def _fit(texts: DataFrame, top: np.ndarray, share: np.ndarray, training: Training
-         ) -> tuple[np.ndarray, np.ndarray]:
+def _fit(texts: DataFrame, top: np.ndarray, share: np.ndarray, training: Training,
+         tokens: int) -> tuple[np.ndarray, np.ndarray]:
     """Weights and bias.  ``texts`` has ``key`` and ``text``; ``share`` is each class's part of all tokens."""
     spark = texts.sparkSession
     cells = FEATURES * ROWS * CLASSES
+    texts = texts.coalesce(max(spark.sparkContext.defaultParallelism, -(-tokens // TASK_TOKENS)))
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
         for _, _, t in _tokens(batch.column(0)):
@@ -187,7 +190,7 @@ def score_texts(documents: DataFrame, held_out: Column, key: str = "doc_id", tex
         at = frequent["ending"][int(j)].as_py() + TOP_WORDS
         class_n[at], class_v[at] = class_n[at] - n[j], class_v[at] - 1
         class_n[i], class_v[i] = n[j], 1
-    weights, bias = _fit(known, top, (class_n + 1) / (class_n.sum() + CLASSES), training)
+    weights, bias = _fit(known, top, (class_n + 1) / (class_n.sum() + CLASSES), training, total)
 
     # Of frequent words that fall into one slot the most frequent stays; the others are joined.
     slot = (word >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
