@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from tracelab.llm import phrases
 from tracelab.llm.phrases import mine_phrases
 
 
@@ -60,3 +61,19 @@ def test_one_very_long_text(spark):
     docs = spark.createDataFrame([("red green blue. " * 300_000, "en")], "text string, lang string")
     got = [tuple(r) for r in mine_phrases(docs).collect()]
     assert got == [("en", 1, "red green blue", 300_000, 300_000, 300_000, 900_000, 3000)]
+
+
+def test_scans_pass_over_phrases_with_a_rare_pair(spark, monkeypatch):
+    # Made-up texts: frequent words in ever new order, and one phrase that recurs.
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(60)], k=60)) + ". big red bus" for _ in range(100)]
+    counted, count = [], phrases._summed
+
+    def counting(found):
+        counted.append(found.where("words > 1").count())
+        return count(found)
+
+    monkeypatch.setattr(phrases, "_summed", counting)
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    assert [r["phrase"] for r in mine_phrases(docs, least=50).collect()] == ["big red bus"]
+    assert max(counted) < 50

@@ -9,15 +9,21 @@ below the score of the last phrase that is to be reported.
 
 A scan decides what to count with a bit table of fixed size, made from hashes of the phrases
 asked for.  A false hit only counts a phrase that nobody asked for.
+
+Most phrases are rare, and none occurs more often than any two words next to each other in it.
+So one scan first counts such pairs by a number made from each, which is small to move, and later
+scans pass over phrases with a rare pair.  Pairs that share a number can only raise its count, so
+no common phrase is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +32,8 @@ from tracelab.llm.storage import stored
 
 LONGEST = 5
 FILTER_BITS = 24
+NUMBER_BITS = 32
+COMMON_BITS = 26
 FLUSH_WORDS = 1 << 21
 
 # What a mark in the bit table asks for: words that occur often enough to be part of a phrase,
@@ -33,6 +41,8 @@ FLUSH_WORDS = 1 << 21
 # count as they are.
 WORD, GROW, PRECEDE, COUNT = range(1, 5)
 
+COUNTS = "lang string, phrase string, words int, n long"
+
 _FORM = np.arange(256, dtype=np.uint8)
 _FORM[65:91] += 32
 _FORM[list(b".,;:!?\x0b\x0c\r")] = 10
@@ -64,9 +74,16 @@ def _slots(grams: np.ndarray, kind: int) -> np.ndarray:
     return words.mix(grams + np.uint64(kind)) >> np.uint64(64 - FILTER_BITS)
 
 
+def _bits(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (table[slots >> slots.dtype.type(3)] >> (slots & slots.dtype.type(7)).astype(np.uint8)) & 1 > 0
+
+
 def _marked(table: np.ndarray, grams: np.ndarray, kind: int) -> np.ndarray:
-    slots = _slots(grams, kind)
-    return (table[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return _bits(table, _slots(grams, kind))
+
+
+def _numbers(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(64 - NUMBER_BITS)).astype(np.uint32)
 
 
 class _Block:
@@ -88,21 +105,38 @@ class _Block:
         self.bytes += len(form)
         self.pieces += int(piece[-1])
 
-    def counts(self, table: np.ndarray | None, langs: list[str]) -> Iterator[pa.RecordBatch]:
-        """Counts of single words if there is no bit table, else of the phrases it asks for."""
-        form, hashes, starts, ends, piece, lang = (np.concatenate(x) for x in zip(*self.parts))
-        seeds = _seeds(langs)[lang]
-        grams = words.mix(hashes + seeds)
-        if table is None:
-            yield self._rows(form, starts, ends, lang, langs, grams, np.arange(len(hashes)), 1)
-            return
+    def words_counted(self, langs: list[str]) -> Iterator[pa.RecordBatch]:
+        """Counts of single words."""
+        form, hashes, starts, ends, _, lang = (np.concatenate(x) for x in zip(*self.parts))
+        grams = words.mix(hashes + _seeds(langs)[lang])
+        yield self._rows(form, starts, ends, lang, langs, grams, np.arange(len(hashes)), 1)
+
+    def pairs(self, table: np.ndarray, langs: list[str]) -> tuple[np.ndarray, ...]:
+        """Hashes of all words, the same by language, those of the pairs at every word, and whether
+        a pair's words stand in one piece and are both in ``table``."""
+        hashes, piece, lang = (np.concatenate([part[i] for part in self.parts]) for i in (1, 4, 5))
+        grams = words.mix(hashes + _seeds(langs)[lang])
         often = _marked(table, grams, WORD)
+        return hashes, grams, _longer(grams, hashes, 2), (piece[:-1] == piece[1:]) & often[:-1] & often[1:]
+
+    def pairs_counted(self, table: np.ndarray, langs: list[str]) -> Iterator[pa.RecordBatch]:
+        """Counts of the numbers of all pairs of words in ``table``."""
+        _, _, pairs, whole = self.pairs(table, langs)
+        numbers, n = np.unique(_numbers(pairs[whole]), return_counts=True)
+        yield pa.RecordBatch.from_pydict({"number": pa.array(numbers.view(np.int32)),
+                                          "n": pa.array(n.astype(np.int64))})
+
+    def phrases_counted(self, table: np.ndarray, common: np.ndarray, langs: list[str]) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases that ``table`` asks for and whose pairs are all in ``common``."""
+        form, starts, ends, lang = (np.concatenate([part[i] for part in self.parts]) for i in (0, 2, 3, 5))
+        hashes, grams, longer, linked = self.pairs(table, langs)
+        linked &= _bits(common, _numbers(longer) >> np.uint32(NUMBER_BITS - COMMON_BITS))
+        at = np.flatnonzero(linked)
         for width in range(2, LONGEST + 1):
-            longer = _longer(grams, hashes, width)
-            n = len(longer)
-            if not n:
-                return
-            at = np.flatnonzero((piece[:n] == piece[width - 1:]) & often[:n] & often[width - 1:])
+            if width > 2:
+                longer = _longer(grams, hashes, width)
+                at = at[at < len(longer)]
+                at = at[linked[at + width - 2]]
             asked = (_marked(table, grams[at], GROW) | _marked(table, grams[at + 1], PRECEDE)
                      | _marked(table, longer[at], COUNT))
             yield self._rows(form, starts, ends, lang, langs, longer, at[asked], width)
@@ -123,12 +157,10 @@ class _Block:
             "words": pa.array(np.full(len(at), width), pa.int32()), "n": pa.array(n, pa.int64())})
 
 
-def _count(texts: DataFrame, table: np.ndarray | None) -> DataFrame:
-    """Count words, or the phrases that ``table`` asks for, in all texts."""
-    shared = None if table is None else texts.sparkSession.sparkContext.broadcast(table)
-
+def _scan(texts: DataFrame, schema: str,
+          count: Callable[[_Block, list[str]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """What ``count`` finds in blocks of all texts."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asked = None if shared is None else shared.value
         for batch in batches:
             names = batch.column(0).dictionary_encode()
             langs = names.dictionary.to_pylist()
@@ -137,21 +169,52 @@ def _count(texts: DataFrame, table: np.ndarray | None) -> DataFrame:
             for lo, hi, data, offsets in words.chunks(batch.column(1)):
                 block.add(data, offsets, lang[lo:hi])
                 if block.words >= FLUSH_WORDS:
-                    yield from block.counts(asked, langs)
+                    yield from count(block, langs)
                     block = _Block()
             if block.words:
-                yield from block.counts(asked, langs)
+                yield from count(block, langs)
 
-    found = texts.select("lang", "text").mapInArrow(scan, "lang string, phrase string, words int, n long")
+    return texts.select("lang", "text").mapInArrow(scan, schema)
+
+
+def _summed(found: DataFrame) -> DataFrame:
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
 
 
-def _bit_table(marks: DataFrame) -> np.ndarray:
-    """The bit table of ``marks`` (lang, phrase, kind).
+def _count_words(texts: DataFrame) -> DataFrame:
+    return _summed(_scan(texts, COUNTS, lambda block, langs: block.words_counted(langs)))
+
+
+def _common_pairs(texts: DataFrame, table: np.ndarray, least: int) -> np.ndarray:
+    """A bit table with the numbers of all pairs of words that occur ``least`` times or more."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    numbers = _scan(texts, "number int, n long", lambda block, langs: block.pairs_counted(shared.value, langs))
+    common = numbers.groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    slot = F.shiftrightunsigned(F.col("number"), NUMBER_BITS - COMMON_BITS)
+    return _combined(common.select(slot.cast("long").alias("at")), COMMON_BITS)
+
 
-    Tasks turn phrases into slots and Spark combines the slots of each 64-bit word, so the
-    driver gets at most the table itself, ``2 ** FILTER_BITS`` bits, however many marks there are.
+def _count_phrases(texts: DataFrame, table: np.ndarray, common: Broadcast) -> DataFrame:
+    """Count the phrases that ``table`` asks for; those with a rare pair may be left out."""
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    return _summed(_scan(texts, COUNTS,
+                         lambda block, langs: block.phrases_counted(shared.value, common.value, langs)))
+
+
+def _combined(slots: DataFrame, size: int) -> np.ndarray:
+    """A bit table of ``2 ** size`` bits with those named in column ``at`` set.
+
+    Spark combines the slots of each 64-bit word, so the driver gets at most the table itself.
     """
+    bits = (slots.groupBy(F.expr("at div 64").alias("at"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).toArrow())
+    table = np.zeros(1 << (size - 6), dtype=np.int64)
+    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
+    return table.astype("<i8").view(np.uint8)
+
+
+def _bit_table(marks: DataFrame) -> np.ndarray:
+    """The bit table of ``marks`` (lang, phrase, kind); tasks turn phrases into slots."""
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column(0).dictionary_encode()
@@ -169,12 +232,7 @@ def _bit_table(marks: DataFrame) -> np.ndarray:
             at = np.unique(np.concatenate(found)).astype(np.int64) if found else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_pydict({"at": pa.array(at)})
 
-    bits = (marks.select("lang", "phrase", "kind").mapInArrow(slots, "at long")
-            .groupBy(F.expr("at div 64").alias("at"))
-            .agg(F.expr("bit_or(shiftleft(1L, cast(at % 64 as int)))").alias("bits")).toArrow())
-    table = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
-    table[bits["at"].to_numpy()] = bits["bits"].to_numpy()
-    return table.astype("<i8").view(np.uint8)
+    return _combined(marks.select("lang", "phrase", "kind").mapInArrow(slots, "at long"), FILTER_BITS)
 
 
 def _part(first: int | Column, length: int | Column) -> Column:
@@ -249,10 +307,12 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, per: int =
     repeated rows count again; an empty table gives no rows.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    single = stored(_count(texts, None), "phrase_words")
+    single = stored(_count_words(texts), "phrase_words")
     totals = stored(single.groupBy("lang").agg(F.sum("n").alias("total")), "phrase_totals")
     known = stored(single.where(F.col("n") >= least)
                    .select("*", F.lit(False).alias("grown"), F.lit(False).alias("preceded")), "phrases")
+    words_ = known.select("lang", "phrase", F.lit(WORD).alias("kind"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_pairs(texts, _bit_table(words_), least))
     waits = _held_back(known)
     first = True
     while True:
@@ -274,8 +334,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, per: int =
         if marks.isEmpty() and not first:
             break
         first = False
-        words_ = known.where("words = 1").select("lang", "phrase", F.lit(WORD).alias("kind"))
-        found = _count(texts, _bit_table(marks.union(words_))).where(F.col("n") >= least)
+        found = _count_phrases(texts, _bit_table(marks.union(words_)), common).where(F.col("n") >= least)
         done = marks.groupBy("lang", "phrase").agg(F.bool_or(F.col("kind") == GROW).alias("grown"),
                                                    F.bool_or(F.col("kind") == PRECEDE).alias("preceded"))
         every = known.unionByName(found, allowMissingColumns=True).unionByName(
