@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tracelab.functions.scalars import stamp_to_timestamp
-from tracelab.runtime import read_if_stored
+from tracelab.runtime import one_per_key, read_if_stored
 from tracelab.sources.tables import TRACE_LOG_SCHEMA
 
 RAW_LOG_SCHEMA = T.StructType(
@@ -32,18 +32,14 @@ def ingest_exports(log: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Land exported rows as a typed raw log partitioned by date, plus a quarantine.
 
     A record is a ``statement_id``; where files overlap, the row with the smallest
-    ``seq`` is kept (one grouped pass, no window over a whole file).  Records without
+    ``seq`` is kept.  Records without
     session id or with an unreadable ``time_stamp`` go to the quarantine with a
     reason.  Records already landed in either table are left out and the rest is
     appended, so running the job again over the same files adds nothing and never
     rewrites what an earlier run stored.  Returns the two tables read back.
     """
     spark = log.sparkSession
-    cols = log.columns
-    first = (log.groupBy("statement_id")
-             .agg(F.min(F.struct("seq", *[c for c in cols if c not in ("seq", "statement_id")]))
-                  .alias("r"))
-             .select("statement_id", "r.*"))
+    first = one_per_key(log, "statement_id", ("seq",))
     stored = [t.select("statement_id") for t in (
         read_if_stored(spark, f"{out_dir}/raw_log", RAW_LOG_SCHEMA),
         read_if_stored(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA)) if t is not None]
