@@ -166,3 +166,13 @@ def test_clean_table_follows_its_files(spark, sf001, scratch):
     n = before.count()
     pq.write_table(log.slice(0, len(log) // 3), f"{scratch}/trace_log.parquet")
     assert 0 < jobs.session_durations(spark, scratch).count() < n
+
+
+def test_some_clean_columns_fill_the_log_once(spark, sf001, capsys):
+    tables = TraceTables.load(spark, sf001)
+    names = ["session_id", "elapsed_s", "prop_green", "device"]
+    got = cleaning.clean_columns(tables, names)
+    got.explain()
+    assert "Window" not in capsys.readouterr().out
+    want = cleaning.clean_trace(tables).select(names)
+    assert got.columns == names and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -58,3 +58,9 @@ def test_ranges_of_any_width_give_the_same_ranks(spark, width):
         values = [x for x, _ in groups[r.s, r.p] if x is not None]
         below, ties = sum(v < r.x for v in values), values.count(r.x)
         assert r["rank"] == below + (ties + 1) / 2
+
+
+def test_trends_are_worked_out_without_joins(spark, capsys):
+    df = spark.createDataFrame([("s", 1.0, 2.0)], "g string, x double, y double")
+    grouped_spearman(df, ["g"], "x", {"m": "y"}).explain()
+    assert "Join" not in capsys.readouterr().out

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelab.functions.scalars import round_even
-from tracelab.runtime import stored
 
 _EXACT = "decimal(38,0)"
 
@@ -83,28 +82,43 @@ def grouped_spearman(df: DataFrame, keys: Sequence[str], x: str, ys: Mapping[str
     long = long.unpivot(ids=keys + ["__x"], values=list(ys), variableColumnName="measure",
                         valueColumnName="__y")
     group = keys + ["measure"]
-    # Equal pairs become one weighted row before the shuffle.  Incomplete pairs weigh
-    # nothing, so their groups stay without taking part in the ranks.
+    # Incomplete pairs weigh nothing, so their groups stay without taking part in the ranks.
     complete = F.col("__x").isNotNull() & F.col("__y").isNotNull()
-    pairs = (long.groupBy(*group, "__x", "__y").agg(F.count(F.lit(1)).alias("__n"))
-             .withColumn("__w", F.when(complete, F.col("__n")).otherwise(0)))
-    pairs = stored(pairs, "spearman_pairs")
-
-    def with_centred(rows: DataFrame, col: str, out: str) -> DataFrame:
-        """Add twice the distance of the average rank from the middle rank."""
-        ranks = value_ranks(pairs.where("__w > 0"), group, col, "__w", width)
-        centred = 2 * F.col("below") + F.col("ties") - F.col("n")
-        return null_safe_join(rows, ranks.select(*group, col, centred.cast(_EXACT).alias(out)),
-                              [*group, col], "left")
-
-    scored = with_centred(with_centred(pairs, "__x", "__dx"), "__y", "__dy")
-
-    def total(a: str, b: str) -> Column:
-        return F.sum(F.when(F.col("__w") > 0, F.col("__w") * F.col(a) * F.col(b)))
-
-    res = scored.groupBy(*group).agg(
-        F.sum("__w").alias("pairs"), total("__dx", "__dy").alias("__sxy"),
-        total("__dx", "__dx").alias("__sxx"), total("__dy", "__dy").alias("__syy"))
+    rows = long.withColumn("__n", F.when(complete, 1).otherwise(0).cast("long"))
+
+    def ranked(rows: DataFrame, col: str, cut: str, out: str) -> DataFrame:
+        """Add twice the average rank within the range ``cut`` of values, less one."""
+        spec = Window.partitionBy(*group, cut).orderBy(col)
+        up_to = F.sum("__n").over(spec.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        ties = F.sum("__n").over(spec.rangeBetween(Window.currentRow, Window.currentRow))
+        return (rows.withColumn(cut, F.floor(F.col(col) / F.lit(float(width))))
+                .withColumn(out, (2 * up_to - ties).cast(_EXACT)))
+
+    # Pairs are ranked by x, summed per value of y, and those sums ranked by y.  What is left is
+    # one row per range of x and y, to which the ranks of the lower ranges are added at the end.
+    n, dx, dy = F.col("__n"), F.col("__dx"), F.col("__dy")
+    by_y = (ranked(rows, "__x", "__xs", "__dx").groupBy(*group, "__xs", "__y")
+            .agg(F.sum(n).alias("__n"), F.sum(n * dx).alias("__sx"), F.sum(n * dx * dx).alias("__sxx")))
+    cut = (ranked(by_y, "__y", "__ys", "__dy").groupBy(*group, "__xs", "__ys")
+           .agg(F.sum(n).alias("__n"), F.sum("__sx").alias("__sx"), F.sum("__sxx").alias("__sxx"),
+                F.sum(n * dy).alias("__sy"), F.sum(n * dy * dy).alias("__syy"),
+                F.sum(F.col("__sx") * dy).alias("__sxy")))
+
+    def shift(by: str) -> Column:
+        """What turns a doubled rank within a range into the distance from the middle rank."""
+        whole = Window.partitionBy(*group)
+        spec = whole.orderBy(by)
+        up_to = F.sum("__n").over(spec.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        own = F.sum("__n").over(spec.rangeBetween(Window.currentRow, Window.currentRow))
+        return (2 * (up_to - own) - F.sum("__n").over(whole)).cast(_EXACT)
+
+    cut = cut.withColumn("__cx", shift("__xs")).withColumn("__cy", shift("__ys"))
+    cx, cy = F.col("__cx"), F.col("__cy")
+    res = cut.groupBy(*group).agg(
+        F.sum(n).alias("pairs"),
+        F.sum(F.col("__sxy") + cx * F.col("__sy") + cy * F.col("__sx") + n * cx * cy).alias("__sxy"),
+        F.sum(F.col("__sxx") + 2 * cx * F.col("__sx") + n * cx * cx).alias("__sxx"),
+        F.sum(F.col("__syy") + 2 * cy * F.col("__sy") + n * cy * cy).alias("__syy"))
     sxx = F.col("__sxx").cast("double")
     syy = F.col("__syy").cast("double")
     rho = F.when((F.col("pairs") >= 2) & (sxx > 0) & (syy > 0),

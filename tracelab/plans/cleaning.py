@@ -16,6 +16,8 @@ Steps 2, 3 and the session origin of step 5 share one skew-safe fill
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ from tracelab.operators.decode import (
     slot_columns,
 )
 from tracelab.operators.fills import DEFAULT_BUCKET_WIDTH, carry_fill
-from tracelab.runtime import checkpoint_root, join_small
+from tracelab.runtime import checkpoint_root, join_small, stored
 from tracelab.sources.tables import TraceTables
 
 # Rows of the log that one task fills when values carry across sessions.
@@ -179,6 +181,19 @@ def clean_trace(tables: TraceTables, scope: str = "session",
     return apply_scale(unscaled, {out: tops[out] for out in SCALED})
 
 
+def clean_columns(tables: TraceTables, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the clean table, stored.
+
+    The energy shares need the table-wide maxima first.  Plans that read the shares, or read the
+    table more than once, widen and fill the log a single time this way.
+    """
+    kept = [c for c in CLEAN_COLUMNS if c not in SCALED and (c in columns or c in SCALED.values())]
+    actions = stored(clean_unscaled(tables).select(kept), "clean_columns")
+    tops = actions.agg(*[F.max(v).cast("double").alias(out) for out, v in SCALED.items()]).first()
+    return actions.select("*", *[scaled(F.col(v), tops[out]).alias(out)
+                                 for out, v in SCALED.items()]).select(*columns)
+
+
 def state_rows(clean: DataFrame) -> DataFrame:
     """State snapshots of the clean table, the rows the trend analyses use."""
     return clean.where(F.col("type_name") == F.lit(STATE_KIND))

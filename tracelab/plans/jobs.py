@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracelab.operators import gap, validation
 from tracelab.plans import (analysis, behaviour, cleaning, courses, quality, reconcile, sessions,
                             strategies)
-from tracelab.runtime import stored
+from tracelab.runtime import materialize, stored
 from tracelab.sources.tables import TraceTables
 
 
@@ -292,10 +292,14 @@ def expert_trace_distance(spark: SparkSession, base_dir: str, expert: str | None
 
 # Strategies ---------------------------------------------------------------------------
 
-def _features(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tracelab.runtime import materialize
+def _trend_rows(t: TraceTables, *more: str) -> DataFrame:
+    """The clean table's columns that trends are worked out from, and ``more``."""
+    return cleaning.clean_columns(t, ["session_id", "type_name", "phase", "elapsed_s",
+                                      *[f"prop_{m}" for m in analysis.MEASURES], *more])
+
 
-    return materialize(analysis.trend_features(_clean(spark, base_dir)))
+def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return materialize(analysis.trend_features(_trend_rows(_tables(spark, base_dir))))
 
 
 def kmeans_sessions(spark: SparkSession, base_dir: str, k: int = 4, starts: int = 25) -> DataFrame:
