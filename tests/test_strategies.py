@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tracelab.operators import validation
-from tracelab.plans import sessions, strategies
+from tracelab.plans import jobs, sessions, strategies
 from tracelab.plans.analysis import FEATURES
 
 # Clusters in ascending order of their centres, five sessions each.
@@ -104,3 +104,9 @@ def test_positions_have_no_gaps_without_exchange_reuse(spark):
         spark.conf.unset("spark.sql.exchange.reuse")
     assert [r[0] for r in rows] == list(range(1, 60_001))
     assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
+@pytest.mark.parametrize("query", [jobs.strategy_by_device])
+def test_the_log_is_not_filled_again_for_the_result(spark, sf001, capsys, query):
+    query(spark, sf001).explain()
+    assert "Window" not in capsys.readouterr().out

@@ -333,7 +333,7 @@ def kmeans_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFra
 
 def strategy_by_device(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """k-means strategies per tablet."""
-    clean = _clean(spark, base_dir)
+    clean = _trend_rows(_tables(spark, base_dir), "device")
     model = strategies.fit_kmeans(analysis.trend_features(clean), k)
     return strategies.by_device(model.assignments, clean)
 
