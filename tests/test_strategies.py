@@ -106,7 +106,7 @@ def test_positions_have_no_gaps_without_exchange_reuse(spark):
     assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
 
 
-@pytest.mark.parametrize("query", [jobs.strategy_by_device])
+@pytest.mark.parametrize("query", [jobs.strategy_by_device, jobs.assign_sessions_to_strategies])
 def test_the_log_is_not_filled_again_for_the_result(spark, sf001, capsys, query):
     query(spark, sf001).explain()
     assert "Window" not in capsys.readouterr().out

@@ -456,8 +456,8 @@ def kmeans_kmedoids_agreement(spark: SparkSession, base_dir: str, k: int = 4) ->
 def assign_sessions_to_strategies(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Later sessions placed into strategies fitted on earlier ones."""
     t = _tables(spark, base_dir)
-    clean = cleaning.clean_trace(t)
-    features = analysis.trend_features(clean)
+    clean = _trend_rows(t, "ts")
+    features = materialize(analysis.trend_features(clean))
     return strategies.assign_later_sessions(features, clean, t.strategy_names, k)
 
 
