@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from tracelab.llm import webpages
 from tracelab.llm.webpages import blocks, main_texts, repeated_words
 
 # The pages below are made up for these tests.
@@ -46,6 +47,25 @@ def test_text_repeated_by_a_host_is_removed(spark):
     assert got[100].text == got[101].text == "" and notice in got[102].text
 
 
+def test_repeats_are_counted_over_the_whole_of_a_large_host(spark, monkeypatch):
+    monkeypatch.setattr(webpages, "GROUP_PAGES", 20)
+    often = "this site is run by volunteers and needs your help to stay online every month"
+    seldom = "the editors thank all readers who sent in their letters during the long summer break"
+    rows = []
+    for i in range(200):
+        story = f"story {i} " + " ".join(f"w{i}x{k}" for k in range(30))
+        notes = [often] * (i < 21) + [seldom] * (i >= 181)
+        rows.append((i, f"https://a.example.org/{i}", "".join(f"<p>{x}</p>" for x in [*notes, story])))
+    # Copies of a page count once, so they do not make its text a repeated one.
+    rows += [(1000 + i, f"https://a.example.org/copy{i}", rows[199][2]) for i in range(100)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in main_texts(df).collect()}
+    assert len(got) == len(rows)
+    assert not any(often in x for x in got.values())
+    assert all(seldom in got[i] for i in [*range(181, 200), *range(1000, 1100)])
+    assert all(f"story {i} w{i}x0" in got[i] for i in range(200))
+
+
 def test_articles_are_whole(spark, sf001):
     """Everything inside the article element, as a plain regular expression reads it."""
     import html
