@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tracelab.llm import phrases
@@ -77,3 +79,16 @@ def test_scans_pass_over_phrases_with_a_rare_pair(spark, monkeypatch):
     docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
     assert [r["phrase"] for r in mine_phrases(docs, least=50).collect()] == ["big red bus"]
     assert max(counted) < 50
+
+
+def test_counting_many_words_takes_little_memory():
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(300)) for _ in range(500)] * 10
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    n = 0
+    for found in phrases._counted(iter([batch]), lambda block, langs: block.words_counted(langs)):
+        n += sum(found["n"].to_pylist())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 1_500_000 and peak < 100 << 20

@@ -34,7 +34,9 @@ LONGEST = 5
 FILTER_BITS = 24
 NUMBER_BITS = 32
 COMMON_BITS = 26
-FLUSH_WORDS = 1 << 21
+# Words counted at once.  Spark adds up the counts of a task's blocks before it moves them, so
+# small blocks keep memory low and shuffle no more.
+FLUSH_WORDS = 1 << 19
 
 # What a mark in the bit table asks for: words that occur often enough to be part of a phrase,
 # prefixes to continue by one word, phrases to extend by the word before them, and phrases to
@@ -157,24 +159,27 @@ class _Block:
             "words": pa.array(np.full(len(at), width), pa.int32()), "n": pa.array(n, pa.int64())})
 
 
+def _counted(batches: Iterator[pa.RecordBatch],
+             count: Callable[[_Block, list[str]], Iterator[pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """What ``count`` finds in blocks of the texts of ``batches`` (lang, text)."""
+    for batch in batches:
+        names = batch.column(0).dictionary_encode()
+        langs = names.dictionary.to_pylist()
+        lang = names.indices.to_numpy(zero_copy_only=False)
+        block = _Block()
+        for lo, hi, data, offsets in words.chunks(batch.column(1)):
+            block.add(data, offsets, lang[lo:hi])
+            if block.words >= FLUSH_WORDS:
+                yield from count(block, langs)
+                block = _Block()
+        if block.words:
+            yield from count(block, langs)
+
+
 def _scan(texts: DataFrame, schema: str,
           count: Callable[[_Block, list[str]], Iterator[pa.RecordBatch]]) -> DataFrame:
     """What ``count`` finds in blocks of all texts."""
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column(0).dictionary_encode()
-            langs = names.dictionary.to_pylist()
-            lang = names.indices.to_numpy(zero_copy_only=False)
-            block = _Block()
-            for lo, hi, data, offsets in words.chunks(batch.column(1)):
-                block.add(data, offsets, lang[lo:hi])
-                if block.words >= FLUSH_WORDS:
-                    yield from count(block, langs)
-                    block = _Block()
-            if block.words:
-                yield from count(block, langs)
-
-    return texts.select("lang", "text").mapInArrow(scan, schema)
+    return texts.select("lang", "text").mapInArrow(lambda batches: _counted(batches, count), schema)
 
 
 def _summed(found: DataFrame) -> DataFrame:
